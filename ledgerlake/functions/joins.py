@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension this small (rows) is shipped whole to every task; beyond it the
+# join is left to Spark's shuffled strategies.
+DIMENSION_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+
+    The proof is a bounded count (``limit(max_rows + 1)``), which stops reading
+    as soon as the bound is exceeded.  A larger side is returned unmarked, and
+    Spark's size-checked planning (adaptive execution included) picks a
+    shuffled join for it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
