@@ -142,6 +142,341 @@ def silver_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01T00
                                           "data_quality_flag", "year"))
 
 
+
+# --- snapshots and ingestion --------------------------------------------------
+
+def universe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.ingestion import universe_tickers as run
+
+    return run(_t(spark, data_dir).watchlist)
+
+
+def sector_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.ingestion import sector_dimension as run
+
+    return run(_t(spark, data_dir).sector_lookup)
+
+
+def nest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.snapshots import nest_statements as run
+
+    return run(_t(spark, data_dir).provider_statements)
+
+
+def pack_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.snapshots import pack_price_history as run
+
+    return run(_t(spark, data_dir).provider_prices)
+
+
+def require_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.snapshots import require_income_statement as run
+
+    t = _t(spark, data_dir)
+    return run(t.fetch_log, t.provider_statements)
+
+
+def _snapshots(spark: SparkSession, data_dir: str, data_source: str) -> DataFrame:
+    from .operators.snapshots import assemble_snapshots
+
+    t = _t(spark, data_dir)
+    return assemble_snapshots(t.fetch_log, t.provider_statements, t.provider_prices, t.provider_profiles,
+                              data_source)
+
+
+def assemble_snapshot(spark: SparkSession, data_dir: str, data_source: str = "quotes_api") -> DataFrame:
+    snaps = _snapshots(spark, data_dir, data_source)
+    return snaps.select("fetch_id", "ticker", "ingestion_timestamp", "data_source", "income_statement",
+                        "balance_sheet", "cash_flow", "info", F.size("price_history").cast("int").alias("n_bars"))
+
+
+def encode_snapshot_json(spark: SparkSession, data_dir: str, data_source: str = "quotes_api") -> DataFrame:
+    from .operators.snapshots import encode_snapshot
+
+    encoded = encode_snapshot(_snapshots(spark, data_dir, data_source))
+    return encoded.select("fetch_id", "body", F.length("body").cast("int").alias("body_chars"))
+
+
+def ingest_skipped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.ingestion import skipped_tickers
+
+    t = _t(spark, data_dir)
+    return skipped_tickers(t.watchlist, t.fetch_log, t.provider_statements)
+
+
+def ingestion_freshness(spark: SparkSession, data_dir: str, as_of: str = "2027-01-01 00:00:00") -> DataFrame:
+    from .operators.ingestion import ingestion_freshness as run
+
+    t = _t(spark, data_dir)
+    return run(t.watchlist, t.fetch_log, t.provider_statements, t.bronze_objects, as_of)
+
+
+def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.ingestion import universe_coverage as run
+
+    t = _t(spark, data_dir)
+    return run(t.watchlist, t.fetch_log, t.sector_lookup, t.bronze_objects)
+
+
+def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.ingestion import fetch_run_summary as run
+
+    t = _t(spark, data_dir)
+    return run(t.fetch_log, t.provider_statements, t.provider_prices)
+
+
+def provider_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.ingestion import provider_duplicate_rows as run
+
+    t = _t(spark, data_dir)
+    return run(t.provider_statements, t.provider_prices)
+
+
+# --- bronze store checks ------------------------------------------------------
+
+def bronze_duplicate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.bronze_checks import duplicate_bodies
+
+    return duplicate_bodies(_t(spark, data_dir).bronze_objects)
+
+
+def bronze_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.bronze_checks import field_inventory
+
+    return field_inventory(_t(spark, data_dir).bronze_objects)
+
+
+# --- prices -------------------------------------------------------------------
+
+def latest_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    t = _t(spark, data_dir)
+    return prices.latest_price_bars(t.provider_prices, t.fetch_log)
+
+
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.daily_returns(latest_price_bars(spark, data_dir))
+
+
+def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.moving_averages(latest_price_bars(spark, data_dir))
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.rolling_volatility(daily_returns(spark, data_dir))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.max_drawdown(latest_price_bars(spark, data_dir))
+
+
+def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.price_gaps(latest_price_bars(spark, data_dir))
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.volume_spikes(latest_price_bars(spark, data_dir))
+
+
+def dividend_yield_ttm(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.dividend_yield_ttm(latest_price_bars(spark, data_dir))
+
+
+def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.sector_daily_index(daily_returns(spark, data_dir), _t(spark, data_dir).sector_lookup)
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.corporate_actions(latest_price_bars(spark, data_dir))
+
+
+def exchange_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.exchange_daily_turnover(latest_price_bars(spark, data_dir))
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import prices
+
+    return prices.price_revisions(_t(spark, data_dir).provider_prices)
+
+
+def approx_distinct_tickers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import approx
+
+    return approx.approx_distinct_tickers_daily(_t(spark, data_dir).provider_prices)
+
+
+def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import approx
+
+    return approx.approx_heavy_tickers(_t(spark, data_dir).provider_prices)
+
+
+def _correlation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import correlation
+
+    series = correlation.sector_returns(daily_returns(spark, data_dir), _t(spark, data_dir).sector_lookup)
+    return correlation.correlation_candidates(series)
+
+
+def return_correlation_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import correlation
+
+    return correlation.return_correlation_peers(_correlation_candidates(spark, data_dir))
+
+
+def peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import correlation
+
+    return correlation.peer_components(spark, _correlation_candidates(spark, data_dir))
+
+
+# --- reports over silver ------------------------------------------------------
+
+def sector_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.sector_period_summary(silver(spark, data_dir))
+
+
+def partial_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.partial_reasons(silver(spark, data_dir))
+
+
+def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.yoy_growth(silver_plan.silver_columns(
+        silver(spark, data_dir), ("ticker", "date", "total_revenue", "ebitda", "net_income")))
+
+
+def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    cols = ("ticker", "date", "total_assets", "total_liabilities_net_minority_interest", "stockholders_equity")
+    return analytics.balance_sheet_check(silver_plan.silver_columns(silver(spark, data_dir), cols))
+
+
+def capex_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.capex_sign_check(facts_ops.latest_facts(_t(spark, data_dir).bronze_objects))
+
+
+def top_revenue_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.top_revenue_per_sector(silver(spark, data_dir))
+
+
+def margin_rank_in_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.margin_rank_in_sector(silver(spark, data_dir))
+
+
+def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.metric_outliers(silver(spark, data_dir))
+
+
+def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.approx_margin_quantiles(silver(spark, data_dir))
+
+
+def audit_sample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 17) -> DataFrame:
+    from .operators import analytics
+
+    return analytics.audit_sample(silver(spark, data_dir), k, seed)
+
+
+# --- valuation ----------------------------------------------------------------
+
+def price_at_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import valuation
+
+    return valuation.price_at_period_end(silver(spark, data_dir), latest_price_bars(spark, data_dir))
+
+
+def valuation_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import valuation
+
+    m = valuation.valuation_multiples(silver(spark, data_dir), latest_price_bars(spark, data_dir))
+    return m.drop("sector", "year")
+
+
+def sector_valuation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import valuation
+
+    m = valuation.valuation_multiples(silver(spark, data_dir), latest_price_bars(spark, data_dir))
+    return valuation.sector_valuation_medians(m)
+
+
+def point_in_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import valuation
+
+    objects = _t(spark, data_dir).bronze_objects
+    normalized = facts_ops.normalized_facts(objects)
+    return valuation.point_in_time_revenue(normalized, facts_ops.latest_facts_from(normalized),
+                                           latest_price_bars(spark, data_dir))
+
+
+# --- profiles -----------------------------------------------------------------
+
+def company_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import profiles
+
+    t = _t(spark, data_dir)
+    return profiles.company_profile_latest(t.provider_profiles, t.fetch_log)
+
+
+def company_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import profiles
+
+    t = _t(spark, data_dir)
+    return profiles.company_profile_history(t.provider_profiles, t.fetch_log)
+
+
+def sector_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import profiles
+
+    t = _t(spark, data_dir)
+    return profiles.sector_mismatch(t.provider_profiles, t.fetch_log, t.sector_lookup)
+
+
+def company_officers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import profiles
+
+    t = _t(spark, data_dir)
+    return profiles.company_officers(t.provider_profiles, t.fetch_log)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "is_number", "facts_ops", "wide_ops", "silver_plan",
     "bronze", "Tables"}]
