@@ -40,8 +40,25 @@ def bronze_partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current object versions that cannot become facts, with the reason."""
-    return bronze.rejected_documents(_t(spark, data_dir).bronze_objects)
+    """Current object versions that cannot become facts, written to their own folder and read back."""
+    from .plans.storage import write_table
+    from .session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'bronze-rejects')}/rejects"
+    write_table(bronze.rejected_documents(_t(spark, data_dir).bronze_objects), path)
+    return spark.read.parquet(path)
+
+
+def ingest_bronze_snapshots(spark: SparkSession, data_dir: str, data_source: str = "quotes_api") -> DataFrame:
+    """Land the provider fetches into a new bronze store and read the landed documents back."""
+    from .plans.ingest import read_landing, run_ingestion
+    from .session import new_run_dir
+
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "ingest")
+    run_ingestion(t.watchlist, t.fetch_log, t.provider_statements, t.provider_prices, t.provider_profiles,
+                  f"{run}/store", f"{run}/report", data_source)
+    return read_landing(spark, f"{run}/store", f"{run}/report")
 
 
 # --- facts --------------------------------------------------------------------
@@ -131,8 +148,25 @@ SILVER_COLUMNS = (
 
 
 def silver_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver with its headline columns in a fixed order."""
-    return silver_plan.silver_columns(silver(spark, data_dir), SILVER_COLUMNS)
+    """The silver job end to end: rejects quarantined, silver written partitioned by
+    sector and year under a new run folder, and read back with its headline columns."""
+    from .plans.storage import read_silver
+    from .session import new_run_dir
+
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "silver-job")
+    silver_plan.run_silver_job(t.bronze_objects, t.sector_lookup, f"{run}/silver", f"{run}/rejects")
+    return read_silver(spark, f"{run}/silver", SILVER_COLUMNS)
+
+
+def silver_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver to a destination as a full refresh and read the destination back."""
+    from .plans.storage import read_silver, write_silver
+    from .session import new_run_dir
+
+    dest = new_run_dir(spark, "silver-published")
+    write_silver(silver(spark, data_dir), dest)
+    return read_silver(spark, dest, ("ticker", "date", "data_quality_flag", "sector", "year"))
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01T00:00:00.000000") -> DataFrame:

@@ -61,3 +61,11 @@ def field_inventory(objects: DataFrame) -> DataFrame:
     # A one-row total joined on a constant key: a broadcast hash join, not a pairing of rows.
     return per_field.withColumn("k", F.lit(1)).join(F.broadcast(total), "k").select(
         "field", "documents", "null_values", (F.col("documents") / F.col("n_docs")).alias("share"))
+
+
+# Reference SQL (DuckDB) for repeated body texts over every listed version.
+BRONZE_DUPLICATE_BODIES_SQL = """
+SELECT min(object_key) AS object_key, count(*) AS copies, count(DISTINCT object_key) AS distinct_keys,
+       min(last_modified) AS first_modified, max(last_modified) AS last_modified
+FROM bronze_objects GROUP BY body HAVING count(*) >= 2
+"""

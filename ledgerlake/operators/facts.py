@@ -264,3 +264,31 @@ __all__ = [
     "statement_facts",
     "statement_periods",
 ]
+
+
+# NaN is tested as 'neither finite nor infinite': DuckDB evaluates isnan() on
+# Parquet columns as false from column statistics.
+# Reference SQL (DuckDB) for the newest provider value of every line item.
+PROVIDER_LATEST_FACTS_SQL = r"""
+WITH cells AS (
+  SELECT DISTINCT s.ticker, s.fetch_id, f.requested_at, s.statement,
+         CASE WHEN regexp_full_match(s.period, '[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?')
+              THEN TRY_CAST(substr(s.period, 1, 10) AS DATE) END AS date,
+         CASE WHEN replace(lower(s.metric), ' ', '_') IN
+                   ('ticker', 'date', 'fiscal_quarter', 'sector', 'year', 'data_quality_flag')
+              THEN 'metric_' || replace(lower(s.metric), ' ', '_')
+              ELSE replace(lower(s.metric), ' ', '_') END AS metric_name,
+         s.value
+  FROM provider_statements s JOIN fetch_log f ON f.fetch_id = s.fetch_id
+), ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY ticker, date, metric_name
+      ORDER BY requested_at DESC, fetch_id DESC, (value IS NOT NULL AND (isfinite(value) OR isinf(value))) DESC,
+               CASE statement WHEN 'financials' THEN 3 WHEN 'balance_sheet' THEN 2 WHEN 'cashflow' THEN 1
+                    ELSE 0 END DESC,
+               CASE WHEN (isfinite(value) OR isinf(value)) THEN value END DESC NULLS LAST) AS rn
+  FROM cells
+)
+SELECT ticker, date, CAST(quarter(date) AS INTEGER) AS fiscal_quarter, metric_name, value, statement, fetch_id
+FROM ranked WHERE rn = 1
+"""

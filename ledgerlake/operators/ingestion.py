@@ -152,3 +152,60 @@ def provider_duplicate_rows(statements: DataFrame, prices: DataFrame) -> DataFra
                                                           F.col("extra_copies").cast("bigint"))
 
     return dupes(statements, "statements").unionByName(dupes(prices, "prices"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the ingestion reports return; the tests compare the jobs with it.
+
+UNIVERSE_TICKERS_SQL = r"""
+WITH w AS (SELECT upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS ticker, list_name, added_at
+           FROM watchlist)
+SELECT ticker, list_sort(list_distinct(list(list_name))) AS lists, min(added_at) AS first_added
+FROM w WHERE ticker <> '' GROUP BY ticker
+"""
+
+SECTOR_DIMENSION_SQL = """
+SELECT ticker, sector, count(*) OVER (PARTITION BY sector) AS companies_in_sector FROM sector_lookup
+"""
+
+FETCH_RUN_SUMMARY_SQL = """
+WITH s AS (SELECT fetch_id, count(*) AS n FROM provider_statements GROUP BY fetch_id),
+     p AS (SELECT fetch_id, count(*) AS n FROM provider_prices GROUP BY fetch_id)
+SELECT f.run_id, count(*) AS attempts, count(DISTINCT f.ticker) AS tickers,
+       count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status = 'empty') AS n_empty,
+       count(*) FILTER (WHERE status = 'error') AS n_error,
+       min(requested_at) AS started, max(requested_at) AS ended,
+       CAST(coalesce(sum(s.n), 0) AS BIGINT) AS statement_rows,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS price_rows,
+       f.run_id LIKE '%-restart' AS restart
+FROM fetch_log f LEFT JOIN s ON s.fetch_id = f.fetch_id LEFT JOIN p ON p.fetch_id = f.fetch_id
+GROUP BY f.run_id
+"""
+
+INGEST_SKIPPED_TICKERS_SQL = f"""
+WITH u AS (SELECT ticker FROM ({UNIVERSE_TICKERS_SQL})),
+inc AS (SELECT DISTINCT fetch_id FROM provider_statements WHERE statement = 'financials'),
+per AS (
+  SELECT f.ticker, count(*) AS attempts, max(requested_at) AS last_requested_at,
+         bool_or(inc.fetch_id IS NOT NULL) AS landed, bool_and(f.status = 'error') AS all_error
+  FROM fetch_log f LEFT JOIN inc ON inc.fetch_id = f.fetch_id GROUP BY f.ticker
+)
+SELECT u.ticker,
+       CASE WHEN per.attempts IS NULL THEN 'never_fetched' WHEN per.all_error THEN 'error'
+            ELSE 'no_income_statement' END AS reason,
+       CAST(coalesce(per.attempts, 0) AS BIGINT) AS attempts, per.last_requested_at
+FROM u LEFT JOIN per ON per.ticker = u.ticker
+WHERE NOT coalesce(per.landed, false)
+"""
+
+PROVIDER_DUPLICATE_ROWS_SQL = """
+WITH s AS (SELECT fetch_id, count(*) AS c FROM provider_statements GROUP BY ALL_COLUMNS_S),
+     p AS (SELECT fetch_id, count(*) AS c FROM provider_prices GROUP BY ALL_COLUMNS_P)
+SELECT 'statements' AS source, fetch_id, sum(c)::BIGINT AS rows, sum(c - 1)::BIGINT AS extra_copies
+FROM s GROUP BY fetch_id HAVING sum(c - 1) > 0
+UNION ALL
+SELECT 'prices' AS source, fetch_id, sum(c)::BIGINT AS rows, sum(c - 1)::BIGINT AS extra_copies
+FROM p GROUP BY fetch_id HAVING sum(c - 1) > 0
+""".replace("ALL_COLUMNS_S", "fetch_id, ticker, statement, period, metric, value").replace(
+    "ALL_COLUMNS_P", "fetch_id, ticker, bar_time, open, high, low, close, volume, dividends, stock_splits")

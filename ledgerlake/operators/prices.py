@@ -173,3 +173,136 @@ def price_revisions(prices: DataFrame) -> DataFrame:
                                                 F.min("close").alias("min_close"),
                                                 F.max("close").alias("max_close"))
     return agg.where("n_fetches >= 2").withColumn("spread", F.col("max_close") / F.col("min_close") - 1)
+
+
+# NaN is tested as 'neither finite nor infinite': DuckDB evaluates isnan() on
+# Parquet columns as false from column statistics.
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the price queries return; the tests compare the jobs with it.
+
+LATEST_PRICE_BARS_SQL = """
+WITH bars AS (
+  SELECT DISTINCT p.*, f.requested_at
+  FROM provider_prices p JOIN fetch_log f ON p.fetch_id = f.fetch_id
+), ranked AS (
+  SELECT *, TRY_CAST(substr(bar_time, 1, 10) AS DATE) AS trade_date,
+         row_number() OVER (
+           PARTITION BY ticker, TRY_CAST(substr(bar_time, 1, 10) AS DATE)
+           ORDER BY requested_at DESC, fetch_id DESC,
+                    (close IS NOT NULL AND (isfinite(close) OR isinf(close))) DESC,
+                    CASE WHEN (isfinite(close) OR isinf(close)) THEN close END DESC NULLS LAST,
+                    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+                    dividends DESC NULLS LAST, stock_splits DESC NULLS LAST) AS rn
+  FROM bars
+)
+SELECT ticker, trade_date, open, high, low, close, volume, dividends, stock_splits, fetch_id
+FROM ranked WHERE rn = 1
+"""
+
+DAILY_RETURNS_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL}),
+x AS (
+  SELECT ticker, trade_date, close,
+         lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close
+  FROM lb
+), ok AS (
+  SELECT *, (close IS NOT NULL AND (isfinite(close) OR isinf(close)) AND prev_close IS NOT NULL AND (isfinite(prev_close) OR isinf(prev_close))
+             AND close <> 0 AND prev_close <> 0) AS good
+  FROM x
+)
+SELECT ticker, trade_date, close, prev_close,
+       CASE WHEN good THEN close / prev_close - 1 END AS daily_return,
+       CASE WHEN good THEN ln(close / prev_close) END AS log_return
+FROM ok
+"""
+
+PRICE_GAPS_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL}),
+x AS (
+  SELECT ticker, trade_date AS gap_start,
+         lead(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date) AS gap_end
+  FROM lb
+)
+SELECT ticker, gap_start, gap_end, CAST(date_diff('day', gap_start, gap_end) AS INTEGER) AS days_apart
+FROM x WHERE gap_end IS NOT NULL AND date_diff('day', gap_start, gap_end) > 4
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL}),
+x AS (
+  SELECT ticker, CAST(year(trade_date) AS INTEGER) AS year,
+         close / max(close) OVER (PARTITION BY ticker, year(trade_date) ORDER BY trade_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown
+  FROM lb WHERE close IS NOT NULL AND (isfinite(close) OR isinf(close)) AND close > 0
+)
+SELECT ticker, year, min(drawdown) AS max_drawdown, count(*) AS bars FROM x GROUP BY ticker, year
+"""
+
+EXCHANGE_DAILY_TURNOVER_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL})
+SELECT CASE WHEN strpos(ticker, '.') > 0 THEN regexp_extract(ticker, '\\.([^.]*)$', 1) ELSE 'US' END AS venue,
+       trade_date, count(*) AS tickers,
+       coalesce(sum(CASE WHEN close IS NOT NULL AND (isfinite(close) OR isinf(close)) AND volume IS NOT NULL
+                         THEN close * volume END), 0.0) AS turnover
+FROM lb GROUP BY 1, 2
+"""
+
+PRICE_REVISIONS_SQL = """
+WITH x AS (
+  SELECT ticker, TRY_CAST(substr(bar_time, 1, 10) AS DATE) AS trade_date, fetch_id, close
+  FROM provider_prices WHERE close IS NOT NULL AND (isfinite(close) OR isinf(close)) AND close > 0
+)
+SELECT ticker, trade_date, count(DISTINCT fetch_id) AS n_fetches, min(close) AS min_close,
+       max(close) AS max_close, max(close) / min(close) - 1 AS spread
+FROM x GROUP BY ticker, trade_date HAVING count(DISTINCT fetch_id) >= 2
+"""
+
+DIVIDEND_YIELD_TTM_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL}),
+last AS (SELECT ticker, max(trade_date) AS last_date FROM lb GROUP BY ticker),
+agg AS (
+  SELECT l.ticker, l.last_date,
+         max(CASE WHEN b.trade_date = l.last_date THEN b.close END) AS last_close,
+         sum(CASE WHEN b.trade_date > l.last_date - INTERVAL 365 DAY AND b.trade_date <= l.last_date
+                  THEN coalesce(b.dividends, 0.0) ELSE 0.0 END) AS dividends_ttm
+  FROM last l JOIN lb b ON b.ticker = l.ticker GROUP BY l.ticker, l.last_date
+)
+SELECT ticker, last_date, last_close, dividends_ttm,
+       CASE WHEN last_close IS NOT NULL AND (isfinite(last_close) OR isinf(last_close)) AND last_close > 0
+            THEN dividends_ttm / last_close END AS yield_ttm
+FROM agg
+"""
+
+MOVING_AVERAGES_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL}),
+x AS (
+  SELECT ticker, trade_date, close,
+         count(*) OVER w20 AS n20, sum(CASE WHEN close IS NOT NULL AND (isfinite(close) OR isinf(close)) THEN 1 ELSE 0 END) OVER w20 AS g20,
+         avg(close) OVER w20 AS a20,
+         count(*) OVER w50 AS n50, sum(CASE WHEN close IS NOT NULL AND (isfinite(close) OR isinf(close)) THEN 1 ELSE 0 END) OVER w50 AS g50,
+         avg(close) OVER w50 AS a50,
+         count(*) OVER w200 AS n200, sum(CASE WHEN close IS NOT NULL AND (isfinite(close) OR isinf(close)) THEN 1 ELSE 0 END) OVER w200 AS g200,
+         avg(close) OVER w200 AS a200
+  FROM lb
+  WINDOW w20 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         w200 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, trade_date, close,
+       CASE WHEN n20 = 20 AND g20 = 20 THEN a20 END AS sma_20,
+       CASE WHEN n50 = 50 AND g50 = 50 THEN a50 END AS sma_50,
+       CASE WHEN n200 = 200 AND g200 = 200 THEN a200 END AS sma_200
+FROM x
+"""
+
+VOLUME_SPIKES_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL}),
+x AS (
+  SELECT ticker, trade_date, volume,
+         count(*) OVER w AS n, count(volume) OVER w AS nv, avg(volume) OVER w AS a
+  FROM lb
+  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+), y AS (SELECT ticker, trade_date, volume, CASE WHEN n = 20 AND nv = 20 THEN a END AS avg_prev_20 FROM x)
+SELECT ticker, trade_date, volume, avg_prev_20, volume / avg_prev_20 AS ratio
+FROM y WHERE volume IS NOT NULL AND avg_prev_20 > 0 AND volume > 4 * avg_prev_20
+"""

@@ -137,3 +137,17 @@ def encode_snapshot(snapshots: DataFrame) -> DataFrame:
     """Each snapshot as one JSON object text; NULL written as null, NaN as "NaN"."""
     body = F.to_json(F.struct(*SNAPSHOT_FIELDS), {"ignoreNullFields": "false"})
     return snapshots.select("*", body.alias("body"))
+
+
+# Reference SQL (DuckDB) for the per-request snapshot decision.
+REQUIRE_INCOME_STATEMENT_SQL = """
+WITH c AS (
+  SELECT fetch_id,
+         count(*) FILTER (WHERE statement = 'financials') AS income_cells,
+         count(*) FILTER (WHERE statement IN ('balance_sheet', 'cashflow')) AS other_cells
+  FROM provider_statements GROUP BY fetch_id
+)
+SELECT f.fetch_id, f.ticker, f.status, CAST(coalesce(c.income_cells, 0) AS BIGINT) AS income_cells,
+       CAST(coalesce(c.other_cells, 0) AS BIGINT) AS other_cells, coalesce(c.income_cells, 0) > 0 AS keep
+FROM fetch_log f LEFT JOIN c ON c.fetch_id = f.fetch_id
+"""

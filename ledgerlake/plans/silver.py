@@ -40,6 +40,41 @@ def silver_statements(objects: DataFrame, lookup: DataFrame, names: Sequence[str
     return silver_from_latest(latest, lookup, names, **options)
 
 
+def silver_from_documents(docs: DataFrame, lookup: DataFrame, names: Sequence[str] | None = None,
+                          **options) -> DataFrame:
+    """Silver from parsed current documents (see :func:`ledgerlake.sources.bronze.parse_documents`)."""
+    from ..operators.facts import normalize_facts
+    from ..sources.bronze import statement_cells_of
+
+    cells = statement_cells_of(docs.select("object_key", "ticker", "ingestion_timestamp", "accepted",
+                                           "income_statement", "balance_sheet", "cash_flow"),
+                               keep=F.col("accepted"))
+    raw = cells.select("object_key", "ticker", "ingestion_timestamp", "statement", "period_date", "metric_name",
+                       F.col("value").cast("double"))
+    return silver_from_latest(latest_facts_from(normalize_facts(raw)), lookup, names, **options)
+
+
+def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejects_uri: str,
+                   names: Sequence[str] | None = None, **options) -> None:
+    """The batch job: parse current bronze once, quarantine rejects, write silver.
+
+    The parsed documents are persisted for the two writes and released after.
+    Both destinations are replaced whole, so a rerun leaves one copy.
+    """
+    from pyspark import StorageLevel
+
+    from ..sources.bronze import current_versions, parse_documents
+    from .storage import write_silver, write_table
+
+    docs = parse_documents(current_versions(objects)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = docs.where(~F.col("accepted")).select("object_key", "last_modified", "reason")
+        write_table(rejects, rejects_uri)
+        write_silver(silver_from_documents(docs, lookup, names, **options), silver_uri)
+    finally:
+        docs.unpersist()
+
+
 def versions_as_of(objects: DataFrame, as_of: str) -> DataFrame:
     """Object versions written no later than ``as_of`` (UTC text)."""
     from ..functions.columns import utc_text_to_timestamp

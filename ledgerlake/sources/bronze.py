@@ -130,16 +130,17 @@ def statement_cells_of(docs: DataFrame, keep: Column | None = None) -> DataFrame
     return periods.select(*base, F.explode("metrics").alias("metric_name", "value"))
 
 
-def read_bronze_files(spark: SparkSession, uri: str) -> DataFrame:
+def read_bronze_store(spark: SparkSession, store_uri: str) -> DataFrame:
     """List a bronze store of files as ``(object_key, body, last_modified)`` rows.
 
-    Each file is read whole, so one file is one document whatever its layout.
-    ``object_key`` is the path relative to ``uri``.  Spark skips empty files and
-    names starting with ``_`` or ``.`` by itself.
+    The store is laid out as ``<store>/year=Y/ticker=T/<file>``.  Each file is
+    read whole, so one file is one document whatever its layout; its key is
+    ``financials/year=Y/ticker=T/data.json`` taken from its folder.  Spark
+    itself skips empty files and names starting with ``_`` or ``.``.
     """
-    root = uri.rstrip("/")
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(store_uri)
            .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("last_modified")))
-    key = F.regexp_extract("path", r"(financials/.*)$", 1)
-    return raw.select(F.when(key != "", key).otherwise(F.col("path")).alias("object_key"), "body", "last_modified")
+    folder = F.regexp_extract("path", r"(year=[^/]+/ticker=[^/]+)/[^/]+$", 1)
+    key = F.when(folder != "", F.concat(F.lit("financials/"), F.url_decode(folder), F.lit("/data.json")))
+    return raw.select(F.coalesce(key, F.col("path")).alias("object_key"), "body", "last_modified")
