@@ -71,6 +71,9 @@ def _pair_task(min_common: int, top: int, edge_corr: float):
         names = np.asarray(mat.columns, dtype=object)
         block_of = pdf.drop_duplicates("ticker").set_index("ticker")["block"].reindex(names).to_numpy()
         corr = mat.corr(min_periods=min_common).to_numpy()
+        flat = (mat.nunique() <= 1).to_numpy()
+        corr[flat, :] = np.nan
+        corr[:, flat] = np.nan
         present = (~mat.isna()).to_numpy().astype(np.float64)
         common = present.T @ present
         i, j = np.nonzero(~np.isnan(corr))
