@@ -511,6 +511,25 @@ def company_officers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.company_officers(t.provider_profiles, t.fetch_log)
 
 
+
+# --- learning -------------------------------------------------------------------
+
+def company_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """K-means peer groups of company-periods by margin, leverage and cash conversion."""
+    from .operators import learning
+
+    return learning.company_clusters(silver(spark, data_dir), k=k)
+
+
+def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sectors predicted for companies missing from the dimension."""
+    from .operators import learning, profiles
+
+    t = _t(spark, data_dir)
+    latest = profiles.latest_profiles(t.provider_profiles, t.fetch_log)
+    return learning.sector_classifier(silver(spark, data_dir), latest, t.sector_lookup)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "is_number", "facts_ops", "wide_ops", "silver_plan",
     "bronze", "Tables"}]
