@@ -68,12 +68,19 @@ class BronzeRefresher:
         self.lookup = lookup
         self.alerts = alerts
         self.silver = silver
+        self._committed: int | None = None
 
     # -- paths and state -------------------------------------------------------
     def _path(self, name: str, n: int | None = None) -> str:
         return f"{self.root}/{name}" if n is None else f"{self.root}/{name}/v={n}"
 
     def last_committed(self) -> int:
+        """The newest committed batch (read from the commit log once, then tracked)."""
+        if self._committed is None:
+            self._committed = self._read_committed()
+        return self._committed
+
+    def _read_committed(self) -> int:
         try:
             rows = self.spark.read.parquet(self._path("commits")).agg(F.max("batch")).collect()
         except Exception as err:  # no commit yet: the folder does not exist
@@ -170,4 +177,5 @@ class BronzeRefresher:
 
         commit = self.spark.createDataFrame([(n,)], "batch long").withColumn("committed_at", F.current_timestamp())
         commit.coalesce(1).write.mode("append").parquet(self._path("commits"))
+        self._committed = n
         return n

@@ -138,7 +138,8 @@ def read_bronze_store(spark: SparkSession, store_uri: str) -> DataFrame:
     ``financials/year=Y/ticker=T/data.json`` taken from its folder.  Spark
     itself skips empty files and names starting with ``_`` or ``.``.
     """
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(store_uri)
+    # text() applies its own keyword defaults, so whole-file reading must be passed there.
+    raw = (spark.read.text(store_uri, wholetext=True, recursiveFileLookup=True)
            .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("last_modified")))
     folder = F.regexp_extract("path", r"(year=[^/]+/ticker=[^/]+)/[^/]+$", 1)

@@ -112,12 +112,13 @@ def test_landing_replaces_only_landed_keys(spark):
     store = tempfile.mkdtemp(prefix="store-")
     first = spark.createDataFrame([(2024, "A", '{"v": 1}'), (2024, "B", '{"v": 2}')], "year int, ticker string, body string")
     land_bronze(first, store)
-    land_bronze(spark.createDataFrame([(2024, "A", '{"v": 3}'), (2025, "A", '{"v": 4}')],
+    indented = '{\n  "v": 4,\n  "w": [1, 2]\n}'
+    land_bronze(spark.createDataFrame([(2024, "A", '{"v": 3}'), (2025, "A", indented)],
                                       "year int, ticker string, body string"), store)
     got = {r.object_key: r.body for r in read_bronze_store(spark, store).collect()}
     assert got == {"financials/year=2024/ticker=A/data.json": '{"v": 3}',
                    "financials/year=2024/ticker=B/data.json": '{"v": 2}',
-                   "financials/year=2025/ticker=A/data.json": '{"v": 4}'}
+                   "financials/year=2025/ticker=A/data.json": indented}
 
 
 def test_merge_landings_prefers_landed_documents(spark):
