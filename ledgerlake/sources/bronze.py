@@ -139,8 +139,9 @@ def read_bronze_store(spark: SparkSession, store_uri: str) -> DataFrame:
     itself skips empty files and names starting with ``_`` or ``.``.
     """
     # text() applies its own keyword defaults, so whole-file reading must be passed there.
+    # The text writer ends every document with one line separator; exactly that one is removed.
     raw = (spark.read.text(store_uri, wholetext=True, recursiveFileLookup=True)
-           .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"),
+           .select(F.regexp_replace("value", r"\n\z", "").alias("body"), F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("last_modified")))
     folder = F.regexp_extract("path", r"(year=[^/]+/ticker=[^/]+)/[^/]+$", 1)
     key = F.when(folder != "", F.concat(F.lit("financials/"), F.url_decode(folder), F.lit("/data.json")))
