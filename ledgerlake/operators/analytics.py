@@ -133,3 +133,106 @@ def audit_sample(silver: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
     ranked = silver.select("sector", "data_quality_flag", "ticker", "date", "total_revenue",
                            F.row_number().over(w).alias("pick"))
     return ranked.where(F.col("pick") <= k).drop("pick")
+
+
+# Reference SQL (DuckDB) for the reports, stated over a view named ``silver``
+# holding the silver table; the tests register Spark's silver there and compare.
+# NaN is tested as 'neither finite nor infinite' (DuckDB's isnan() is unreliable
+# on columnar scans).
+
+SECTOR_PERIOD_SUMMARY_FROM_SILVER_SQL = """
+SELECT sector, year, count(DISTINCT ticker) AS companies, count(*) AS rows,
+       sum(CASE WHEN (isfinite(total_revenue) OR isinf(total_revenue)) AND total_revenue > 0
+                THEN total_revenue END) AS total_revenue,
+       avg(CASE WHEN isfinite(gross_margin) OR isinf(gross_margin) THEN gross_margin END) AS avg_gross_margin,
+       avg(CASE WHEN isfinite(ebitda_margin) OR isinf(ebitda_margin) THEN ebitda_margin END) AS avg_ebitda_margin,
+       count(*) FILTER (WHERE data_quality_flag = 'CLEAN') AS n_clean,
+       count(*) FILTER (WHERE data_quality_flag = 'PARTIAL') AS n_partial,
+       count(*) FILTER (WHERE data_quality_flag = 'INVALID') AS n_invalid
+FROM silver WHERE date IS NOT NULL GROUP BY sector, year
+"""
+
+PARTIAL_REASONS_FROM_SILVER_SQL = """
+SELECT ticker, date, data_quality_flag,
+       CASE WHEN total_revenue IS NULL THEN 'missing'
+            WHEN NOT isfinite(total_revenue) AND NOT isinf(total_revenue) THEN 'nan'
+            WHEN total_revenue = 0 THEN 'zero' WHEN total_revenue < 0 THEN 'negative' ELSE 'ok' END AS revenue_state,
+       list_sort(list_distinct([
+         CASE WHEN ebitda IS NULL OR NOT (isfinite(ebitda) OR isinf(ebitda)) THEN 'ebitda' END,
+         CASE WHEN operating_income IS NULL OR NOT (isfinite(operating_income) OR isinf(operating_income))
+              THEN 'operating_income' END,
+         CASE WHEN gross_profit IS NULL OR NOT (isfinite(gross_profit) OR isinf(gross_profit)) THEN 'gross_profit' END,
+         CASE WHEN total_debt IS NULL OR NOT (isfinite(total_debt) OR isinf(total_debt)) THEN 'total_debt' END,
+         CASE WHEN cash_and_cash_equivalents IS NULL
+                   OR NOT (isfinite(cash_and_cash_equivalents) OR isinf(cash_and_cash_equivalents))
+              THEN 'cash_and_cash_equivalents' END,
+         CASE WHEN operating_cash_flow IS NULL OR NOT (isfinite(operating_cash_flow) OR isinf(operating_cash_flow))
+              THEN 'operating_cash_flow' END,
+         CASE WHEN capital_expenditure IS NULL OR NOT (isfinite(capital_expenditure) OR isinf(capital_expenditure))
+              THEN 'capital_expenditure' END])) AS missing
+FROM silver WHERE data_quality_flag IN ('PARTIAL', 'INVALID')
+"""
+
+TOP_REVENUE_PER_SECTOR_FROM_SILVER_SQL = """
+WITH c AS (
+  SELECT sector, year, ticker, max(total_revenue) AS total_revenue FROM silver
+  WHERE sector IS NOT NULL AND ticker IS NOT NULL AND date IS NOT NULL
+    AND (isfinite(total_revenue) OR isinf(total_revenue)) AND total_revenue > 0
+  GROUP BY sector, year, ticker
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY sector, year ORDER BY total_revenue DESC, ticker ASC) AS rank FROM c
+)
+SELECT sector, year, CAST(rank AS INTEGER) AS rank, ticker, total_revenue FROM r WHERE rank <= 10
+"""
+
+MARGIN_RANK_IN_SECTOR_FROM_SILVER_SQL = """
+SELECT ticker, date, sector, year, ebitda_margin,
+       percent_rank() OVER (PARTITION BY sector, year ORDER BY ebitda_margin) AS pct_rank
+FROM silver
+WHERE sector IS NOT NULL AND date IS NOT NULL AND (isfinite(ebitda_margin) OR isinf(ebitda_margin))
+"""
+
+METRIC_OUTLIERS_FROM_SILVER_SQL = """
+WITH m AS (
+  SELECT ticker, date, sector, year, ebitda_margin FROM silver
+  WHERE sector IS NOT NULL AND date IS NOT NULL AND (isfinite(ebitda_margin) OR isinf(ebitda_margin))
+), med AS (SELECT sector, year, median(ebitda_margin) AS med FROM m GROUP BY sector, year),
+d AS (SELECT m.*, med.med, abs(m.ebitda_margin - med.med) AS dev FROM m JOIN med USING (sector, year)),
+mad AS (SELECT sector, year, median(dev) AS mad FROM d GROUP BY sector, year),
+z AS (
+  SELECT d.*, CASE WHEN mad.mad <> 0 THEN (d.ebitda_margin - d.med) / (1.4826 * mad.mad) END AS robust_z
+  FROM d JOIN mad USING (sector, year)
+)
+SELECT ticker, date, sector, year, ebitda_margin, robust_z FROM z WHERE abs(robust_z) > 5
+"""
+
+YOY_GROWTH_FROM_SILVER_SQL = """
+WITH s AS (SELECT ticker, date, total_revenue, ebitda, net_income FROM silver
+           WHERE ticker IS NOT NULL AND date IS NOT NULL),
+p AS (
+  SELECT a.ticker, a.date, max(b.date) AS prior_date
+  FROM s a LEFT JOIN s b ON a.ticker = b.ticker
+   AND b.date >= CAST(a.date - INTERVAL 400 DAY AS DATE) AND b.date <= CAST(a.date - INTERVAL 330 DAY AS DATE)
+  GROUP BY a.ticker, a.date
+)
+SELECT p.ticker, p.date, p.prior_date,
+  CASE WHEN (isfinite(c.total_revenue) OR isinf(c.total_revenue)) AND (isfinite(r.total_revenue) OR isinf(r.total_revenue))
+            AND r.total_revenue > 0 THEN c.total_revenue / r.total_revenue - 1 END AS revenue_growth,
+  CASE WHEN (isfinite(c.ebitda) OR isinf(c.ebitda)) AND (isfinite(r.ebitda) OR isinf(r.ebitda))
+            AND r.ebitda > 0 THEN c.ebitda / r.ebitda - 1 END AS ebitda_growth,
+  CASE WHEN (isfinite(c.net_income) OR isinf(c.net_income)) AND (isfinite(r.net_income) OR isinf(r.net_income))
+            AND r.net_income > 0 THEN c.net_income / r.net_income - 1 END AS net_income_growth
+FROM p JOIN s c ON c.ticker = p.ticker AND c.date = p.date
+LEFT JOIN s r ON r.ticker = p.ticker AND r.date = p.prior_date
+"""
+
+BALANCE_SHEET_CHECK_FROM_SILVER_SQL = """
+SELECT ticker, date, total_assets,
+       total_assets - total_liabilities_net_minority_interest - stockholders_equity AS gap,
+       (total_assets - total_liabilities_net_minority_interest - stockholders_equity) / total_assets AS gap_ratio
+FROM silver
+WHERE (isfinite(total_assets) OR isinf(total_assets))
+  AND (isfinite(total_liabilities_net_minority_interest) OR isinf(total_liabilities_net_minority_interest))
+  AND (isfinite(stockholders_equity) OR isinf(stockholders_equity)) AND total_assets > 0
+  AND abs(total_assets - (total_liabilities_net_minority_interest + stockholders_equity)) > 0.01 * total_assets
+"""

@@ -94,3 +94,20 @@ def point_in_time_revenue(normalized: DataFrame, latest: DataFrame, bars: DataFr
     ps = F.when(is_number(close) & is_number(sh) & is_number(rev) & (rev > 0), close * sh / rev)
     return df.select("ticker", "trade_date", "close", "period_date", "revenue", ps.alias("ps_ratio"))
 
+
+
+# Reference SQL (DuckDB) over views ``silver`` (the silver table) and ``bars``
+# (the reconciled daily bars); the tests register Spark's results there.
+PRICE_AT_PERIOD_END_FROM_SILVER_SQL = """
+WITH s AS (SELECT ticker, date FROM silver WHERE ticker IS NOT NULL AND date IS NOT NULL),
+h AS (
+  SELECT s.ticker, s.date, max(b.trade_date) AS price_date
+  FROM s JOIN bars b ON b.ticker = s.ticker AND b.trade_date <= s.date
+   AND b.trade_date >= CAST(s.date - INTERVAL 10 DAY AS DATE)
+   AND (isfinite(b.close) OR isinf(b.close)) AND b.close > 0
+  GROUP BY s.ticker, s.date
+)
+SELECT s.ticker, s.date, h.price_date, b.close
+FROM s LEFT JOIN h ON h.ticker = s.ticker AND h.date = s.date
+LEFT JOIN bars b ON b.ticker = h.ticker AND b.trade_date = h.price_date
+"""
