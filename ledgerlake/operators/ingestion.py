@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_ticker, utc_text_to_timestamp
@@ -19,9 +19,16 @@ def universe_tickers(watchlist: DataFrame) -> DataFrame:
 
 
 def sector_dimension(lookup: DataFrame) -> DataFrame:
-    """The dimension as given, with the number of companies in each sector."""
-    return lookup.select("ticker", "sector",
-                         F.count(F.lit(1)).over(Window.partitionBy("sector")).alias("companies_in_sector"))
+    """The dimension as given, with the number of companies in each sector.
+
+    The per-sector counts are an aggregate (reduced map-side, so a sector with
+    most of the companies is no hot spot) joined back on the sector.
+    """
+    from ..functions.joins import bounded_broadcast
+
+    counts = lookup.groupBy("sector").agg(F.count(F.lit(1)).alias("companies_in_sector"))
+    return lookup.select("ticker", "sector").join(bounded_broadcast(counts), "sector", "left").select(
+        "ticker", "sector", "companies_in_sector")
 
 
 def landed_snapshots(watchlist: DataFrame, fetch_log: DataFrame, statements: DataFrame, prices: DataFrame,

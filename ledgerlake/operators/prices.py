@@ -306,3 +306,41 @@ x AS (
 SELECT ticker, trade_date, volume, avg_prev_20, volume / avg_prev_20 AS ratio
 FROM y WHERE volume IS NOT NULL AND avg_prev_20 > 0 AND volume > 4 * avg_prev_20
 """
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH r AS ({DAILY_RETURNS_SQL}),
+x AS (
+  SELECT ticker, trade_date, count(*) OVER w AS n, count(log_return) OVER w AS nr,
+         stddev_samp(log_return) OVER w AS sd
+  FROM r
+  WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, trade_date, CASE WHEN n = 20 AND nr = 20 THEN sd * sqrt(252) END AS vol_20 FROM x
+"""
+
+SECTOR_DAILY_INDEX_SQL = f"""
+WITH r AS ({DAILY_RETURNS_SQL}),
+d AS (
+  SELECT s.sector, r.trade_date, count(*) AS members, avg(r.daily_return) AS avg_return
+  FROM r JOIN sector_lookup s ON s.ticker = r.ticker
+  WHERE r.daily_return IS NOT NULL GROUP BY s.sector, r.trade_date
+)
+SELECT sector, trade_date, members, avg_return,
+       product(1 + avg_return) OVER (PARTITION BY sector ORDER BY trade_date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS index_level
+FROM d
+"""
+
+CORPORATE_ACTIONS_SQL = f"""
+WITH lb AS ({LATEST_PRICE_BARS_SQL}),
+a AS (
+  SELECT ticker, CAST(year(trade_date) AS INTEGER) AS year,
+         count(*) FILTER (WHERE dividends > 0) AS n_dividends,
+         coalesce(sum(dividends) FILTER (WHERE dividends > 0), 0.0) AS total_dividends,
+         coalesce(list(coalesce(stock_splits, 0.0) ORDER BY trade_date)
+                  FILTER (WHERE coalesce(stock_splits, 0.0) <> 0), []) AS splits
+  FROM lb GROUP BY ticker, year(trade_date)
+)
+SELECT ticker, year, n_dividends, total_dividends, splits, coalesce(list_min(splits) < 1, false) AS reverse_split
+FROM a WHERE n_dividends > 0 OR len(splits) > 0
+"""
