@@ -120,7 +120,9 @@ def bronze_provider_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
-    return wide_ops.wide_statements(facts_ops.latest_facts(t.bronze_objects), t.sector_lookup)
+    normalized = facts_ops.normalized_facts(t.bronze_objects)
+    return wide_ops.wide_statements(facts_ops.latest_facts_from(normalized), t.sector_lookup,
+                                    wide_ops.metric_names(normalized))
 
 
 def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,13 @@ committed snapshot only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.facts import normalize_facts, changes_between_snapshots, snapshot_values
+from ..operators.facts import changes_between_snapshots, latest_facts_from, normalize_facts, snapshot_values
+from ..operators.wide import metric_names
 from ..sources.bronze import current_versions, parse_documents, statement_cells_of
 from .silver import silver_from_latest
 from .storage import key_parts, read_silver, write_silver
@@ -139,41 +141,42 @@ class BronzeRefresher:
         keys = _null_safe_semi(full.withColumnRenamed("body_ticker", "ticker"), affected, "ticker").select(
             "object_key").unionByName(new.select("object_key")).distinct()
         listing = full.join(keys, "object_key", "left_semi").select("object_key", "body", "last_modified")
-        docs = parse_documents(current_versions(listing))
-
-        if self.silver:
-            mine = docs.where(F.col("accepted"))
-            mine = _null_safe_semi(mine, affected, "ticker")
-            cells = statement_cells_of(mine.select("object_key", "ticker", "ingestion_timestamp",
-                                                   "income_statement", "balance_sheet", "cash_flow"))
-            raw = cells.select("object_key", "ticker", "ingestion_timestamp", "statement", "period_date",
-                               "metric_name", F.col("value").cast("double"))
-            from ..operators.facts import latest_facts_from
-
-            recomputed = silver_from_latest(latest_facts_from(normalize_facts(raw)), self.lookup)
-            before = self._snapshot("silver", prev, None)
-            if before is None:
-                after = recomputed
-            else:
-                after = _null_safe_anti(before, affected, "ticker").unionByName(recomputed,
-                                                                                 allowMissingColumns=True)
-            write_silver(after, self._path("silver", n))
-
-        new_keys = new.select("object_key").distinct()
-        rejected_now = docs.join(new_keys, "object_key", "left_semi").where(~F.col("accepted")).select(
-            "object_key", "last_modified", "reason")
-        kept = self._snapshot("rejects", prev, REJECT_SCHEMA).join(new_keys, "object_key", "left_anti")
-        kept.unionByName(rejected_now).write.mode("overwrite").parquet(self._path("rejects", n))
-
-        if self.alerts:
+        # The affected documents are parsed once and kept for the outputs of this batch.
+        docs = parse_documents(current_versions(listing)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+        held = [docs]
+        try:
             mine = _null_safe_semi(docs.where(F.col("accepted")), affected, "ticker")
             cells = statement_cells_of(mine.select("object_key", "ticker", "ingestion_timestamp",
                                                    "income_statement", "balance_sheet", "cash_flow"))
-            raw = cells.select("object_key", "ticker", "ingestion_timestamp", "statement", "period_date",
-                               "metric_name", F.col("value").cast("double"))
-            fresh_alerts = changes_between_snapshots(snapshot_values(normalize_facts(raw)))
-            old_alerts = _null_safe_anti(self._snapshot("alerts", prev, ALERT_SCHEMA), affected, "ticker")
-            old_alerts.unionByName(fresh_alerts).write.mode("overwrite").parquet(self._path("alerts", n))
+            normalized = normalize_facts(cells.select(
+                "object_key", "ticker", "ingestion_timestamp", "statement", "period_date", "metric_name",
+                F.col("value").cast("double")))
+
+            if self.silver:
+                latest = latest_facts_from(normalized).persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(latest)
+                recomputed = silver_from_latest(latest, self.lookup, metric_names(latest))
+                before = self._snapshot("silver", prev, None)
+                if before is None:
+                    after = recomputed
+                else:
+                    after = _null_safe_anti(before, affected, "ticker").unionByName(recomputed,
+                                                                                     allowMissingColumns=True)
+                write_silver(after, self._path("silver", n))
+
+            new_keys = new.select("object_key").distinct()
+            rejected_now = docs.join(new_keys, "object_key", "left_semi").where(~F.col("accepted")).select(
+                "object_key", "last_modified", "reason")
+            kept = self._snapshot("rejects", prev, REJECT_SCHEMA).join(new_keys, "object_key", "left_anti")
+            kept.unionByName(rejected_now).write.mode("overwrite").parquet(self._path("rejects", n))
+
+            if self.alerts:
+                fresh_alerts = changes_between_snapshots(snapshot_values(normalized))
+                old_alerts = _null_safe_anti(self._snapshot("alerts", prev, ALERT_SCHEMA), affected, "ticker")
+                old_alerts.unionByName(fresh_alerts).write.mode("overwrite").parquet(self._path("alerts", n))
+        finally:
+            for df in held:
+                df.unpersist()
 
         commit = self.spark.createDataFrame([(n,)], "batch long").withColumn("committed_at", F.current_timestamp())
         commit.coalesce(1).write.mode("append").parquet(self._path("commits"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import col_of
 from ..operators.facts import latest_facts_from, normalized_facts
-from ..operators.wide import derive_measures, flag_quality, wide_statements
+from ..operators.wide import derive_measures, flag_quality, metric_names, wide_statements
 
 SILVER_HEAD = ("ticker", "date", "fiscal_quarter", "sector")
 
@@ -33,16 +33,19 @@ def silver_statements(objects: DataFrame, lookup: DataFrame, names: Sequence[str
                       **options) -> DataFrame:
     """The graded silver table from a bronze object listing and the sector dimension.
 
-    ``names`` fixes the metric columns (no discovery query); ``options`` are the
-    opt-in rules of :func:`ledgerlake.operators.wide.derive_measures`.
+    ``names`` fixes the metric columns; without it they are discovered as the
+    distinct normalized names, a map-side distinct that needs no shuffle of the
+    facts.  ``options`` are the opt-in rules of
+    :func:`ledgerlake.operators.wide.derive_measures`.
     """
-    latest = latest_facts_from(normalized_facts(objects))
-    return silver_from_latest(latest, lookup, names, **options)
+    normalized = normalized_facts(objects)
+    if names is None:
+        names = metric_names(normalized)
+    return silver_from_latest(latest_facts_from(normalized), lookup, names, **options)
 
 
-def silver_from_documents(docs: DataFrame, lookup: DataFrame, names: Sequence[str] | None = None,
-                          **options) -> DataFrame:
-    """Silver from parsed current documents (see :func:`ledgerlake.sources.bronze.parse_documents`)."""
+def latest_from_documents(docs: DataFrame) -> DataFrame:
+    """Newest facts from parsed current documents (see :func:`ledgerlake.sources.bronze.parse_documents`)."""
     from ..operators.facts import normalize_facts
     from ..sources.bronze import statement_cells_of
 
@@ -51,15 +54,17 @@ def silver_from_documents(docs: DataFrame, lookup: DataFrame, names: Sequence[st
                                keep=F.col("accepted"))
     raw = cells.select("object_key", "ticker", "ingestion_timestamp", "statement", "period_date", "metric_name",
                        F.col("value").cast("double"))
-    return silver_from_latest(latest_facts_from(normalize_facts(raw)), lookup, names, **options)
+    return latest_facts_from(normalize_facts(raw))
 
 
 def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejects_uri: str,
                    names: Sequence[str] | None = None, **options) -> None:
     """The batch job: parse current bronze once, quarantine rejects, write silver.
 
-    The parsed documents are persisted for the two writes and released after.
-    Both destinations are replaced whole, so a rerun leaves one copy.
+    The parsed documents and the newest facts are persisted for the job's
+    actions (rejects, metric-name discovery, silver) and released after, so
+    every body is parsed once and the facts are shuffled once.  Both
+    destinations are replaced whole, so a rerun leaves one copy.
     """
     from pyspark import StorageLevel
 
@@ -67,11 +72,15 @@ def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejec
     from .storage import write_silver, write_table
 
     docs = parse_documents(current_versions(objects)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    latest = latest_from_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = docs.where(~F.col("accepted")).select("object_key", "last_modified", "reason")
         write_table(rejects, rejects_uri)
-        write_silver(silver_from_documents(docs, lookup, names, **options), silver_uri)
+        if names is None:
+            names = metric_names(latest)
+        write_silver(silver_from_latest(latest, lookup, names, **options), silver_uri)
     finally:
+        latest.unpersist()
         docs.unpersist()
 
 
@@ -94,7 +103,8 @@ def silver_as_of(objects: DataFrame, lookup: DataFrame, as_of: str = "2025-01-01
                                            "income_statement", "balance_sheet", "cash_flow"), keep=keep)
     raw = cells.select("object_key", "ticker", "ingestion_timestamp", "statement", "period_date", "metric_name",
                        F.col("value").cast("double"))
-    return silver_from_latest(latest_facts_from(normalize_facts(raw)), lookup)
+    normalized = normalize_facts(raw)
+    return silver_from_latest(latest_facts_from(normalized), lookup, metric_names(normalized))
 
 
 def silver_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
