@@ -86,7 +86,7 @@ def sector_model(num_features: int = 1 << 14) -> Pipeline:
         IDF(inputCol="tf", outputCol="tfidf"),
         VectorAssembler(inputCols=["tfidf", "avg_gross_margin", "avg_ebitda_margin", "no_financials"],
                         outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
                            family="multinomial"),
     ])
 
