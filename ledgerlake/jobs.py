@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.columns import is_number
 from .operators import facts as facts_ops
 from .operators import wide as wide_ops
 from .plans import silver as silver_plan
@@ -64,54 +63,66 @@ def ingest_bronze_snapshots(spark: SparkSession, data_dir: str, data_source: str
 # --- facts --------------------------------------------------------------------
 
 def statement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per accepted document, statement and period key, with its metric count."""
     return facts_ops.statement_periods(_t(spark, data_dir).bronze_objects)
 
 
 def statement_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw long facts of accepted current documents, keys exactly as written."""
     return facts_ops.statement_facts(_t(spark, data_dir).bronze_objects)
 
 
 def normalized_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long facts with the period as a date and quarter and the metric name normalized."""
     return facts_ops.normalized_facts(_t(spark, data_dir).bronze_objects)
 
 
 def latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest value of every metric per company and period."""
     return facts_ops.latest_facts(_t(spark, data_dir).bronze_objects)
 
 
 def facts_with_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest facts with the company's sector (NULL when the dimension lacks it)."""
     t = _t(spark, data_dir)
     return facts_ops.facts_with_sector(t.bronze_objects, t.sector_lookup)
 
 
 def metric_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line-item name with its normalized form and collisions."""
     t = _t(spark, data_dir)
     return facts_ops.metric_name_map(t.bronze_objects, t.provider_statements)
 
 
 def period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period key text with its date, calendar quarter and year."""
     t = _t(spark, data_dir)
     return facts_ops.period_calendar(t.bronze_objects, t.provider_statements)
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics whose value changed between consecutive snapshots."""
     return facts_ops.restatement_changes(_t(spark, data_dir).bronze_objects)
 
 
 def cross_statement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics one document reports in two statements with different values."""
     return facts_ops.cross_statement_conflicts(_t(spark, data_dir).bronze_objects)
 
 
 def metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each year's companies that report a metric with a number."""
     return facts_ops.metric_coverage(facts_ops.latest_facts(_t(spark, data_dir).bronze_objects))
 
 
 def provider_latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest provider value of every line item, straight from the fetches."""
     t = _t(spark, data_dir)
     return facts_ops.provider_latest_facts(t.provider_statements, t.fetch_log)
 
 
 def bronze_provider_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose newest bronze and newest provider values disagree."""
     t = _t(spark, data_dir)
     return facts_ops.bronze_provider_drift(t.bronze_objects, t.provider_statements, t.fetch_log)
 
@@ -119,6 +130,7 @@ def bronze_provider_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- wide and silver ----------------------------------------------------------
 
 def wide_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per company and period with one column per metric."""
     t = _t(spark, data_dir)
     normalized = facts_ops.normalized_facts(t.bronze_objects)
     return wide_ops.wide_statements(facts_ops.latest_facts_from(normalized), t.sector_lookup,
@@ -126,12 +138,14 @@ def wide_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EBITDA with fallback, margins, free cash flow and net debt per company-period."""
     wide = wide_statements(spark, data_dir)
     return wide_ops.derive_measures(wide).select(
         "ticker", "date", "ebitda", "gross_margin", "ebitda_margin", "free_cash_flow", "net_debt")
 
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CLEAN / PARTIAL / INVALID grade with its two inputs per company-period."""
     return wide_ops.quality_columns(wide_ops.derive_measures(wide_statements(spark, data_dir)))
 
 
@@ -172,6 +186,7 @@ def silver_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01T00:00:00.000000") -> DataFrame:
+    """Silver as it stood at a past moment, from the snapshots known by then."""
     t = _t(spark, data_dir)
     s = silver_plan.silver_as_of(t.bronze_objects, t.sector_lookup, as_of)
     return silver_plan.silver_columns(s, ("ticker", "date", "sector", "total_revenue", "ebitda", "ebitda_margin",
@@ -182,30 +197,35 @@ def silver_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01T00
 # --- snapshots and ingestion --------------------------------------------------
 
 def universe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned list of tickers to request, with the lists naming them."""
     from .operators.ingestion import universe_tickers as run
 
     return run(_t(spark, data_dir).watchlist)
 
 
 def sector_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector dimension with the number of companies per sector."""
     from .operators.ingestion import sector_dimension as run
 
     return run(_t(spark, data_dir).sector_lookup)
 
 
 def nest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch's statement cells nested into period -> metric -> value maps."""
     from .operators.snapshots import nest_statements as run
 
     return run(_t(spark, data_dir).provider_statements)
 
 
 def pack_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch's distinct price bars as ordered records."""
     from .operators.snapshots import pack_price_history as run
 
     return run(_t(spark, data_dir).provider_prices)
 
 
 def require_income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: may a snapshot be built (a non-empty income statement)?"""
     from .operators.snapshots import require_income_statement as run
 
     t = _t(spark, data_dir)
@@ -221,12 +241,14 @@ def _snapshots(spark: SparkSession, data_dir: str, data_source: str) -> DataFram
 
 
 def assemble_snapshot(spark: SparkSession, data_dir: str, data_source: str = "quotes_api") -> DataFrame:
+    """One stamped snapshot per request that returned an income statement."""
     snaps = _snapshots(spark, data_dir, data_source)
     return snaps.select("fetch_id", "ticker", "ingestion_timestamp", "data_source", "income_statement",
                         "balance_sheet", "cash_flow", "info", F.size("price_history").cast("int").alias("n_bars"))
 
 
 def encode_snapshot_json(spark: SparkSession, data_dir: str, data_source: str = "quotes_api") -> DataFrame:
+    """Each snapshot as the JSON text stored in bronze."""
     from .operators.snapshots import encode_snapshot
 
     encoded = encode_snapshot(_snapshots(spark, data_dir, data_source))
@@ -234,6 +256,7 @@ def encode_snapshot_json(spark: SparkSession, data_dir: str, data_source: str =
 
 
 def ingest_skipped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe tickers that landed nothing, with the reason."""
     from .operators.ingestion import skipped_tickers
 
     t = _t(spark, data_dir)
@@ -241,6 +264,7 @@ def ingest_skipped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_freshness(spark: SparkSession, data_dir: str, as_of: str = "2027-01-01 00:00:00") -> DataFrame:
+    """Per universe ticker: last successful fetch, last snapshot, staleness."""
     from .operators.ingestion import ingestion_freshness as run
 
     t = _t(spark, data_dir)
@@ -248,6 +272,7 @@ def ingestion_freshness(spark: SparkSession, data_dir: str, as_of: str = "2027-0
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tickers appear in the universe, fetch log, dimension and bronze."""
     from .operators.ingestion import universe_coverage as run
 
     t = _t(spark, data_dir)
@@ -255,6 +280,7 @@ def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingestion run: attempts, outcomes, time span and rows returned."""
     from .operators.ingestion import fetch_run_summary as run
 
     t = _t(spark, data_dir)
@@ -262,6 +288,7 @@ def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch: exact repeated rows in the statement and price extracts."""
     from .operators.ingestion import provider_duplicate_rows as run
 
     t = _t(spark, data_dir)
@@ -271,12 +298,14 @@ def provider_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- bronze store checks ------------------------------------------------------
 
 def bronze_duplicate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body texts listed at least twice across all object versions."""
     from .operators.bronze_checks import duplicate_bodies
 
     return duplicate_bodies(_t(spark, data_dir).bronze_objects)
 
 
 def bronze_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level fields of current bodies, with null counts and shares."""
     from .operators.bronze_checks import field_inventory
 
     return field_inventory(_t(spark, data_dir).bronze_objects)
@@ -285,6 +314,7 @@ def bronze_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- prices -------------------------------------------------------------------
 
 def latest_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reconciled daily bar per ticker and trading date, the latest fetch winning."""
     from .operators import prices
 
     t = _t(spark, data_dir)
@@ -292,78 +322,91 @@ def latest_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close simple and log returns per ticker."""
     from .operators import prices
 
     return prices.daily_returns(latest_price_bars(spark, data_dir))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20, 50 and 200-bar simple moving averages of the close."""
     from .operators import prices
 
     return prices.moving_averages(latest_price_bars(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualized volatility from the last twenty log returns."""
     from .operators import prices
 
     return prices.rolling_volatility(daily_returns(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst peak-to-trough decline of the close per ticker and year."""
     from .operators import prices
 
     return prices.max_drawdown(latest_price_bars(spark, data_dir))
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive bars more than four calendar days apart."""
     from .operators import prices
 
     return prices.price_gaps(latest_price_bars(spark, data_dir))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose volume exceeds four times the previous twenty-bar average."""
     from .operators import prices
 
     return prices.volume_spikes(latest_price_bars(spark, data_dir))
 
 
 def dividend_yield_ttm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month dividends and yield at each ticker's last bar."""
     from .operators import prices
 
     return prices.dividend_yield_ttm(latest_price_bars(spark, data_dir))
 
 
 def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weighted daily sector returns and their compounded level."""
     from .operators import prices
 
     return prices.sector_daily_index(daily_returns(spark, data_dir), _t(spark, data_dir).sector_lookup)
 
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividends and stock splits per ticker and year."""
     from .operators import prices
 
     return prices.corporate_actions(latest_price_bars(spark, data_dir))
 
 
 def exchange_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traded value per listing venue."""
     from .operators import prices
 
     return prices.exchange_daily_turnover(latest_price_bars(spark, data_dir))
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the provider re-adjusted a day's close across fetches."""
     from .operators import prices
 
     return prices.price_revisions(_t(spark, data_dir).provider_prices)
 
 
 def approx_distinct_tickers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tickers with a bar on each trading date."""
     from .operators import approx
 
     return approx.approx_distinct_tickers_daily(_t(spark, data_dir).provider_prices)
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers holding at least one percent of all price rows (estimated)."""
     from .operators import approx
 
     return approx.approx_heavy_tickers(_t(spark, data_dir).provider_prices)
@@ -377,12 +420,14 @@ def _correlation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_correlation_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's three most correlated same-sector peers in 2026."""
     from .operators import correlation
 
     return correlation.return_correlation_peers(_correlation_candidates(spark, data_dir))
 
 
 def peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of strongly correlated same-sector tickers."""
     from .operators import correlation
 
     return correlation.peer_components(spark, _correlation_candidates(spark, data_dir))
@@ -391,18 +436,21 @@ def peer_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports over silver ------------------------------------------------------
 
 def sector_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver summarized per sector and fiscal year."""
     from .operators import analytics
 
     return analytics.sector_period_summary(silver(spark, data_dir))
 
 
 def partial_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each non-clean silver row is not clean."""
     from .operators import analytics
 
     return analytics.partial_reasons(silver(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth in revenue, EBITDA and net income."""
     from .operators import analytics
 
     return analytics.yoy_growth(silver_plan.silver_columns(
@@ -410,6 +458,7 @@ def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-periods whose balance sheet does not balance within one percent."""
     from .operators import analytics
 
     cols = ("ticker", "date", "total_assets", "total_liabilities_net_minority_interest", "stockholders_equity")
@@ -417,36 +466,42 @@ def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capex_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reported free cash flow subtracts or adds capital expenditure."""
     from .operators import analytics
 
     return analytics.capex_sign_check(facts_ops.latest_facts(_t(spark, data_dir).bronze_objects))
 
 
 def top_revenue_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest companies by revenue per sector and year."""
     from .operators import analytics
 
     return analytics.top_revenue_per_sector(silver(spark, data_dir))
 
 
 def margin_rank_in_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile rank of the EBITDA margin among sector peers of the year."""
     from .operators import analytics
 
     return analytics.margin_rank_in_sector(silver(spark, data_dir))
 
 
 def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-periods with an extreme EBITDA margin by robust z-score."""
     from .operators import analytics
 
     return analytics.metric_outliers(silver(spark, data_dir))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate EBITDA-margin quartiles per sector and year."""
     from .operators import analytics
 
     return analytics.approx_margin_quantiles(silver(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 17) -> DataFrame:
+    """A reproducible stratified sample of silver rows for manual review."""
     from .operators import analytics
 
     return analytics.audit_sample(silver(spark, data_dir), k, seed)
@@ -455,12 +510,14 @@ def audit_sample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 17)
 # --- valuation ----------------------------------------------------------------
 
 def price_at_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last positive close within ten days before each period end."""
     from .operators import valuation
 
     return valuation.price_at_period_end(silver(spark, data_dir), latest_price_bars(spark, data_dir))
 
 
 def valuation_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market cap, enterprise value and multiples at the period-end price."""
     from .operators import valuation
 
     m = valuation.valuation_multiples(silver(spark, data_dir), latest_price_bars(spark, data_dir))
@@ -468,6 +525,7 @@ def valuation_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_valuation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median EV/EBITDA and P/E per sector and year."""
     from .operators import valuation
 
     m = valuation.valuation_multiples(silver(spark, data_dir), latest_price_bars(spark, data_dir))
@@ -475,6 +533,7 @@ def sector_valuation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every bar, the newest annual revenue known that day and price to sales."""
     from .operators import valuation
 
     objects = _t(spark, data_dir).bronze_objects
@@ -486,6 +545,7 @@ def point_in_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles -----------------------------------------------------------------
 
 def company_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension from each ticker's newest non-empty profile."""
     from .operators import profiles
 
     t = _t(spark, data_dir)
@@ -493,6 +553,7 @@ def company_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each company's name, sector, industry and head count."""
     from .operators import profiles
 
     t = _t(spark, data_dir)
@@ -500,6 +561,7 @@ def company_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose provider sector disagrees with the dimension."""
     from .operators import profiles
 
     t = _t(spark, data_dir)
@@ -507,6 +569,7 @@ def sector_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_officers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officers of each company's latest profile, one row per officer."""
     from .operators import profiles
 
     t = _t(spark, data_dir)
@@ -532,6 +595,3 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.sector_classifier(silver(spark, data_dir), latest, t.sector_lookup)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "is_number", "facts_ops", "wide_ops", "silver_plan",
-    "bronze", "Tables"}]
