@@ -35,15 +35,13 @@ def work_dir(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
     none (a local run or a test) is a fresh folder created and registered.
     """
-    conf = spark.sparkContext.getConf()
-    current = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if not current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = jdir.get() if jdir.isDefined() else None
-    if not current:
-        current = tempfile.mkdtemp(prefix="ledgerlake-work-")
-        spark.sparkContext.setCheckpointDir(current)
-        spark.conf.set("spark.checkpoint.dir", current)
+        current = sc.getConf().get("spark.checkpoint.dir", None)
+        if not current:
+            current = tempfile.mkdtemp(prefix="ledgerlake-work-")
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
