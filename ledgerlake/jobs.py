@@ -304,6 +304,13 @@ def bronze_duplicate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_bodies(_t(spark, data_dir).bronze_objects)
 
 
+def bronze_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price records stored in current bronze documents, one row per bar."""
+    from .operators.bronze_checks import bronze_price_bars as run
+
+    return run(_t(spark, data_dir).bronze_objects)
+
+
 def bronze_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields of current bodies, with null counts and shares."""
     from .operators.bronze_checks import field_inventory

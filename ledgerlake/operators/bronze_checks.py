@@ -69,3 +69,23 @@ SELECT min(object_key) AS object_key, count(*) AS copies, count(DISTINCT object_
        min(last_modified) AS first_modified, max(last_modified) AS last_modified
 FROM bronze_objects GROUP BY body HAVING count(*) >= 2
 """
+
+
+# Price records as stored in a bronze document.  Volume is read as a double so
+# that both integer and decimal spellings parse, then cast to a whole number.
+PRICE_HISTORY_SCHEMA = ("struct<price_history: array<struct<Date: string, Open: double, High: double, Low: double, "
+                        "Close: double, Volume: double, Dividends: double, `Stock Splits`: double>>>")
+
+
+def bronze_price_bars(objects: DataFrame) -> DataFrame:
+    """The daily bars stored in accepted current documents, one row per price record."""
+    docs = parse_documents(current_versions(objects)).where("accepted")
+    hist = F.from_json("body", PRICE_HISTORY_SCHEMA, {"mode": "PERMISSIVE"}).getField("price_history")
+    bars = docs.select("object_key", "ticker", "ingestion_timestamp", F.posexplode(hist).alias("pos", "b"))
+    b = F.col("b")
+    return bars.select(
+        "object_key", "ticker", "ingestion_timestamp", (F.col("pos") + 1).cast("int").alias("position"),
+        b["Date"].alias("bar_time"), F.try_to_date(F.substring(b["Date"], 1, 10), "yyyy-MM-dd").alias("trade_date"),
+        b["Open"].alias("open"), b["High"].alias("high"), b["Low"].alias("low"), b["Close"].alias("close"),
+        b["Volume"].try_cast("bigint").alias("volume"), b["Dividends"].alias("dividends"),
+        b["Stock Splits"].alias("stock_splits"))

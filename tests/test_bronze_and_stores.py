@@ -151,3 +151,23 @@ def test_republish_leaves_only_latest_run(spark):
     write_silver(b, dest)
     write_silver(b, dest)
     assert [(r.ticker, r.sector, r.year) for r in read_silver(spark, dest).collect()] == [("B", "Healthcare", 2025)]
+
+
+def test_price_records_round_trip_through_bronze_documents(spark, sf001):
+    import os
+
+    from ledgerlake.operators.bronze_checks import bronze_price_bars
+    from ledgerlake.operators.snapshots import assemble_snapshots
+
+    def table(name):
+        return spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+
+    snaps = encode_snapshot(assemble_snapshots(table("fetch_log"), table("provider_statements"),
+                                               table("provider_prices"), table("provider_profiles")))
+    listing_df = snaps.select(F.concat(F.lit("k/"), F.col("fetch_id").cast("string")).alias("object_key"), "body",
+                              F.col("requested_at").alias("last_modified"))
+    bars = bronze_price_bars(listing_df).select(
+        F.regexp_extract("object_key", "k/(.*)", 1).cast("bigint").alias("fetch_id"), "bar_time", "open", "high",
+        "low", "close", "volume", "dividends", "stock_splits")
+    source = table("provider_prices").join(snaps.select("fetch_id"), "fetch_id", "left_semi").drop("ticker").distinct()
+    assert sorted(map(repr, bars.collect())) == sorted(map(repr, source.select(*bars.columns).collect()))
