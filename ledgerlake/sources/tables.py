@@ -40,3 +40,8 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def sector_table(spark: SparkSession, mapping: dict[str, str]) -> DataFrame:
+    """A sector dimension ``(ticker, sector)`` from a ticker-to-sector mapping held by the caller."""
+    return spark.createDataFrame(sorted(mapping.items()), "ticker string, sector string")
