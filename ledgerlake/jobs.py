@@ -155,6 +155,18 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_plan.silver_statements(t.bronze_objects, t.sector_lookup)
 
 
+def _silver_for(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
+    """Silver with only the metric columns a report reads.
+
+    The derivation inputs are always included, so measures and grades are
+    those of the full table and the rows are the same; naming the columns
+    skips the discovery of every metric name and narrows the pivot.
+    """
+    t = _t(spark, data_dir)
+    names = sorted(set(wide_ops.DERIVATION_INPUTS) | {"net_income", *metrics})
+    return silver_plan.silver_statements(t.bronze_objects, t.sector_lookup, names)
+
+
 SILVER_COLUMNS = (
     "ticker", "date", "fiscal_quarter", "sector", "total_revenue", "gross_profit", "operating_income",
     "depreciation_and_amortization", "ebitda", "net_income", "total_debt", "cash_and_cash_equivalents",
@@ -446,14 +458,14 @@ def sector_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver summarized per sector and fiscal year."""
     from .operators import analytics
 
-    return analytics.sector_period_summary(silver(spark, data_dir))
+    return analytics.sector_period_summary(_silver_for(spark, data_dir))
 
 
 def partial_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each non-clean silver row is not clean."""
     from .operators import analytics
 
-    return analytics.partial_reasons(silver(spark, data_dir))
+    return analytics.partial_reasons(_silver_for(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +473,7 @@ def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     from .operators import analytics
 
     return analytics.yoy_growth(silver_plan.silver_columns(
-        silver(spark, data_dir), ("ticker", "date", "total_revenue", "ebitda", "net_income")))
+        _silver_for(spark, data_dir), ("ticker", "date", "total_revenue", "ebitda", "net_income")))
 
 
 def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,7 +481,8 @@ def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from .operators import analytics
 
     cols = ("ticker", "date", "total_assets", "total_liabilities_net_minority_interest", "stockholders_equity")
-    return analytics.balance_sheet_check(silver_plan.silver_columns(silver(spark, data_dir), cols))
+    wide = _silver_for(spark, data_dir, *cols[2:])
+    return analytics.balance_sheet_check(silver_plan.silver_columns(wide, cols))
 
 
 def capex_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,51 +496,55 @@ def top_revenue_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest companies by revenue per sector and year."""
     from .operators import analytics
 
-    return analytics.top_revenue_per_sector(silver(spark, data_dir))
+    return analytics.top_revenue_per_sector(_silver_for(spark, data_dir))
 
 
 def margin_rank_in_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile rank of the EBITDA margin among sector peers of the year."""
     from .operators import analytics
 
-    return analytics.margin_rank_in_sector(silver(spark, data_dir))
+    return analytics.margin_rank_in_sector(_silver_for(spark, data_dir))
 
 
 def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-periods with an extreme EBITDA margin by robust z-score."""
     from .operators import analytics
 
-    return analytics.metric_outliers(silver(spark, data_dir))
+    return analytics.metric_outliers(_silver_for(spark, data_dir))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate EBITDA-margin quartiles per sector and year."""
     from .operators import analytics
 
-    return analytics.approx_margin_quantiles(silver(spark, data_dir))
+    return analytics.approx_margin_quantiles(_silver_for(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 17) -> DataFrame:
     """A reproducible stratified sample of silver rows for manual review."""
     from .operators import analytics
 
-    return analytics.audit_sample(silver(spark, data_dir), k, seed)
+    return analytics.audit_sample(_silver_for(spark, data_dir), k, seed)
 
 
 # --- valuation ----------------------------------------------------------------
 
+# Metrics the valuation reports read beyond the derivation inputs.
+VALUATION_METRICS = ("ordinary_shares_number", "stockholders_equity")
+
 def price_at_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last positive close within ten days before each period end."""
     from .operators import valuation
 
-    return valuation.price_at_period_end(silver(spark, data_dir), latest_price_bars(spark, data_dir))
+    return valuation.price_at_period_end(_silver_for(spark, data_dir), latest_price_bars(spark, data_dir))
 
 
 def valuation_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap, enterprise value and multiples at the period-end price."""
     from .operators import valuation
 
-    m = valuation.valuation_multiples(silver(spark, data_dir), latest_price_bars(spark, data_dir))
+    wide = _silver_for(spark, data_dir, *VALUATION_METRICS)
+    m = valuation.valuation_multiples(wide, latest_price_bars(spark, data_dir))
     return m.drop("sector", "year")
 
 
@@ -535,7 +552,8 @@ def sector_valuation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median EV/EBITDA and P/E per sector and year."""
     from .operators import valuation
 
-    m = valuation.valuation_multiples(silver(spark, data_dir), latest_price_bars(spark, data_dir))
+    wide = _silver_for(spark, data_dir, *VALUATION_METRICS)
+    m = valuation.valuation_multiples(wide, latest_price_bars(spark, data_dir))
     return valuation.sector_valuation_medians(m)
 
 
@@ -590,7 +608,7 @@ def company_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     """K-means peer groups of company-periods by margin, leverage and cash conversion."""
     from .operators import learning
 
-    return learning.company_clusters(silver(spark, data_dir), k=k)
+    return learning.company_clusters(_silver_for(spark, data_dir), k=k)
 
 
 def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -599,6 +617,6 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _t(spark, data_dir)
     latest = profiles.latest_profiles(t.provider_profiles, t.fetch_log)
-    return learning.sector_classifier(silver(spark, data_dir), latest, t.sector_lookup)
+    return learning.sector_classifier(_silver_for(spark, data_dir), latest, t.sector_lookup)
 
 

@@ -111,3 +111,36 @@ SELECT s.ticker, s.date, h.price_date, b.close
 FROM s LEFT JOIN h ON h.ticker = s.ticker AND h.date = s.date
 LEFT JOIN bars b ON b.ticker = h.ticker AND b.trade_date = h.price_date
 """
+
+VALUATION_MULTIPLES_FROM_SILVER_SQL = f"""
+WITH p AS ({PRICE_AT_PERIOD_END_FROM_SILVER_SQL}),
+v AS (
+  SELECT p.ticker, p.date, p.close, s.ordinary_shares_number AS shares, s.net_debt, s.ebitda, s.net_income,
+         s.stockholders_equity, s.sector, s.year,
+         CASE WHEN (isfinite(p.close) OR isinf(p.close)) AND p.close > 0
+                   AND (isfinite(s.ordinary_shares_number) OR isinf(s.ordinary_shares_number))
+                   AND s.ordinary_shares_number > 0
+              THEN p.close * s.ordinary_shares_number END AS market_cap
+  FROM p JOIN silver s ON s.ticker = p.ticker AND s.date = p.date
+), e AS (
+  SELECT *, CASE WHEN market_cap IS NOT NULL AND (isfinite(net_debt) OR isinf(net_debt))
+                 THEN market_cap + net_debt END AS enterprise_value
+  FROM v
+)
+SELECT ticker, date, close, shares, market_cap, enterprise_value,
+       CASE WHEN enterprise_value IS NOT NULL AND (isfinite(ebitda) OR isinf(ebitda)) AND ebitda > 0
+            THEN enterprise_value / ebitda END AS ev_to_ebitda,
+       CASE WHEN market_cap IS NOT NULL AND (isfinite(net_income) OR isinf(net_income)) AND net_income > 0
+            THEN market_cap / net_income END AS pe_ratio,
+       CASE WHEN market_cap IS NOT NULL AND (isfinite(stockholders_equity) OR isinf(stockholders_equity))
+                 AND stockholders_equity > 0 THEN market_cap / stockholders_equity END AS price_to_book
+FROM e
+"""
+
+SECTOR_VALUATION_MEDIANS_FROM_SILVER_SQL = f"""
+WITH m AS ({VALUATION_MULTIPLES_FROM_SILVER_SQL}),
+j AS (SELECT m.*, s.sector, s.year FROM m JOIN silver s ON s.ticker = m.ticker AND s.date = m.date)
+SELECT sector, year, count(ev_to_ebitda) AS n_ev, median(ev_to_ebitda) AS median_ev_to_ebitda,
+       count(pe_ratio) AS n_pe, median(pe_ratio) AS median_pe
+FROM j WHERE sector IS NOT NULL GROUP BY sector, year
+"""

@@ -28,6 +28,8 @@ CASES = {
     "yoy_growth": (jobs.yoy_growth, analytics.YOY_GROWTH_FROM_SILVER_SQL),
     "balance_sheet_check": (jobs.balance_sheet_check, analytics.BALANCE_SHEET_CHECK_FROM_SILVER_SQL),
     "price_at_period_end": (jobs.price_at_period_end, valuation.PRICE_AT_PERIOD_END_FROM_SILVER_SQL),
+    "valuation_multiples": (jobs.valuation_multiples, valuation.VALUATION_MULTIPLES_FROM_SILVER_SQL),
+    "sector_valuation_medians": (jobs.sector_valuation_medians, valuation.SECTOR_VALUATION_MEDIANS_FROM_SILVER_SQL),
 }
 
 
