@@ -68,9 +68,27 @@ def full_window_mean(value, n: int, end: int = 0):
 
 
 def moving_averages(bars: DataFrame, lengths=(20, 50, 200)) -> DataFrame:
+    """Simple moving averages of the close over the last ``n`` rows of each ticker.
+
+    Running sums turn every window into a difference of two running values, so
+    a 200-row average costs the same per row as a 20-row one.  Only numeric
+    closes enter the sums; a window holding a NULL or NaN close is NULL.
+    """
     close = F.col("close")
-    return bars.select("ticker", "trade_date", "close",
-                       *[full_window_mean(close, n).alias(f"sma_{n}") for n in lengths])
+    num = is_number(close)
+    running = _by_ticker().rowsBetween(Window.unboundedPreceding, 0)
+    df = bars.select("ticker", "trade_date", "close",
+                     F.row_number().over(_by_ticker()).alias("_i"),
+                     F.sum(F.when(num, close).otherwise(0.0)).over(running).alias("_s"),
+                     F.sum(F.when(num, 1).otherwise(0)).over(running).alias("_c"))
+
+    def sma(n: int):
+        prev_s = F.coalesce(F.lag("_s", n).over(_by_ticker()), F.lit(0.0))
+        prev_c = F.coalesce(F.lag("_c", n).over(_by_ticker()), F.lit(0))
+        full = (F.col("_i") >= n) & (F.col("_c") - prev_c == n)
+        return F.when(full, (F.col("_s") - prev_s) / n)
+
+    return df.select("ticker", "trade_date", "close", *[sma(n).alias(f"sma_{n}") for n in lengths])
 
 
 def rolling_volatility(returns: DataFrame, n: int = 20, periods_per_year: int = 252) -> DataFrame:
