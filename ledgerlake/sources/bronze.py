@@ -44,14 +44,24 @@ def empty_statement() -> Column:
 
 
 def current_versions(objects: DataFrame) -> DataFrame:
-    """The newest version of every object key (ties: the greater body text).
-
-    A grouped ``max`` over ``(last_modified, body)`` is reduced map-side, so at
-    most one body per key and input partition crosses the shuffle however many
-    versions a hot key has.
+    """The newest version of every object key (ties between different bodies: the greater digest).
+
+    Bodies are the bulk of the store, so they are never sorted and, in the
+    common case, never shuffled: the newest (last_modified, body digest) per
+    key is found by aggregating those small columns, and the listing is
+    semi-joined to the winners, which adaptive execution broadcasts when they
+    fit.  Only keys whose newest version is listed more than once (identical
+    rows) go through a deduplicating shuffle.  A hot key with many versions is
+    reduced map-side in the small aggregates.
     """
-    newest = F.max(F.struct("last_modified", "body")).alias("v")
-    return objects.groupBy("object_key").agg(newest).select("object_key", "v.last_modified", "v.body")
+    hashed = objects.select("object_key", "last_modified", "body", F.unhex(F.sha2("body", 256)).alias("digest"))
+    per_version = hashed.groupBy("object_key", "last_modified", "digest").agg(F.count(F.lit(1)).alias("copies"))
+    newest = per_version.groupBy("object_key").agg(F.max(F.struct("last_modified", "digest", "copies")).alias("v"))
+    winners = newest.select("object_key", "v.last_modified", "v.digest", "v.copies")
+    chosen = hashed.join(winners, ["object_key", "last_modified", "digest"], "inner")
+    once = chosen.where(F.col("copies") == 1)
+    repeated = chosen.where(F.col("copies") > 1).dropDuplicates(["object_key"])
+    return once.unionByName(repeated).select("object_key", "last_modified", "body")
 
 
 def parsed_document(body: Column) -> Column:
