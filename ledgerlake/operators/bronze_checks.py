@@ -40,8 +40,16 @@ def partition_key_check(objects: DataFrame) -> DataFrame:
 
 
 def duplicate_bodies(objects: DataFrame) -> DataFrame:
-    """Body texts listed at least twice, over every version (exact byte equality)."""
-    grouped = objects.groupBy("body").agg(
+    """Body texts listed at least twice, over every version (exact byte equality).
+
+    Candidates are found from SHA-256 digests alone, so only the rows whose
+    digest repeats reach the exact grouping by body text; unique bodies -- the
+    bulk of the store -- are never shuffled.
+    """
+    hashed = objects.select("object_key", "last_modified", "body", F.unhex(F.sha2("body", 256)).alias("digest"))
+    repeated = hashed.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("digest")
+    candidates = hashed.join(repeated, "digest", "left_semi")
+    grouped = candidates.groupBy("body").agg(
         F.min("object_key").alias("object_key"),
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("object_key").alias("distinct_keys"),
