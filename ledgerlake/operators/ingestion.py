@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import clean_ticker, utc_text_to_timestamp
+from ..functions.columns import clean_ticker, utc_text, utc_text_to_timestamp
 from ..sources.bronze import current_versions, parse_documents
 from .bronze_checks import expected_key
 from .snapshots import DEFAULT_SOURCE, assemble_snapshots, encode_snapshot
@@ -36,15 +36,22 @@ def landed_snapshots(watchlist: DataFrame, fetch_log: DataFrame, statements: Dat
     """The snapshots an ingestion run lands: one per year and ticker, the latest request winning.
 
     Only fetches of universe tickers that returned an income statement qualify.
+    The winning fetch of every key is chosen from the fetch log first, and only
+    the winners' extracts are nested and packed: a ticker polled many times a
+    day lands one document per year, and so does the work.
     """
     universe = universe_tickers(watchlist).select("ticker")
-    fetches = fetch_log.join(universe, "ticker", "left_semi")
-    snaps = assemble_snapshots(fetches, statements, prices, profiles, data_source)
-    snaps = snaps.withColumn("object_key", expected_key(F.col("ticker"), F.col("ingestion_timestamp")))
+    income = statements.where(F.col("statement") == "financials").select("fetch_id").distinct()
+    candidates = fetch_log.join(universe, "ticker", "left_semi").join(income, "fetch_id", "left_semi")
+    keyed = candidates.select("fetch_id", "requested_at", expected_key(
+        F.col("ticker"), utc_text(F.col("requested_at"))).alias("object_key"))
     best = F.max(F.struct(F.col("requested_at"), F.col("fetch_id"))).alias("w")
-    winners = snaps.groupBy("object_key").agg(best).select("object_key", F.col("w.fetch_id").alias("fetch_id"))
-    chosen = snaps.join(winners, ["object_key", "fetch_id"], "left_semi")
-    return encode_snapshot(chosen).select(
+    winners = keyed.groupBy("object_key").agg(best).select(F.col("w.fetch_id").alias("fetch_id"))
+    snaps = assemble_snapshots(
+        fetch_log.join(winners, "fetch_id", "left_semi"), statements.join(winners, "fetch_id", "left_semi"),
+        prices.join(winners, "fetch_id", "left_semi"), profiles.join(winners, "fetch_id", "left_semi"), data_source)
+    snaps = snaps.withColumn("object_key", expected_key(F.col("ticker"), F.col("ingestion_timestamp")))
+    return encode_snapshot(snaps).select(
         "object_key", "ticker", F.substring("ingestion_timestamp", 1, 4).cast("int").alias("year"), "fetch_id",
         "ingestion_timestamp", "body")
 

@@ -46,12 +46,15 @@ def nest_statements(statements: DataFrame) -> DataFrame:
         F.max("ticker").alias("ticker"),
         F.max(F.struct(is_number(v).alias("num"), F.when(is_number(v), v).alias("n"), v.alias("value")))
         .getField("value").alias("value"))
+    # Entries are sorted by key, so the same cells always give the same map and the same JSON text.
     periods = cells.groupBy("fetch_id", "statement", "period").agg(
         F.max("ticker").alias("ticker"),
-        F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "value")))).alias("metrics"))
+    by_period = F.array_sort(F.collect_list(F.struct("period", "metrics")),
+                             lambda a, b: F.when(a["period"] < b["period"], -1)
+                             .when(a["period"] > b["period"], 1).otherwise(0))
     nested = periods.groupBy("fetch_id", "statement").agg(
-        F.max("ticker").alias("ticker"),
-        F.map_from_entries(F.collect_list(F.struct("period", "metrics"))).alias("statement_map"))
+        F.max("ticker").alias("ticker"), F.map_from_entries(by_period).alias("statement_map"))
     return nested.select(
         "fetch_id", "ticker", "statement", "statement_map",
         F.size("statement_map").cast("int").alias("n_periods"),

@@ -171,3 +171,28 @@ def test_price_records_round_trip_through_bronze_documents(spark, sf001):
         "low", "close", "volume", "dividends", "stock_splits")
     source = table("provider_prices").join(snaps.select("fetch_id"), "fetch_id", "left_semi").drop("ticker").distinct()
     assert sorted(map(repr, bars.collect())) == sorted(map(repr, source.select(*bars.columns).collect()))
+
+
+def test_landing_picks_the_latest_qualifying_fetch_per_key(spark, odd_dir):
+    import os
+
+    from ledgerlake.operators.ingestion import landed_snapshots, universe_tickers
+    from ledgerlake.operators.snapshots import assemble_snapshots
+
+    def table(name):
+        return spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet"))
+
+    got = landed_snapshots(table("watchlist"), table("fetch_log"), table("provider_statements"),
+                           table("provider_prices"), table("provider_profiles"))
+    # Brute force: assemble every fetch of the universe, then keep the latest per key.
+    universe = universe_tickers(table("watchlist")).select("ticker")
+    every = encode_snapshot(assemble_snapshots(table("fetch_log").join(universe, "ticker", "left_semi"),
+                                               table("provider_statements"), table("provider_prices"),
+                                               table("provider_profiles")))
+    rows = {}
+    for r in every.collect():
+        k = f"financials/year={r.ingestion_timestamp[:4]}/ticker={r.ticker}/data.json"
+        if k not in rows or (r.requested_at, r.fetch_id) > (rows[k].requested_at, rows[k].fetch_id):
+            rows[k] = r
+    assert {r.object_key: (r.fetch_id, json.loads(r.body)) for r in got.collect()} == {
+        k: (r.fetch_id, json.loads(r.body)) for k, r in rows.items()}
