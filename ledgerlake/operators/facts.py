@@ -32,7 +32,7 @@ def statement_periods(objects: DataFrame) -> DataFrame:
     periods = statement_periods_of(docs.select(*DOC_COLUMNS, "accepted", "income_statement", "balance_sheet",
                                                "cash_flow"), keep=F.col("accepted"))
     return periods.select(*DOC_COLUMNS, "statement", "period_date",
-                          F.size("metrics").cast("int").alias("n_metrics"))
+                          F.coalesce(F.size("metrics"), F.lit(0)).cast("int").alias("n_metrics"))
 
 
 def statement_facts(objects: DataFrame) -> DataFrame:

@@ -196,3 +196,22 @@ def test_landing_picks_the_latest_qualifying_fetch_per_key(spark, odd_dir):
             rows[k] = r
     assert {r.object_key: (r.fetch_id, json.loads(r.body)) for r in got.collect()} == {
         k: (r.fetch_id, json.loads(r.body)) for k, r in rows.items()}
+
+
+def test_period_with_null_or_empty_metrics_counts_zero(spark):
+    from ledgerlake.operators.facts import statement_facts, statement_periods
+
+    doc = '{"ticker": "AAA", "ingestion_timestamp": "%s", "income_statement": {"2024-12-31": {}, "2023-12-31": null, ' \
+          '"2022-12-31": {"Total Revenue": 1, "EBITDA": null}}}' % TS
+    objs = listing(spark, [(key("AAA"), doc, "2025-02-01")])
+    got = {r.period_date: r.n_metrics for r in statement_periods(objs).collect()}
+    assert got == {"2024-12-31": 0, "2023-12-31": 0, "2022-12-31": 2}
+    assert sorted((r.metric_name, r.value) for r in statement_facts(objs).collect()) == [
+        ("EBITDA", None), ("Total Revenue", 1.0)]
+
+
+def test_parse_summary_counts_cells_of_null_periods_as_zero(spark):
+    doc = '{"ticker": "AAA", "ingestion_timestamp": "%s", "income_statement": {"2023-12-31": null, ' \
+          '"2022-12-31": {"Total Revenue": 1}}, "cash_flow": null}' % TS
+    row = parse_summary(listing(spark, [(key("AAA"), doc, "2025-02-01")])).collect()[0]
+    assert (row.n_income, row.n_balance, row.n_cash, row.n_cells, row.has_prices) == (2, 0, 0, 1, False)
