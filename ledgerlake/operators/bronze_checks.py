@@ -9,7 +9,8 @@ from ..sources.bronze import STATEMENTS, current_versions, parse_documents
 
 
 def _cells(stmt):
-    return F.aggregate(F.map_values(stmt), F.lit(0).cast("bigint"), lambda acc, m: acc + F.coalesce(F.size(m), F.lit(0)))
+    return F.aggregate(F.map_values(stmt), F.lit(0).cast("bigint"),
+                       lambda acc, m: acc + F.coalesce(F.size(m), F.lit(0)))
 
 
 def parse_summary(objects: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def nest_statements(statements: DataFrame) -> DataFrame:
     return nested.select(
         "fetch_id", "ticker", "statement", "statement_map",
         F.size("statement_map").cast("int").alias("n_periods"),
-        F.aggregate(F.map_values("statement_map"), F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m), F.lit(0))).alias("n_cells"))
+        F.aggregate(F.map_values("statement_map"), F.lit(0),
+                    lambda acc, m: acc + F.coalesce(F.size(m), F.lit(0))).alias("n_cells"))
 
 
 def pack_price_history(prices: DataFrame) -> DataFrame:

@@ -150,7 +150,9 @@ def read_bronze_store(spark: SparkSession, store_uri: str) -> DataFrame:
     """
     # text() applies its own keyword defaults, so whole-file reading must be passed there.
     # The text writer ends every document with one line separator; exactly that one is removed.
-    raw = (spark.read.text(store_uri, wholetext=True, recursiveFileLookup=True)
+    # A file replaced by a concurrent landing between listing and reading is skipped, not fatal.
+    raw = (spark.read.option("ignoreMissingFiles", "true")
+           .text(store_uri, wholetext=True, recursiveFileLookup=True)
            .select(F.regexp_replace("value", r"\n\z", "").alias("body"), F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("last_modified")))
     folder = F.regexp_extract("path", r"(year=[^/]+/ticker=[^/]+)/[^/]+$", 1)
