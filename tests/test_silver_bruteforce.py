@@ -147,3 +147,95 @@ def test_rejected_keys_equal_row_by_row_check(spark, data_root, which):
     expected = {k for k, r in current.items() if accepted(r["body"]) is None}
     listing = spark.read.parquet(os.path.join(data_dir, "bronze_objects.parquet"))
     assert {r.object_key for r in rejected_documents(listing).collect()} == expected
+
+
+LABELS = {"income_statement": "income", "balance_sheet": "balance", "cash_flow": "cash_flow"}
+
+
+def brute_facts(data_dir):
+    """(object_key, ticker, ts, srank, statement, date, name, value) of accepted current documents."""
+    objs = pq.read_table(os.path.join(data_dir, "bronze_objects.parquet")).to_pylist()
+    current = {}
+    for r in objs:
+        if r["object_key"] not in current or r["last_modified"] > current[r["object_key"]]["last_modified"]:
+            current[r["object_key"]] = r
+    out = []
+    for k, r in current.items():
+        doc = accepted(r["body"])
+        if doc is None:
+            continue
+        ticker, ts = text_of(doc.get("ticker")), text_of(doc.get("ingestion_timestamp"))
+        for field, srank in STATEMENTS:
+            for period, metrics in (doc.get(field) or {}).items():
+                for raw, v in (metrics or {}).items():
+                    name = raw.lower().replace(" ", "_")
+                    out.append((k, ticker, ts, srank, LABELS[field], period_date(period),
+                                "metric_" + name if name in RESERVED else name, None if v is None else float(v)))
+    return out
+
+
+def tie_key(f):
+    v = f[7]
+    return (is_num(v), f[3], v if is_num(v) else -math.inf)
+
+
+def equal_values(a, b):
+    return (a is None and b is None) or (a is not None and b is not None and (
+        (math.isnan(a) and math.isnan(b)) or (is_num(a) and is_num(b) and a == b)))
+
+
+def test_restatements_equal_brute_force(spark, sf001):
+    snaps = {}
+    for f in brute_facts(sf001):
+        if f[1] is None or f[5] is None or f[2] is None:
+            continue
+        key = (f[1], f[5], f[6], f[2])
+        if key not in snaps or tie_key(f) > tie_key(snaps[key]):
+            snaps[key] = f
+    series = {}
+    for (t, d, m, ts), f in snaps.items():
+        series.setdefault((t, d, m), []).append((ts, f[7]))
+    expected = set()
+    for (t, d, m), vals in series.items():
+        vals.sort(key=lambda x: x[0])
+        for (ots, ov), (nts, nv) in zip(vals, vals[1:]):
+            if not equal_values(ov, nv):
+                expected.add((t, d, m, ots, nts, repr(ov), repr(nv)))
+    got = {(r.ticker, r.date, r.metric_name, r.old_timestamp, r.new_timestamp, repr(r.old_value), repr(r.new_value))
+           for r in jobs.restatement_changes(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_cross_statement_conflicts_equal_brute_force(spark, sf001):
+    groups = {}
+    for f in brute_facts(sf001):
+        groups.setdefault((f[0], f[5], f[6]), []).append(f)
+    expected = {}
+    for (k, d, m), fs in groups.items():
+        stmts = sorted({f[4] for f in fs})
+        vals = [f[7] for f in fs]
+        all_equal = all(equal_values(vals[0], v) for v in vals)
+        if len(stmts) >= 2 and not all_equal:
+            nums = [v for v in vals if is_num(v)]
+            winner = max(fs, key=lambda f: (f[2] is not None, f[2] or "", *tie_key(f)))[7]
+            expected[(k, d, m)] = (tuple(stmts), min(nums) if nums else None, max(nums) if nums else None, repr(winner))
+    got = {(r.object_key, r.date, r.metric_name): (tuple(r.statements), r.min_value, r.max_value, repr(r.winner))
+           for r in jobs.cross_statement_conflicts(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_point_in_time_revenue_equals_brute_force(spark, sf001):
+    facts = [f for f in brute_facts(sf001) if f[6] == "total_revenue" and f[1] is not None and f[5] is not None
+             and f[2] is not None and re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", f[2])]
+    by_ticker = {}
+    for f in facts:
+        by_ticker.setdefault(f[1], []).append((dt.date.fromisoformat(f[2][:10]), f))
+    rows = jobs.point_in_time_revenue(spark, sf001).collect()
+    for r in rows:
+        known = [f for on, f in by_ticker.get(r.ticker, []) if on <= r.trade_date]
+        if not known:
+            assert r.period_date is None and r.revenue is None and r.ps_ratio is None
+            continue
+        best = max(known, key=lambda f: (f[5], f[2], *tie_key(f)))
+        assert r.period_date == best[5]
+        assert equal_values(r.revenue, best[7]), (r, best)
