@@ -239,3 +239,118 @@ def test_point_in_time_revenue_equals_brute_force(spark, sf001):
         best = max(known, key=lambda f: (f[5], f[2], *tie_key(f)))
         assert r.period_date == best[5]
         assert equal_values(r.revenue, best[7]), (r, best)
+
+
+def newest_by_key(facts):
+    best = {}
+    for f in facts:
+        key = (f[1], f[5], f[6])
+        order = (f[2] is not None, f[2] or "", *tie_key(f))
+        if key not in best or order > best[key][0]:
+            best[key] = (order, f)
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_metric_coverage_equals_brute_force(spark, sf001):
+    latest = {k: f for k, f in newest_by_key(brute_facts(sf001)).items() if k[0] is not None and k[1] is not None}
+    companies, reporting = {}, {}
+    for (t, d, m), f in latest.items():
+        companies.setdefault(d.year, set()).add(t)
+        reporting.setdefault((m, d.year), set())
+        if is_num(f[7]):
+            reporting[(m, d.year)].add(t)
+    expected = {(m, y): (len(ts), len(companies[y])) for (m, y), ts in reporting.items()}
+    got = {(r.metric_name, r.year): (r.reporting, r.companies_in_year) for r in jobs.metric_coverage(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_bronze_provider_drift_equals_brute_force(spark, sf001):
+    bronze = {k: f for k, f in newest_by_key(brute_facts(sf001)).items() if k[0] is not None and k[1] is not None}
+    log = {r["fetch_id"]: r["requested_at"] for r in pq.read_table(os.path.join(sf001, "fetch_log.parquet")).to_pylist()}
+    ranks = {"financials": 3, "balance_sheet": 2, "cashflow": 1}
+    provider = {}
+    for r in pq.read_table(os.path.join(sf001, "provider_statements.parquet")).to_pylist():
+        if r["fetch_id"] not in log:
+            continue
+        name = r["metric"].lower().replace(" ", "_")
+        key = (r["ticker"], period_date(r["period"]), "metric_" + name if name in RESERVED else name)
+        v = r["value"]
+        order = (log[r["fetch_id"]], r["fetch_id"], is_num(v), ranks.get(r["statement"], 0), v if is_num(v) else -math.inf)
+        if key not in provider or order > provider[key][0]:
+            provider[key] = (order, v)
+    expected = {k: (repr(f[7]), repr(provider[k][1])) for k, f in bronze.items()
+                if k in provider and not equal_values(f[7], provider[k][1])}
+    got = {(r.ticker, r.date, r.metric_name): (repr(r.bronze_value), repr(r.provider_value))
+           for r in jobs.bronze_provider_drift(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_universe_coverage_and_freshness_equal_brute_force(spark, sf001):
+    def rows(name):
+        return pq.read_table(os.path.join(sf001, f"{name}.parquet")).to_pylist()
+
+    universe = {r["ticker"].strip().upper() for r in rows("watchlist")} - {""}
+    log = rows("fetch_log")
+    lookup = {r["ticker"] for r in rows("sector_lookup")}
+    objs = pq.read_table(os.path.join(sf001, "bronze_objects.parquet")).to_pylist()
+    current = {}
+    for r in objs:
+        if r["object_key"] not in current or r["last_modified"] > current[r["object_key"]]["last_modified"]:
+            current[r["object_key"]] = r
+    bronze = {}
+    for r in current.values():
+        doc = accepted(r["body"])
+        if doc is not None and doc.get("ticker") is not None:
+            bronze.setdefault(text_of(doc["ticker"]), []).append(text_of(doc.get("ingestion_timestamp")))
+    fetched = {r["ticker"] for r in log}
+    everyone = universe | fetched | lookup | set(bronze)
+    expected = {t: (t in universe, t in fetched, t in lookup, t in bronze,
+                    sum(1 for r in log if r["ticker"] == t and r["status"] == "ok")) for t in everyone}
+    got = {r.ticker: (r.in_universe, r.fetched, r.in_lookup, r.in_bronze, r.ok_fetches)
+           for r in jobs.universe_coverage(spark, sf001).collect()}
+    assert got == expected
+    fresh = {r.ticker: r for r in jobs.ingestion_freshness(spark, sf001).collect()}
+    assert set(fresh) == universe
+    for t in universe:
+        snaps = [dt.datetime.fromisoformat(s) for s in bronze.get(t, []) if s]
+        want = max(snaps) if snaps else None
+        got_snap = fresh[t].last_snapshot
+        assert want == got_snap, (t, want, got_snap)
+
+
+def test_metric_name_map_and_period_calendar_equal_brute_force(spark, sf001):
+    facts_raw = []
+    objs = pq.read_table(os.path.join(sf001, "bronze_objects.parquet")).to_pylist()
+    current = {}
+    for r in objs:
+        if r["object_key"] not in current or r["last_modified"] > current[r["object_key"]]["last_modified"]:
+            current[r["object_key"]] = r
+    periods = set()
+    for r in current.values():
+        doc = accepted(r["body"])
+        if doc is None:
+            continue
+        for field, _ in STATEMENTS:
+            for period, metrics in (doc.get(field) or {}).items():
+                periods.add(period)
+                facts_raw.extend((metrics or {}).keys())
+    provider = pq.read_table(os.path.join(sf001, "provider_statements.parquet")).to_pylist()
+    names = facts_raw + [r["metric"] for r in provider]
+    cells = {}
+    for n in names:
+        cells[n] = cells.get(n, 0) + 1
+
+    def norm(n):
+        b = n.lower().replace(" ", "_")
+        return "metric_" + b if b in RESERVED else b
+
+    variants = {}
+    for n in cells:
+        variants.setdefault(norm(n), set()).add(n)
+    expected = {n: (norm(n), c, len(variants[norm(n)])) for n, c in cells.items()}
+    got = {r.raw_name: (r.normalized, r.cells, r.raw_variants) for r in jobs.metric_name_map(spark, sf001).collect()}
+    assert got == expected
+    periods |= {r["period"] for r in provider}
+    cal = {r.period_text: (r.date, r.fiscal_quarter, r.year) for r in jobs.period_calendar(spark, sf001).collect()}
+    assert cal == {p: (period_date(p), None if period_date(p) is None else (period_date(p).month - 1) // 3 + 1,
+                       None if period_date(p) is None else period_date(p).year) for p in periods}
