@@ -28,9 +28,22 @@ DERIVATION_INPUTS = CORE_METRICS + ("total_revenue", "depreciation_and_amortizat
 DERIVED_COLUMNS = ("ebitda", "gross_margin", "ebitda_margin", "free_cash_flow", "net_debt")
 
 
-def metric_names(latest: DataFrame) -> list[str]:
-    """The distinct metric names of the input, sorted (a small metadata query)."""
-    return sorted(r[0] for r in latest.select("metric_name").distinct().where("metric_name IS NOT NULL").collect())
+# Most metric columns a wide table may get from discovery (Spark's own pivot default).
+MAX_DISCOVERED_METRICS = 10_000
+
+
+def metric_names(facts: DataFrame, max_names: int = MAX_DISCOVERED_METRICS) -> list[str]:
+    """The distinct metric names of the input, sorted (a small metadata query).
+
+    At most ``max_names + 1`` names are brought to the driver; more than
+    ``max_names`` distinct names means a malformed feed, and the job stops with
+    an error instead of building an unbounded pivot (pass ``names`` to choose).
+    """
+    rows = (facts.select("metric_name").where("metric_name IS NOT NULL").distinct()
+            .limit(max_names + 1).collect())
+    if len(rows) > max_names:
+        raise ValueError(f"more than {max_names} distinct metric names; pass the metric names to pivot explicitly")
+    return sorted(r[0] for r in rows)
 
 
 def pivot_metrics(latest: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -149,3 +149,14 @@ def test_no_documents_gives_no_rows_with_all_columns(spark):
     for c in ("ticker", "date", "fiscal_quarter", "sector", "gross_margin", "ebitda_margin", "free_cash_flow",
               "net_debt", "data_quality_flag", "year", *CORE_METRICS):
         assert c in out.columns
+
+
+def test_metric_discovery_refuses_an_unbounded_pivot(spark):
+    import pytest as _pytest
+
+    from ledgerlake.operators.wide import metric_names
+
+    names = spark.createDataFrame([(f"m{i}",) for i in range(30)], "metric_name string")
+    assert len(metric_names(names, max_names=30)) == 30
+    with _pytest.raises(ValueError):
+        metric_names(names, max_names=29)
