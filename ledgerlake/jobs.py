@@ -105,6 +105,11 @@ def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_ops.restatement_changes(_t(spark, data_dir).bronze_objects)
 
 
+def fiscal_year_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's fiscal year-end convention, from the period dates it reports."""
+    return facts_ops.fiscal_year_ends(facts_ops.normalized_facts(_t(spark, data_dir).bronze_objects))
+
+
 def cross_statement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics one document reports in two statements with different values."""
     return facts_ops.cross_statement_conflicts(_t(spark, data_dir).bronze_objects)

@@ -292,3 +292,31 @@ WITH cells AS (
 SELECT ticker, date, CAST(quarter(date) AS INTEGER) AS fiscal_quarter, metric_name, value, statement, fetch_id
 FROM ranked WHERE rn = 1
 """
+
+
+def fiscal_year_ends(normalized: DataFrame) -> DataFrame:
+    """Each company's fiscal year-end convention, from the period dates its statements report.
+
+    ``convention`` is ``last_saturday_september`` when every period ends on the
+    last Saturday of September, ``month_end_MM`` when every period ends on the
+    last day of the same month MM, else ``mixed``.  ``end_month`` is the month
+    most periods end in (the smaller month on a tie).
+    """
+    periods = normalized.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).select(
+        "ticker", "date").distinct()
+    d = F.col("date")
+    last_saturday_sep = (F.month(d) == 9) & (F.dayofweek(d) == 7) & (F.month(F.date_add(d, 7)) == 10)
+    per_month = periods.groupBy("ticker", F.month(d).alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    mode = per_month.groupBy("ticker").agg(
+        F.max(F.struct(F.col("n"), (-F.col("m")).alias("neg_m"))).getField("neg_m").alias("neg_m"))
+    summary = periods.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("periods"), F.min("date").alias("first_period"), F.max("date").alias("last_period"),
+        F.countDistinct(F.month(d)).alias("months"),
+        F.min(d == F.last_day(d)).alias("all_month_ends"),
+        F.min(last_saturday_sep).alias("all_last_saturday_sep"))
+    out = summary.join(mode, "ticker").withColumn("end_month", (-F.col("neg_m")).cast("int"))
+    convention = (F.when(F.col("all_last_saturday_sep"), F.lit("last_saturday_september"))
+                  .when(F.col("all_month_ends") & (F.col("months") == 1),
+                        F.concat(F.lit("month_end_"), F.lpad(F.col("end_month").cast("string"), 2, "0")))
+                  .otherwise(F.lit("mixed")))
+    return out.select("ticker", "periods", "first_period", "last_period", "end_month", convention.alias("convention"))

@@ -354,3 +354,28 @@ def test_metric_name_map_and_period_calendar_equal_brute_force(spark, sf001):
     cal = {r.period_text: (r.date, r.fiscal_quarter, r.year) for r in jobs.period_calendar(spark, sf001).collect()}
     assert cal == {p: (period_date(p), None if period_date(p) is None else (period_date(p).month - 1) // 3 + 1,
                        None if period_date(p) is None else period_date(p).year) for p in periods}
+
+
+def test_fiscal_year_ends_equal_brute_force(spark, data_root):
+    import calendar
+
+    for which in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, which)
+        periods = {}
+        for f in brute_facts(data_dir):
+            if f[1] is not None and f[5] is not None:
+                periods.setdefault(f[1], set()).add(f[5])
+        expected = {}
+        for t, ds in periods.items():
+            months = {}
+            for d in ds:
+                months[d.month] = months.get(d.month, 0) + 1
+            end_month = min(m for m, n in months.items() if n == max(months.values()))
+            month_end = all(d.day == calendar.monthrange(d.year, d.month)[1] for d in ds)
+            last_sat = all(d.month == 9 and d.weekday() == 5 and (d + dt.timedelta(days=7)).month == 10 for d in ds)
+            conv = ("last_saturday_september" if last_sat else
+                    f"month_end_{end_month:02d}" if month_end and len(months) == 1 else "mixed")
+            expected[t] = (len(ds), min(ds), max(ds), end_month, conv)
+        got = {r.ticker: (r.periods, r.first_period, r.last_period, r.end_month, r.convention)
+               for r in jobs.fiscal_year_ends(spark, data_dir).collect()}
+        assert got == expected
