@@ -2,8 +2,9 @@
 
 State lives in one folder:
 
-* ``log/batch=N``       every object version that arrived in batch N, with the
-                        body's ticker, the key's ticker and a content digest;
+* ``log/bucket=B/batch=N`` every object version that arrived in batch N, with the
+                        body's ticker, the key's ticker and a content digest,
+                        bucketed by a hash of the key;
 * ``silver/v=N``        the silver table after batch N (partitioned by sector, year);
 * ``rejects/v=N``       current versions whose body is rejected, after batch N;
 * ``alerts/v=N``        restatement alerts after batch N (when maintained);
@@ -40,9 +41,14 @@ LOG_SCHEMA = T.StructType([
     T.StructField("digest", T.StringType()),
     T.StructField("key_ticker", T.StringType()),
     T.StructField("body_ticker", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
     T.StructField("batch", T.LongType()),
 ])
 
+# The version log is partitioned by a hash bucket of the object key, so a batch
+# reads back only the bodies of buckets holding affected keys.
+LOG_BUCKETS = 64
+
 REJECT_SCHEMA = "object_key string, last_modified timestamp, reason string"
 
 ALERT_SCHEMA = ("ticker string, date date, metric_name string, old_timestamp string, new_timestamp string, "
@@ -126,8 +132,10 @@ class BronzeRefresher:
         loose = F.from_json("body", "struct<ticker: string>", {"mode": "PERMISSIVE"})
         _, key_ticker = key_parts(F.col("object_key"))
         fresh = fresh.select("object_key", "last_modified", "body", "digest", key_ticker.alias("key_ticker"),
-                             loose.getField("ticker").alias("body_ticker"), F.lit(n).cast("long").alias("batch"))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+                             loose.getField("ticker").alias("body_ticker"),
+                             F.pmod(F.xxhash64("object_key"), F.lit(LOG_BUCKETS)).cast("int").alias("bucket"),
+                             F.lit(n).cast("long").alias("batch"))
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch")
          .parquet(self._path("log")))
         new = self.spark.read.schema(LOG_SCHEMA).parquet(self._path("log")).where(F.col("batch") == n)
         full = self._log(n)
@@ -139,8 +147,11 @@ class BronzeRefresher:
                     .withColumnRenamed("t", "ticker"))
         # Keys whose versions may carry an affected ticker, then their current documents.
         keys = _null_safe_semi(full.withColumnRenamed("body_ticker", "ticker"), affected, "ticker").select(
-            "object_key").unionByName(new.select("object_key")).distinct()
-        listing = full.join(keys, "object_key", "left_semi").select("object_key", "body", "last_modified")
+            "bucket", "object_key").unionByName(new.select("bucket", "object_key")).distinct()
+        # At most LOG_BUCKETS small numbers reach the driver; they prune the scan of bodies.
+        buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
+        listing = full.where(F.col("bucket").isin(buckets)).join(keys, ["bucket", "object_key"], "left_semi").select(
+            "object_key", "body", "last_modified")
         # The affected documents are parsed once and kept for the outputs of this batch.
         docs = parse_documents(current_versions(listing)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
         held = [docs]
