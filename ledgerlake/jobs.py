@@ -1,9 +1,11 @@
 """Runnable jobs: each takes a session and a data folder of landed tables.
 
 Every function here reads the tables it needs from ``data_dir`` and returns a
-lazy DataFrame; nothing is collected.  Jobs that write (bronze landing, silver
-publishing, streaming) write under the session's shared work folder and return
-what reading their output back gives.
+DataFrame; no data rows are collected to the driver.  Most results are lazy.
+Jobs that write (the silver job, bronze landing, silver publishing, rejects)
+run their writes when called, under a new folder of the session's shared work
+folder, and return what reading their output back gives; the two models are
+fitted when called and score lazily.
 """
 
 from __future__ import annotations
