@@ -47,7 +47,7 @@ LOG_SCHEMA = T.StructType([
 
 # The version log is partitioned by a hash bucket of the object key, so a batch
 # reads back only the bodies of buckets holding affected keys.
-LOG_BUCKETS = 64
+LOG_BUCKETS = 8
 
 REJECT_SCHEMA = "object_key string, last_modified timestamp, reason string"
 
