@@ -379,3 +379,39 @@ def test_fiscal_year_ends_equal_brute_force(spark, data_root):
         got = {r.ticker: (r.periods, r.first_period, r.last_period, r.end_month, r.convention)
                for r in jobs.fiscal_year_ends(spark, data_dir).collect()}
         assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_company_officers_equal_brute_force(spark, data_root, which):
+    data_dir = os.path.join(data_root, which)
+    log = {r["fetch_id"]: r["requested_at"] for r in pq.read_table(os.path.join(data_dir, "fetch_log.parquet")).to_pylist()}
+    latest = {}
+    for r in pq.read_table(os.path.join(data_dir, "provider_profiles.parquet")).to_pylist():
+        info = dict(r["info"] or [])
+        if not info or r["fetch_id"] not in log:
+            continue
+        order = (log[r["fetch_id"]], r["fetch_id"])
+        if r["ticker"] not in latest or order > latest[r["ticker"]][0]:
+            latest[r["ticker"]] = (order, info)
+    expected = set()
+    for ticker, (_, info) in latest.items():
+        try:
+            officers = json.loads(info.get("companyOfficers") or "")
+        except ValueError:
+            continue
+        if not isinstance(officers, list) or not all(isinstance(o, dict) for o in officers):
+            continue
+        for i, o in enumerate(officers, start=1):
+            age = o.get("age")
+            try:
+                a = float(age) if age is not None and not isinstance(age, bool) else None
+            except (TypeError, ValueError):
+                a = None
+            whole = int(a) if a is not None and math.isfinite(a) and a == int(a) else None
+
+            def text(v):
+                return None if v is None else v if isinstance(v, str) else json.dumps(v)
+
+            expected.add((ticker, i, text(o.get("name")), text(o.get("title")), whole))
+    got = {tuple(r) for r in jobs.company_officers(spark, data_dir).collect()}
+    assert got == expected
