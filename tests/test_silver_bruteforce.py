@@ -415,3 +415,41 @@ def test_company_officers_equal_brute_force(spark, data_root, which):
             expected.add((ticker, i, text(o.get("name")), text(o.get("title")), whole))
     got = {tuple(r) for r in jobs.company_officers(spark, data_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_bronze_inspection_queries_equal_brute_force(spark, data_root, which):
+    data_dir = os.path.join(data_root, which)
+    objs = pq.read_table(os.path.join(data_dir, "bronze_objects.parquet")).to_pylist()
+    current = {}
+    for r in objs:
+        if r["object_key"] not in current or r["last_modified"] > current[r["object_key"]]["last_modified"]:
+            current[r["object_key"]] = r
+    parsed, keys, fields, objects = {}, {}, {}, 0
+    for k, r in current.items():
+        try:
+            any_doc = json.loads(r["body"])
+        except ValueError:
+            any_doc = None
+        if isinstance(any_doc, dict):
+            objects += 1
+            for f, v in any_doc.items():
+                docs, nulls = fields.get(f, (0, 0))
+                fields[f] = (docs + 1, nulls + (v is None))
+        doc = accepted(r["body"])
+        if doc is None:
+            continue
+        ticker, ts = text_of(doc.get("ticker")), text_of(doc.get("ingestion_timestamp"))
+        stmts = [doc.get(f) or {} for f, _ in STATEMENTS]
+        cells = sum(len(m or {}) for s in stmts for m in s.values())
+        prices = doc.get("price_history")
+        parsed[k] = (ticker, ts, *[len(s) for s in stmts], cells, isinstance(prices, list) and len(prices) > 0)
+        exp = None if ticker is None or ts is None else f"financials/year={ts[:4]}/ticker={ticker}/data.json"
+        keys[k] = (exp, None if exp is None else exp == k)
+    got = {r.object_key: (r.ticker, r.ingestion_timestamp, r.n_income, r.n_balance, r.n_cash, r.n_cells, r.has_prices)
+           for r in jobs.bronze_parse_documents(spark, data_dir).collect()}
+    assert got == parsed
+    got_keys = {r.object_key: (r.expected_key, r.matches) for r in jobs.bronze_partition_key(spark, data_dir).collect()}
+    assert got_keys == keys
+    inv = {r.field: (r.documents, r.null_values, r.share) for r in jobs.bronze_field_inventory(spark, data_dir).collect()}
+    assert inv == {f: (d, n, d / objects) for f, (d, n) in fields.items()}
