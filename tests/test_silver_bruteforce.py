@@ -453,3 +453,22 @@ def test_bronze_inspection_queries_equal_brute_force(spark, data_root, which):
     assert got_keys == keys
     inv = {r.field: (r.documents, r.null_values, r.share) for r in jobs.bronze_field_inventory(spark, data_dir).collect()}
     assert inv == {f: (d, n, d / objects) for f, (d, n) in fields.items()}
+
+
+def test_assembled_snapshots_equal_brute_force(spark, sf001):
+    def rows(name):
+        return pq.read_table(os.path.join(sf001, f"{name}.parquet")).to_pylist()
+
+    log = {r["fetch_id"]: r for r in rows("fetch_log")}
+    income = {r["fetch_id"] for r in rows("provider_statements") if r["statement"] == "financials"}
+    bars = {}
+    for r in rows("provider_prices"):
+        bars.setdefault(r["fetch_id"], set()).add(repr(sorted(r.items())))
+    profiles = {r["fetch_id"]: dict(r["info"] or []) for r in rows("provider_profiles")}
+    expected = {}
+    for fid in income & set(log):
+        ts = log[fid]["requested_at"].astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
+        expected[fid] = (log[fid]["ticker"], ts, "quotes_api", profiles.get(fid, {}), len(bars.get(fid, ())))
+    got = {r.fetch_id: (r.ticker, r.ingestion_timestamp, r.data_source, dict(r.info), r.n_bars)
+           for r in jobs.assemble_snapshot(spark, sf001).collect()}
+    assert got == expected
