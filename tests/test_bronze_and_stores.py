@@ -215,3 +215,23 @@ def test_parse_summary_counts_cells_of_null_periods_as_zero(spark):
           '"2022-12-31": {"Total Revenue": 1}}, "cash_flow": null}' % TS
     row = parse_summary(listing(spark, [(key("AAA"), doc, "2025-02-01")])).collect()[0]
     assert (row.n_income, row.n_balance, row.n_cash, row.n_cells, row.has_prices) == (2, 0, 0, 1, False)
+
+
+def test_rerun_of_ingestion_lands_identical_objects(spark, sf0001):
+    import os
+
+    from ledgerlake.plans.ingest import run_ingestion
+
+    def table(name):
+        return spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+
+    run = tempfile.mkdtemp(prefix="ingest-")
+    args = [table(n) for n in ("watchlist", "fetch_log", "provider_statements", "provider_prices",
+                               "provider_profiles")]
+    run_ingestion(*args, f"{run}/store", f"{run}/report")
+    first = {r.object_key: r.body for r in read_bronze_store(spark, f"{run}/store").collect()}
+    run_ingestion(*[df.repartition(3) for df in args], f"{run}/store", f"{run}/report")  # a restarted run
+    second = {r.object_key: r.body for r in read_bronze_store(spark, f"{run}/store").collect()}
+    assert first and first == second
+    skipped = spark.read.parquet(f"{run}/report/skipped").columns
+    assert skipped == ["ticker", "reason", "attempts", "last_requested_at"]
