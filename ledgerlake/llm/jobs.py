@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.tables import read_table
+from .decontamination import find_leaks
 from .extraction import extract_main_text
 from .language import LanguageModel, identify_language
 from .quality import base_failed, judge, quality_measures
+from .repeated_passages import remove_repeats
+from .similar_sets import near_duplicates
 from .subwords import encode_subwords
 from .token_store import read_token_store, stored_documents, write_token_store
 from .url_reputation import filter_urls, url_parts
@@ -82,3 +85,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     text = extract_main_text(pages.withColumn("host", url_parts(F.col("url"))[0]), "host", "html")
     return text.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 90 % equal three-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), n=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier document has."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, with the item and the best matching place."""
+    leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "start_word", "n_words", "similarity")
