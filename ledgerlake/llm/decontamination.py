@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .key_filter import build_filter, passes
-from .words import hash_words, inner_runs, mix, run_hashes, signed, split_words, text_column
+from .words import hash_words, inner_runs, mix, run_hashes, signed, slices, split_words, text_column
 
 SHINGLE = 5
 BLOCKS = 8
@@ -59,7 +59,7 @@ def _describe_items(items: DataFrame, item_id: str, text: str) -> DataFrame:
     """(item_id, n_words, fingerprint, shingles) of each item with words; an item shorter than a shingle is one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, starts = split_words(text_column(batch, "text"))
             hashes, rows = hash_words(words), []
             for i, (a, b) in enumerate(zip(starts, starts[1:], strict=False)):
@@ -76,7 +76,7 @@ def _item_shingles(items: DataFrame, text: str) -> DataFrame:
     """The items' plain shingle hashes, for the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, starts = split_words(text_column(batch, "text"))
             hashes = hash_words(words)
             runs = [run_hashes(hashes[a:b], min(SHINGLE, int(b - a))) for a, b in zip(starts, starts[1:], strict=False) if a < b]
@@ -112,7 +112,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     lengths = [r.n_words for r in known_items.select("n_words").distinct().toLocalIterator()]  # the items' lengths, not the items
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, starts = split_words(text_column(batch, "text"))
             hashes, parts = hash_words(words), []
             for width in {min(SHINGLE, n) for n in lengths}:

@@ -24,7 +24,7 @@ def build_filter(keys: DataFrame, key: str = "key", bits: int = BITS) -> Broadca
     low = F.col(key).bitwiseAND((1 << bits) - 1)
     pieces = keys.groupBy(F.shiftright(low, _PART).alias("piece")).agg(F.bitmap_construct_agg(low.bitwiseAND((1 << _PART) - 1)).alias("bitmap"))
     table = np.zeros((1 << bits - _PART, 1 << _PART - 3), np.uint8)
-    for row in pieces.toLocalIterator():
+    for row in pieces.collect():
         table[row.piece] = np.frombuffer(row.bitmap, np.uint8)
     return keys.sparkSession.sparkContext.broadcast(table.reshape(-1))
 

@@ -21,11 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 from .key_filter import build_filter, passes, shared_keys
-from .words import hash_words, inner_runs, run_hashes, signed, split_words, text_column
+from .words import hash_words, inner_runs, run_hashes, signed, slices, split_words, text_column
 
 LENGTH = 13
 
@@ -46,15 +48,20 @@ def _owners(batch: pa.RecordBatch, starts: np.ndarray, inner: np.ndarray) -> np.
     return np.repeat(np.arange(len(batch)), np.diff(starts))[:len(inner)][inner]
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _versions(batch: pa.RecordBatch, several: np.ndarray) -> np.ndarray:
+    """What tells apart the texts of one id: 0 unless the id may have several rows, which keeps the windows' rows short."""
+    ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy(zero_copy_only=False)
+    return np.where(passes(several, ids), batch.column("version").to_numpy(zero_copy_only=False), 0)
+
+
+def find_repeats(docs: DataFrame, several: Broadcast, length: int = LENGTH) -> DataFrame:
     """(doc_id, version, starts): the first words of a document's windows that also occur in an earlier document.
 
-    ``docs`` has doc_id, version (tells apart rows with one id) and text.  Rows without an id are left out.
+    ``docs`` has doc_id (not null), version (a hash of the text) and text; ``several`` filters the ids with several rows.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, starts = split_words(text_column(batch, "text"))
             inner, ids = inner_runs(starts, length), batch.column("doc_id").to_numpy()
             anchors, owner = _anchors(hash_words(words), length)[inner], ids[_owners(batch, starts, inner)]
@@ -70,7 +77,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     known = build_filter(shared_keys(docs.select("doc_id", "text").mapInArrow(seeds, "key long, low long, high long")))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, starts = split_words(text_column(batch, "text"))
             inner, hashes = inner_runs(starts, length), hash_words(words)
             owner, at = _owners(batch, starts, inner), np.flatnonzero(inner)
@@ -79,7 +86,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             key, check = run_hashes(hashes, length, 1)[at], run_hashes(hashes, length, 2)[at]
             yield pa.RecordBatch.from_arrays([
                 signed(key), pa.array((check >> np.uint64(33)).astype(np.int32)), pa.array(batch.column("doc_id").to_numpy()[owner]),
-                pa.array(batch.column("version").to_numpy()[owner]), pa.array((at - starts[owner]).astype(np.int32)),
+                pa.array(_versions(batch, several.value)[owner]), pa.array((at - starts[owner]).astype(np.int32)),
             ], ["key", "check", "doc_id", "version", "start"])
 
     windows = docs.mapInArrow(extend, "key long, check int, doc_id long, version long, start int")
@@ -88,31 +95,59 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")))
 
 
+def _cut(texts: pa.Array, found: pa.Array | None, length: int) -> list[pa.Array]:
+    """Number of words, number removed and the text left, given the starts of repeated windows in each text."""
+    words, starts = split_words(texts)
+    kept = np.ones(len(words), bool)
+    if found is not None and len(words):
+        owner = pc.list_parent_indices(found).to_numpy(zero_copy_only=False)
+        begin = found.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + starts[owner]
+        steps = np.bincount(begin, minlength=len(words) + 1) - np.bincount(begin + length, minlength=len(words) + 1)
+        kept = np.cumsum(steps)[:-1] == 0
+    left, n = np.concatenate([[0], np.cumsum(kept)])[starts], np.diff(starts)
+    text = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(left), words.filter(pa.array(kept))), pa.scalar(" ", pa.large_string()))
+    return [pa.array(n), pa.array(n - np.diff(left)), text.cast(pa.string())]
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` with n_words, n_removed and kept_text (the remaining words joined by one space).
 
     Every row stays; a null text has no words.  Rows that repeat one id are not earlier than each other, and a
     row without an id neither loses words nor takes them from others.
+
+    Only documents with a repeat are shuffled with their texts.
     """
-    added = ("n_words", "n_removed", "kept_text")
+    added, spark = ("n_words", "n_removed", "kept_text"), docs.sparkSession
     keep = [c for c in docs.columns if c not in added]
+    ids = docs.select(F.col(doc_id).cast("long").alias("key")).where("key IS NOT NULL")
+    several = build_filter(ids.groupBy("key").count().where("count > 1"))
     body = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(F.struct(*keep).alias("__row"), F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(body).alias("version"), body.alias("text"))
-    joined = keyed.join(find_repeats(keyed.select("doc_id", "version", "text"), length), ["doc_id", "version"], "left")
+    keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(body).alias("version"), body.alias("text"))
+    path = f"{new_run_dir(spark, 'repeats')}/starts"
+    find_repeats(keyed.where("doc_id IS NOT NULL"), several, length).write.parquet(path)
+    repeats = spark.read.parquet(path)
+    touched = build_filter(repeats.select(F.col("doc_id").alias("key")))
+    rows = docs.select(F.struct(*keep).alias("__row"), F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(body).alias("version"))
+    result = rows.select("__row", *(F.lit(v).alias(c) for c, v in zip(added, (0, 0, ""), strict=True))).withColumns({c: F.col(c).cast("long") for c in added[:2]}).schema
+    texts = lambda batch: pc.fill_null(batch.column("__row").field(text).cast(pa.large_string()), "")
+
+    def has_repeat(batch: pa.RecordBatch) -> pa.Array:
+        own = batch.column("doc_id")
+        return pc.and_(own.is_valid(), pa.array(passes(touched.value, pc.fill_null(own, 0).to_numpy(zero_copy_only=False))))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            batch = batch.filter(pc.invert(has_repeat(batch)))
+            yield pa.RecordBatch.from_arrays([batch.column("__row"), *_cut(texts(batch), None, length)], ["__row", *added])
+
+    def repeating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            batch = batch.set_column(2, "version", pa.array(_versions(batch, several.value), pa.int64()))
+            yield batch.filter(has_repeat(batch))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, starts = split_words(text_column(batch, "text"))
-            found = batch.column("starts")
-            owner = pc.list_parent_indices(found).to_numpy(zero_copy_only=False)
-            begin = found.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + starts[owner]
-            steps = np.bincount(begin, minlength=len(words) + 1)[:len(words) + 1] - np.bincount(begin + length, minlength=len(words) + 1)[:len(words) + 1]
-            kept = np.cumsum(steps)[:-1] == 0
-            left = np.concatenate([[0], np.cumsum(kept)])[starts]
-            texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(left), words.filter(pa.array(kept))), pa.scalar(" ", pa.large_string()))
-            n = np.diff(starts)
-            yield pa.RecordBatch.from_arrays([batch.column("__row"), pa.array(n), pa.array(n - np.diff(left)), texts.cast(pa.string())], ["__row", *added])
-
-    # The text travels once: it is taken out of the row for the join and put back after it.
-    schema = joined.select("__row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
-    return joined.select("__row", "text", "starts").mapInArrow(cut, schema).select("__row.*", *added)
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("__row"), *_cut(texts(batch), batch.column("starts"), length)], ["__row", *added])
+
+    joined = rows.mapInArrow(repeating, rows.schema).join(repeats, ["doc_id", "version"], "left").select("__row", "starts").mapInArrow(cut, result)
+    return rows.mapInArrow(whole, result).unionByName(joined).select("__row.*", *added)

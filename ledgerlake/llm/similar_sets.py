@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .components import connected_components
 from .key_filter import build_filter, passes, shared_keys
-from .words import hash_words, inner_runs, mix, run_hashes, signed, split_words, text_column
+from .words import hash_words, inner_runs, mix, run_hashes, signed, slices, split_words, text_column
 
 #: Classes of a block compared in one task; larger blocks are divided and their parts compared pairwise.
 TASK_CLASSES = 2000
@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return values, starts, classes, keys[new[owners]], owners[new[owners]]
 
     def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             *_, classes, keys, owners = described(batch)
             owner = pa.array((classes[owners] >> np.uint64(16)).astype(np.int64))  # 48 bits tell classes apart, and take less room
             yield pa.RecordBatch.from_arrays([signed(keys), owner, owner], ["key", "low", "high"])
@@ -234,7 +234,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = build_filter(shared_keys(rows.select("text").mapInArrow(all_keys, "key long, low long, high long")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             values, starts, classes, keys, owners = described(batch)
             wanted = passes(known.value, keys)
             keys, owners = keys[wanted], owners[wanted]

@@ -8,6 +8,8 @@ characters.  Everything here works on flat arrays for all texts of a batch:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,13 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, which bounds the memory that arrays over all their words take."""
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), rows):
+            yield batch.slice(at, rows)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, flattened, and where each text's words start."""
     lists = pc.ascii_split_whitespace(texts)
