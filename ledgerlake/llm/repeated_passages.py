@@ -83,14 +83,15 @@ def find_repeats(docs: DataFrame, several: Broadcast, length: int = LENGTH) -> D
             owner, at = _owners(batch, starts, inner), np.flatnonzero(inner)
             wanted = passes(known.value, _anchors(hashes, length)[inner])
             owner, at = owner[wanted], at[wanted]
+            # Windows are told apart by 80 bits of hash.
             key, check = run_hashes(hashes, length, 1)[at], run_hashes(hashes, length, 2)[at]
             yield pa.RecordBatch.from_arrays([
-                signed(key), pa.array((check >> np.uint64(33)).astype(np.int32)), pa.array(batch.column("doc_id").to_numpy()[owner]),
+                signed(key), pa.array((check >> np.uint64(48)).astype(np.int32)), pa.array(batch.column("doc_id").to_numpy()[owner]),
                 pa.array(_versions(batch, several.value)[owner]), pa.array((at - starts[owner]).astype(np.int32)),
             ], ["key", "check", "doc_id", "version", "start"])
 
     windows = docs.mapInArrow(extend, "key long, check int, doc_id long, version long, start int")
-    first = windows.groupBy("key", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    first = windows.groupBy("key", "check").agg(F.min("doc_id").alias("first"))
     return (windows.join(first, ["key", "check"]).where(F.col("doc_id") > F.col("first"))
             .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")))
 

@@ -216,26 +216,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     folder = new_run_dir(spark, "similar-sets")
 
-    def described(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Sets, their starts and classes, and the block keys of the first set of each class in the batch."""
+    def described(batch: pa.RecordBatch, seen: set[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sets, their starts and classes, and the block keys of the first set of each class in the task."""
         values, starts = text_sets(text_column(batch, "text"), n)
         classes = mix(_sums(mix(values ^ np.uint64(n)), starts))
         new = np.zeros(len(batch), bool)
-        new[np.unique(classes, return_index=True)[1]] = True
+        for i, c in enumerate(classes.tolist()):
+            if c not in seen:
+                seen.add(c)
+                new[i] = True
         keys, owners = block_keys(values, starts, percent)
         return values, starts, classes, keys[new[owners]], owners[new[owners]]
 
     def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches):
-            *_, classes, keys, owners = described(batch)
+            *_, classes, keys, owners = described(batch, seen)
             owner = pa.array((classes[owners] >> np.uint64(16)).astype(np.int64))  # 48 bits tell classes apart, and take less room
             yield pa.RecordBatch.from_arrays([signed(keys), owner, owner], ["key", "low", "high"])
 
     known = build_filter(shared_keys(rows.select("text").mapInArrow(all_keys, "key long, low long, high long")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in slices(batches):
-            values, starts, classes, keys, owners = described(batch)
+            values, starts, classes, keys, owners = described(batch, seen)
             wanted = passes(known.value, keys)
             keys, owners = keys[wanted], owners[wanted]
             cuts = np.searchsorted(owners, np.arange(len(batch) + 1))
@@ -247,7 +252,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows.mapInArrow(with_sets, "doc_id long, version long, n_shingles long, class long, keys array<long>, shingles array<long>").write.parquet(f"{folder}/documents")
     documents = spark.read.parquet(f"{folder}/documents")
     sets = documents.where(F.col("keys").isNotNull())
-    parts = sets.select("class", F.explode("keys").alias("key")).distinct()
+    parts = sets.select("class", F.explode("keys").alias("key"))
     hubs = parts.groupBy("key").agg(F.min("class").alias("hub"))
     stars = parts.join(hubs, "key").where(F.col("class") != F.col("hub")).select(F.col("class").alias("a"), F.col("hub").alias("b"))
     blocks = connected_components(stars).withColumnRenamed("node", "class")
