@@ -8,8 +8,8 @@ those few bits flipped finds all of them with equality joins.  Each candidate is
 then verified by the exact similarity of its shingles, repeated ones counted as
 often as they occur.
 
-Windows in which too few shingles occur in any item can't reach the threshold and
-get no fingerprint; nor does a window that can be moved by a word without losing
+Windows in which too few shingles occur in items of their size can't reach the
+threshold and get no fingerprint; nor does a window that can be moved by a word without losing
 such a shingle.  Equal windows of many documents are looked up once.
 """
 
@@ -73,14 +73,18 @@ def _describe_items(items: DataFrame, item_id: str, text: str) -> DataFrame:
 
 
 def _item_shingles(items: DataFrame, text: str) -> DataFrame:
-    """The items' plain shingle hashes, for the filter."""
+    """For the filter: the items' shingle hashes, once as they are and once with the item's length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, starts = split_words(text_column(batch, "text"))
             hashes = hash_words(words)
-            runs = [run_hashes(hashes[a:b], min(SHINGLE, int(b - a))) for a, b in zip(starts, starts[1:], strict=False) if a < b]
-            yield pa.RecordBatch.from_arrays([signed(np.concatenate([np.zeros(0, np.uint64), *runs]))], ["key"])
+            runs = [np.zeros(0, np.uint64)]
+            for a, b in zip(starts, starts[1:], strict=False):
+                if a < b:
+                    own = run_hashes(hashes[a:b], min(SHINGLE, int(b - a)))
+                    runs += [own, mix(own + np.uint64(b - a))]
+            yield pa.RecordBatch.from_arrays([signed(np.concatenate(runs))], ["key"])
 
     return items.select(_lower(text)).mapInArrow(run, "key long")
 
@@ -123,8 +127,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                 least = min(max(1, percent * (n - width + 1) // 100) for n in sizes)
                 for i in np.flatnonzero(np.diff(before[starts]) >= least):
                     a, b = int(starts[i]), int(starts[i + 1]) - width + 1
+                    hits = np.flatnonzero(found[a:b])
                     for n in sizes:
-                        at = _windows_of(found[a:b], n - width + 1, percent)
+                        own = hits[passes(known.value, mix(runs[a + hits] + np.uint64(n)))]
+                        if 100 * len(own) < percent * (n - width + 1):
+                            continue
+                        fits = np.zeros(b - a, bool)
+                        fits[own] = True
+                        at = _windows_of(fits, n - width + 1, percent)
                         if len(at):
                             parts.append((i, n, at, _marked(runs[a + at[:, None] + np.arange(n - width + 1)])))
             ids, versions = batch.column("doc_id"), batch.column("version")
