@@ -113,12 +113,13 @@ def _encode(table: np.ndarray) -> list[bytes]:
 def _decode(blocks: list[bytes], steps: int) -> np.ndarray:
     n = len(blocks)
     longest = max(map(len, blocks), default=0) // 2 + 2
-    digits = np.zeros((n, longest), np.int64)
+    digits = np.zeros((n, longest), np.uint16)
     for i, b in enumerate(blocks):
         digits[i, :len(b) // 2] = np.frombuffer(b, "<u2")
     digits = digits.T.copy()
     model, lane = _Mixture(n), np.arange(n)
-    code, used, span = (digits[0] << 32) | (digits[1] << 16) | digits[2], np.full(n, 3), np.full(n, 1 << 48, np.int64)
+    top = digits[:3].astype(np.int64)
+    code, used, span = (top[0] << 32) | (top[1] << 16) | top[2], np.full(n, 3), np.full(n, 1 << 48, np.int64)
     table = np.empty((steps, n), np.int64)
     for t in range(steps):
         two, one, end_two, end_one = model.predict()
@@ -148,7 +149,7 @@ def _decode(blocks: list[bytes], steps: int) -> np.ndarray:
     return table
 
 
-def encode_ids(ids: np.ndarray, together: int = 4096) -> tuple[list[bytes], list[int]]:
+def encode_ids(ids: np.ndarray, together: int = 2048) -> tuple[list[bytes], list[int]]:
     """The coded blocks of ``ids`` and a checksum of the ids in each; ``together`` blocks are in memory at once."""
     ids = np.asarray(ids, np.int64)
     if len(ids) and not 0 <= ids.min() <= ids.max() <= MAX_ID:
@@ -164,7 +165,7 @@ def encode_ids(ids: np.ndarray, together: int = 4096) -> tuple[list[bytes], list
     return blocks, sums
 
 
-def decode_ids(blocks: list[bytes], sums: list[int], n_ids: int, together: int = 4096) -> np.ndarray:
+def decode_ids(blocks: list[bytes], sums: list[int], n_ids: int, together: int = 2048) -> np.ndarray:
     """The ids of consecutive blocks; a block that doesn't match its checksum raises ``ValueError``."""
     parts = []
     for at in range(0, len(blocks), together):
