@@ -130,4 +130,7 @@ def judge(q: Column, rules: tuple[Rule, ...] = RULES) -> Column:
 def quality_filter(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes, with unchanged columns."""
     measured = quality_measures(docs.select(F.struct("*").alias("__row"), F.col(text).alias("__text")), "__text")
-    return measured.where(judge(F.col("quality"), rules)).select("__row.*")
+    # The row number keeps the optimizer from moving the condition below the measures, which would repeat each of them
+    # for every mention.
+    measured = measured.withColumn("__number", F.monotonically_increasing_id())
+    return measured.where((F.col("__number") >= 0) & judge(F.col("quality"), rules)).select("__row.*")

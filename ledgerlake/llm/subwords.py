@@ -16,6 +16,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class Merger:
         return out
 
 
+@lru_cache(1)
+def load_subwords(definition: str) -> Subwords:
+    """A tokenizer file's coder, kept for the next task of the process."""
+    return Subwords(definition)
+
+
 class Subwords:
     """Encoder and decoder of one tokenizer file: byte-level or plain BPE, with an optional word-end mark."""
 
@@ -128,8 +135,26 @@ class Subwords:
                 out += [p for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
         return out
 
+    def _all_pieces(self, words: list[str]) -> list[list[str | int]]:
+        """Each word's pieces.  Ordinary words are prepared in one go, as the splitter never joins what a space parts."""
+        cut: list[list[str | int]] = [[] for _ in words]
+        plain = [i for i, w in enumerate(words) if w.isprintable() and "<" not in w]
+        together = self.normalizer.normalize_str(" ".join([words[i] for i in plain]))
+        if together.count(" ") != len(plain) - 1:
+            plain, together = [], ""
+        ends = np.cumsum([len(w) + 1 for w in together.split(" ")])
+        pieces = self.splitter.pre_tokenize_str(together) if plain else []
+        at = np.searchsorted(ends, np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces)), side="right")
+        for k, (piece, _) in zip(at.tolist(), pieces, strict=True):
+            cut[plain[k]].append(piece)
+        done = set(plain)
+        for i, w in enumerate(words):
+            if i not in done:
+                cut[i] = self._pieces(w)
+        return cut
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        cut = [self._pieces(w) for w in words]
+        cut = self._all_pieces(words)
         distinct = list({p: None for pieces in cut for p in pieces if isinstance(p, str)})
         vocabulary, end = self.vocabulary, self.end
         symbols = [[vocabulary[c] for c in p[:-1]] + [vocabulary[p[-1] + end]] for p in distinct]
@@ -158,7 +183,7 @@ def encode_subwords(docs: DataFrame, definition: str, text: str = "text") -> Dat
     schema = docs.select(*keep, F.array().cast("array<int>").alias("token_ids"), F.lit("").alias("decoded")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Subwords(shared.value)
+        coder = load_subwords(shared.value)
         for batch in batches:
             ids = coder.encode(text_column(batch, "__text"))
             lists = pa.ListArray.from_arrays(pa.array(ids.starts.astype(np.int32)), pa.array(ids.values))
