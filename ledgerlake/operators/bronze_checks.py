@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.bronze import STATEMENTS, current_versions, parse_documents
+from ..sources.bronze import STATEMENTS, current_documents, current_versions
 
 
 def _cells(stmt):
@@ -15,15 +15,16 @@ def _cells(stmt):
 
 def parse_summary(objects: DataFrame) -> DataFrame:
     """One row per accepted current document: the five fields, sizes and whether prices exist."""
-    docs = parse_documents(current_versions(objects)).where("accepted")
     prices = F.from_json("body", "struct<price_history: array<string>>", {"mode": "PERMISSIVE"})
+    has_prices = F.coalesce(F.size(prices.getField("price_history")) > 0, F.lit(False))
+    docs = current_documents(objects, {"has_prices": has_prices}).where("accepted")
     n_cells = _cells(F.col("income_statement")) + _cells(F.col("balance_sheet")) + _cells(F.col("cash_flow"))
     return docs.select(
         "object_key", "ticker", "ingestion_timestamp",
         *[F.size(field).cast("int").alias(name) for name, field in
           zip(("n_income", "n_balance", "n_cash"), (f for _, f in STATEMENTS))],
         n_cells.alias("n_cells"),
-        F.coalesce(F.size(prices.getField("price_history")) > 0, F.lit(False)).alias("has_prices"),
+        "has_prices",
     )
 
 
@@ -34,7 +35,7 @@ def expected_key(ticker, ingestion_timestamp):
 
 
 def partition_key_check(objects: DataFrame) -> DataFrame:
-    docs = parse_documents(current_versions(objects)).where("accepted")
+    docs = current_documents(objects).where("accepted")
     exp = expected_key(F.col("ticker"), F.col("ingestion_timestamp"))
     return docs.select("object_key", exp.alias("expected_key"),
                        F.when(exp.isNotNull(), exp == F.col("object_key")).alias("matches"))
@@ -88,9 +89,9 @@ PRICE_HISTORY_SCHEMA = ("struct<price_history: array<struct<Date: string, Open:
 
 def bronze_price_bars(objects: DataFrame) -> DataFrame:
     """The daily bars stored in accepted current documents, one row per price record."""
-    docs = parse_documents(current_versions(objects)).where("accepted")
     hist = F.from_json("body", PRICE_HISTORY_SCHEMA, {"mode": "PERMISSIVE"}).getField("price_history")
-    bars = docs.select("object_key", "ticker", "ingestion_timestamp", F.posexplode(hist).alias("pos", "b"))
+    docs = current_documents(objects, {"bars": hist}).where("accepted")
+    bars = docs.select("object_key", "ticker", "ingestion_timestamp", F.posexplode("bars").alias("pos", "b"))
     b = F.col("b")
     return bars.select(
         "object_key", "ticker", "ingestion_timestamp", (F.col("pos") + 1).cast("int").alias("position"),

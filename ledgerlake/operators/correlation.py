@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 
 BLOCK_TICKERS = 256
 
@@ -25,7 +24,7 @@ CANDIDATE_SCHEMA = "kind string, ticker string, peer string, corr double, common
 
 def sector_returns(returns: DataFrame, lookup: DataFrame, year: int = 2026) -> DataFrame:
     """(sector, ticker, trade_date, daily_return) for one calendar year, tickers with a sector."""
-    dim = bounded_broadcast(lookup.select("ticker", "sector"))
+    dim = lookup.select("ticker", "sector")
     r = returns.where((F.year("trade_date") == year) & F.col("daily_return").isNotNull())
     return r.join(dim, "ticker", "inner").select("sector", "ticker", "trade_date", "daily_return")
 

@@ -16,14 +16,14 @@ from ..functions.columns import (
     value_preference,
     values_equal,
 )
-from ..sources.bronze import accepted_documents, current_versions, parse_documents, statement_cells_of, statement_periods_of
+from ..sources.bronze import accepted_documents, current_documents, statement_cells_of, statement_periods_of
 
 DOC_COLUMNS = ("object_key", "ticker", "ingestion_timestamp")
 
 
 def _accepted_docs(objects: DataFrame) -> DataFrame:
     """Current documents, with statements emptied for rejected bodies (no filter, one parse)."""
-    return parse_documents(current_versions(objects))
+    return current_documents(objects)
 
 
 def statement_periods(objects: DataFrame) -> DataFrame:
@@ -127,9 +127,8 @@ def period_calendar(objects: DataFrame, provider_statements: DataFrame) -> DataF
 
 def attach_sector(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join to the sector dimension on the exact ticker text; unknown tickers keep a NULL sector."""
-    from ..functions.joins import bounded_broadcast
 
-    dim = bounded_broadcast(lookup.select("ticker", "sector"))
+    dim = lookup.select("ticker", "sector")
     return df.join(dim, on="ticker", how="left")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_ticker, utc_text, utc_text_to_timestamp
-from ..sources.bronze import current_versions, parse_documents
+from ..sources.bronze import current_documents, current_versions
 from .bronze_checks import expected_key
 from .snapshots import DEFAULT_SOURCE, assemble_snapshots, encode_snapshot
 
@@ -24,10 +24,9 @@ def sector_dimension(lookup: DataFrame) -> DataFrame:
     The per-sector counts are an aggregate (reduced map-side, so a sector with
     most of the companies is no hot spot) joined back on the sector.
     """
-    from ..functions.joins import bounded_broadcast
 
     counts = lookup.groupBy("sector").agg(F.count(F.lit(1)).alias("companies_in_sector"))
-    return lookup.select("ticker", "sector").join(bounded_broadcast(counts), "sector", "left").select(
+    return lookup.select("ticker", "sector").join(counts, "sector", "left").select(
         "ticker", "sector", "companies_in_sector")
 
 
@@ -92,7 +91,7 @@ def merge_landings(objects: DataFrame, landed: DataFrame) -> DataFrame:
 
 def accepted_tickers(objects: DataFrame) -> DataFrame:
     """Body tickers of accepted current documents with their latest snapshot time."""
-    docs = parse_documents(current_versions(objects)).where("accepted")
+    docs = current_documents(objects).where("accepted")
     return docs.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
         F.max(utc_text_to_timestamp(F.col("ingestion_timestamp"))).alias("last_snapshot"))
 
@@ -106,8 +105,7 @@ def ingestion_freshness(watchlist: DataFrame, fetch_log: DataFrame, statements:
     df = universe.join(fetched, "ticker", "left").join(accepted_tickers(objects), "ticker", "left")
     latest = F.greatest("last_fetch", "last_snapshot")
     as_of_ts = utc_text_to_timestamp(F.lit(as_of))
-    seconds = as_of_ts.cast("long") - latest.cast("long")
-    days = F.floor(seconds / 86400).cast("int")
+    days = F.floor((F.unix_micros(as_of_ts) - F.unix_micros(latest)) / 86_400_000_000).cast("int")
     return df.select("ticker", "last_fetch", "last_snapshot", days.alias("days_since"),
                      (days.isNull() | (days > stale_days)).alias("stale"))
 

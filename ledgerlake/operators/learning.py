@@ -45,14 +45,14 @@ def profile_features(silver: DataFrame) -> DataFrame:
 def company_clusters(silver: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """K-means peer groups of company-periods on standardized margin, leverage and cash conversion.
 
-    Leverage and cash conversion are clipped to [-10, 10] so that a near-zero
-    EBITDA does not dominate the distances.
+    The model sees the inverse hyperbolic sine of each ratio, which grows like a
+    logarithm, so that a near-zero EBITDA does not dominate the distances.  The
+    result holds the ratios themselves.
     """
     feats = profile_features(silver)
-    feats = feats.withColumn("leverage", F.greatest(F.lit(-10.0), F.least(F.lit(10.0), "leverage"))) \
-                 .withColumn("cash_conversion", F.greatest(F.lit(-10.0), F.least(F.lit(10.0), "cash_conversion")))
+    feats = feats.withColumns({f"scaled_{c}": F.asinh(c) for c in PROFILE_FEATURES}).persist()
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="raw"),
+        VectorAssembler(inputCols=[f"scaled_{c}" for c in PROFILE_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_number, trade_date
-from ..functions.joins import bounded_broadcast
 
 BAR_COLUMNS = ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
 
 
 def fetch_times(fetch_log: DataFrame) -> DataFrame:
     """(fetch_id, requested_at), broadcast when provably small."""
-    return bounded_broadcast(fetch_log.select("fetch_id", "requested_at"))
+    return fetch_log.select("fetch_id", "requested_at")
 
 
 def latest_price_bars(prices: DataFrame, fetch_log: DataFrame) -> DataFrame:
@@ -70,25 +69,11 @@ def full_window_mean(value, n: int, end: int = 0):
 def moving_averages(bars: DataFrame, lengths=(20, 50, 200)) -> DataFrame:
     """Simple moving averages of the close over the last ``n`` rows of each ticker.
 
-    Running sums turn every window into a difference of two running values, so
-    a 200-row average costs the same per row as a 20-row one.  Only numeric
-    closes enter the sums; a window holding a NULL or NaN close is NULL.
+    Each average sums its own rows only, so an extreme close leaves no trace in
+    later ones; a window holding a NULL or NaN close is NULL.
     """
-    close = F.col("close")
-    num = is_number(close)
-    running = _by_ticker().rowsBetween(Window.unboundedPreceding, 0)
-    df = bars.select("ticker", "trade_date", "close",
-                     F.row_number().over(_by_ticker()).alias("_i"),
-                     F.sum(F.when(num, close).otherwise(0.0)).over(running).alias("_s"),
-                     F.sum(F.when(num, 1).otherwise(0)).over(running).alias("_c"))
-
-    def sma(n: int):
-        prev_s = F.coalesce(F.lag("_s", n).over(_by_ticker()), F.lit(0.0))
-        prev_c = F.coalesce(F.lag("_c", n).over(_by_ticker()), F.lit(0))
-        full = (F.col("_i") >= n) & (F.col("_c") - prev_c == n)
-        return F.when(full, (F.col("_s") - prev_s) / n)
-
-    return df.select("ticker", "trade_date", "close", *[sma(n).alias(f"sma_{n}") for n in lengths])
+    return bars.select("ticker", "trade_date", "close",
+                       *[full_window_mean(F.col("close"), n).alias(f"sma_{n}") for n in lengths])
 
 
 def rolling_volatility(returns: DataFrame, n: int = 20, periods_per_year: int = 252) -> DataFrame:
@@ -146,12 +131,16 @@ def dividend_yield_ttm(bars: DataFrame, days: int = 365) -> DataFrame:
 
 def sector_daily_index(returns: DataFrame, lookup: DataFrame) -> DataFrame:
     """Equal-weighted daily sector return and its compounded level."""
-    dim = bounded_broadcast(lookup.select("ticker", "sector"))
+    dim = lookup.select("ticker", "sector")
     daily = returns.where(F.col("daily_return").isNotNull()).join(dim, "ticker", "inner")
     per_day = daily.groupBy("sector", "trade_date").agg(F.count(F.lit(1)).alias("members"),
                                                        F.avg("daily_return").alias("avg_return"))
     w = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    level = F.exp(F.sum(F.log1p("avg_return")).over(w))
+    # The product of the daily factors: its size through logarithms, its sign from the number of negative factors.
+    factor = F.col("avg_return") + 1
+    size = F.exp(F.sum(F.when(factor == 0, 0.0).when(factor < 0, F.log(-factor)).otherwise(F.log1p("avg_return"))).over(w))
+    negative = F.sum(F.when(factor < 0, 1).otherwise(0)).over(w) % 2 == 1
+    level = F.when(F.max(factor == 0).over(w), 0.0).when(negative, -size).otherwise(size)
     return per_day.select("sector", "trade_date", "members", "avg_return", level.alias("index_level"))
 
 

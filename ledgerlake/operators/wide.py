@@ -28,17 +28,15 @@ DERIVATION_INPUTS = CORE_METRICS + ("total_revenue", "depreciation_and_amortizat
 DERIVED_COLUMNS = ("ebitda", "gross_margin", "ebitda_margin", "free_cash_flow", "net_debt")
 
 
-# Most metric columns a wide table may get from discovery (Spark's own pivot default).
-MAX_DISCOVERED_METRICS = 10_000
-
-
-def metric_names(facts: DataFrame, max_names: int = MAX_DISCOVERED_METRICS) -> list[str]:
+def metric_names(facts: DataFrame, max_names: int | None = None) -> list[str]:
     """The distinct metric names of the input, sorted (a small metadata query).
 
-    At most ``max_names + 1`` names are brought to the driver; more than
-    ``max_names`` distinct names means a malformed feed, and the job stops with
-    an error instead of building an unbounded pivot (pass ``names`` to choose).
+    The session's ``spark.sql.pivotMaxValues`` governs how many columns a pivot
+    may have, unless ``max_names`` is given; beyond it the job stops with an error
+    instead of leaving out metrics (pass ``names`` to choose).
     """
+    if max_names is None:
+        max_names = int(facts.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     rows = (facts.select("metric_name").where("metric_name IS NOT NULL").distinct()
             .limit(max_names + 1).collect())
     if len(rows) > max_names:

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from ..operators.facts import changes_between_snapshots, latest_facts_from, normalize_facts, snapshot_values
 from ..operators.wide import metric_names
-from ..sources.bronze import current_versions, parse_documents, statement_cells_of
+from ..sources.bronze import current_documents, statement_cells_of
 from .silver import silver_from_latest
 from .storage import key_parts, read_silver, write_silver
 
@@ -153,7 +153,7 @@ class BronzeRefresher:
         listing = full.where(F.col("bucket").isin(buckets)).join(keys, ["bucket", "object_key"], "left_semi").select(
             "object_key", "body", "last_modified")
         # The affected documents are parsed once and kept for the outputs of this batch.
-        docs = parse_documents(current_versions(listing)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+        docs = current_documents(listing).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
         held = [docs]
         try:
             mine = _null_safe_semi(docs.where(F.col("accepted")), affected, "ticker")

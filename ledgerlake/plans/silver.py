@@ -47,7 +47,7 @@ def silver_statements(objects: DataFrame, lookup: DataFrame, names: Sequence[str
 def latest_from_documents(docs: DataFrame) -> DataFrame:
     """Newest facts from parsed current documents (see :func:`ledgerlake.sources.bronze.parse_documents`)."""
     from ..operators.facts import normalize_facts
-    from ..sources.bronze import statement_cells_of
+    from ..sources.bronze import current_documents, statement_cells_of
 
     cells = statement_cells_of(docs.select("object_key", "ticker", "ingestion_timestamp", "accepted",
                                            "income_statement", "balance_sheet", "cash_flow"),
@@ -68,10 +68,10 @@ def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejec
     """
     from pyspark import StorageLevel
 
-    from ..sources.bronze import current_versions, parse_documents
+    from ..sources.bronze import current_documents, parse_documents
     from .storage import write_silver, write_table
 
-    docs = parse_documents(current_versions(objects)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    docs = current_documents(objects).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     latest = latest_from_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = docs.where(~F.col("accepted")).select("object_key", "last_modified", "reason")
@@ -94,9 +94,9 @@ def versions_as_of(objects: DataFrame, as_of: str) -> DataFrame:
 def silver_as_of(objects: DataFrame, lookup: DataFrame, as_of: str = "2025-01-01T00:00:00.000000") -> DataFrame:
     """Silver as it stood at ``as_of``: only versions and snapshots known by then."""
     from ..operators.facts import normalize_facts
-    from ..sources.bronze import current_versions, parse_documents, statement_cells_of
+    from ..sources.bronze import current_documents, parse_documents, statement_cells_of
 
-    docs = parse_documents(current_versions(versions_as_of(objects, as_of)))
+    docs = current_documents(versions_as_of(objects, as_of))
     ts = F.col("ingestion_timestamp")
     keep = F.col("accepted") & ts.isNotNull() & (ts <= F.lit(as_of))
     cells = statement_cells_of(docs.select("object_key", "ticker", "ingestion_timestamp", "accepted",

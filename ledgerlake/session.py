@@ -40,6 +40,8 @@ def work_dir(spark: SparkSession) -> str:
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = tempfile.mkdtemp(prefix="ledgerlake-work-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")

@@ -12,7 +12,7 @@ never affects the facts of any other document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,6 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("income_statement", STATEMENT_TYPE),
     T.StructField("balance_sheet", STATEMENT_TYPE),
     T.StructField("cash_flow", STATEMENT_TYPE),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
@@ -64,13 +63,20 @@ def current_versions(objects: DataFrame) -> DataFrame:
     return once.unionByName(repeated).select("object_key", "last_modified", "body")
 
 
+def _enclosed(body: Column) -> Column:
+    """The body as the value of a field, so that text after its end makes the whole unreadable."""
+    return F.concat(F.lit('{"d":'), body, F.lit("}"))
+
+
 def parsed_document(body: Column) -> Column:
-    return F.from_json(body, DOCUMENT_SCHEMA, PARSE_OPTIONS)
+    """A struct with the document ``d`` and, for a rejected body, the corrupt record."""
+    schema = T.StructType([T.StructField("d", DOCUMENT_SCHEMA), T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(_enclosed(body), schema, PARSE_OPTIONS)
 
 
 def acceptance(doc: Column) -> Column:
     """True when the parsed body is an object with well-typed statements."""
-    return doc.isNotNull() & doc[CORRUPT].isNull()
+    return doc["d"].isNotNull() & doc[CORRUPT].isNull()
 
 
 def reject_reason(body: Column, doc: Column) -> Column:
@@ -79,13 +85,14 @@ def reject_reason(body: Column, doc: Column) -> Column:
     The looser parses run only for rejected bodies, since ``CASE`` evaluates a
     branch only when the earlier conditions fail.
     """
-    as_object = F.from_json(body, "map<string,string>", {"mode": "PERMISSIVE"})
+    as_object = F.from_json(_enclosed(body), f"d map<string,string>, {CORRUPT} string",
+                            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     # Bare NaN tokens are valid for the document reader but not for the strict
     # JSON validator, so neutralize them before asking whether the text is JSON.
     strict_text = F.regexp_replace(body, r"(?<![\w\".])-?(NaN|Infinity)(?![\w\"])", "null")
     return (F.when(acceptance(doc), F.lit(None).cast("string"))
-            .when(as_object.isNotNull(), F.lit("bad_amount"))
-            .when(F.try_parse_json(strict_text).isNotNull(), F.lit("not_object"))
+            .when(as_object["d"].isNotNull() & as_object[CORRUPT].isNull(), F.lit("bad_amount"))
+            .when(F.try_parse_json(_enclosed(strict_text)).isNotNull(), F.lit("not_object"))
             .otherwise(F.lit("unparseable")))
 
 
@@ -96,23 +103,35 @@ def parse_documents(current: DataFrame) -> DataFrame:
         "object_key",
         "last_modified",
         "body",
-        F.col("doc.ticker").alias("ticker"),
-        F.col("doc.ingestion_timestamp").alias("ingestion_timestamp"),
-        *[F.coalesce(F.col(f"doc.{field}"), empty_statement()).alias(field) for _, field in STATEMENTS],
+        F.col("doc.d.ticker").alias("ticker"),
+        F.col("doc.d.ingestion_timestamp").alias("ingestion_timestamp"),
+        *[F.coalesce(F.col(f"doc.d.{field}"), empty_statement()).alias(field) for _, field in STATEMENTS],
         acceptance(F.col("doc")).alias("accepted"),
         reject_reason(F.col("body"), F.col("doc")).alias("reason"),
     )
 
 
+def current_documents(objects: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
+    """The newest version of every key, parsed (ties between different bodies: the greater digest).
+
+    Every version is parsed in one pass over the store, and only the parsed fields and a digest go on: no shuffle
+    carries a body.  The choice of the first row per key is made before the shuffle as well as after it.  ``more`` names
+    further columns to take from ``body``.
+    """
+    parsed = parse_documents(objects).withColumns({**(more or {}), "digest": F.unhex(F.sha2("body", 256))}).drop("body")
+    newest = Window.partitionBy("object_key").orderBy(F.desc("last_modified"), F.desc("digest"))
+    return parsed.withColumn("place", F.row_number().over(newest)).where("place = 1").drop("place", "digest")
+
+
 def accepted_documents(objects: DataFrame) -> DataFrame:
     """Accepted current documents with their five fields (statements never NULL)."""
-    docs = parse_documents(current_versions(objects))
+    docs = current_documents(objects)
     return docs.where("accepted").drop("accepted", "reason", "body")
 
 
 def rejected_documents(objects: DataFrame) -> DataFrame:
     """Current object versions whose body is rejected, with the reason."""
-    docs = parse_documents(current_versions(objects))
+    docs = current_documents(objects)
     return docs.where(~F.col("accepted")).select("object_key", "last_modified", "reason")
 
 
@@ -140,6 +159,11 @@ def statement_cells_of(docs: DataFrame, keep: Column | None = None) -> DataFrame
     return periods.select(*base, F.explode("metrics").alias("metric_name", "value"))
 
 
+def _plain(encoded: Column) -> Column:
+    """Percent-decoded text in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def read_bronze_store(spark: SparkSession, store_uri: str) -> DataFrame:
     """List a bronze store of files as ``(object_key, body, last_modified)`` rows.
 
@@ -150,11 +174,12 @@ def read_bronze_store(spark: SparkSession, store_uri: str) -> DataFrame:
     """
     # text() applies its own keyword defaults, so whole-file reading must be passed there.
     # The text writer ends every document with one line separator; exactly that one is removed.
+    # Folder names are escaped by the writer and once more in the path.
     # A file replaced by a concurrent landing between listing and reading is skipped, not fatal.
     raw = (spark.read.option("ignoreMissingFiles", "true")
            .text(store_uri, wholetext=True, recursiveFileLookup=True)
            .select(F.regexp_replace("value", r"\n\z", "").alias("body"), F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("last_modified")))
     folder = F.regexp_extract("path", r"(year=[^/]+/ticker=[^/]+)/[^/]+$", 1)
-    key = F.when(folder != "", F.concat(F.lit("financials/"), F.url_decode(folder), F.lit("/data.json")))
+    key = F.when(folder != "", F.concat(F.lit("financials/"), _plain(_plain(folder)), F.lit("/data.json")))
     return raw.select(F.coalesce(key, F.col("path")).alias("object_key"), "body", "last_modified")

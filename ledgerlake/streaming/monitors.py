@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_number, trade_date
-from ..functions.joins import bounded_broadcast
 
 PRICE_SCHEMA = ("fetch_id bigint, ticker string, bar_time string, open double, high double, low double, "
                 "close double, volume bigint, dividends double, stock_splits double")
@@ -28,7 +27,7 @@ def latest_price_state(prices: DataFrame, fetch_log: DataFrame) -> DataFrame:
     The ordering (trade date, request time, fetch id, close) is a maximum, so a
     late bar from an older fetch can never replace the bar of a newer one.
     """
-    bars = prices.join(bounded_broadcast(fetch_log.select("fetch_id", "requested_at")), "fetch_id", "inner")
+    bars = prices.join(fetch_log.select("fetch_id", "requested_at"), "fetch_id", "inner")
     close = F.col("close")
     key = F.struct(trade_date(F.col("bar_time")).alias("trade_date"), F.col("requested_at").alias("t"),
                    F.col("fetch_id").alias("f"), is_number(close).alias("num"),

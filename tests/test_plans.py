@@ -14,15 +14,17 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-def test_silver_plan_parses_bronze_once_and_never_sorts_bodies(spark, sf001):
-    text = plan_text(jobs.silver(spark, sf001))
-    # The one parse is pushed into both branches of the union of keys listed once and
-    # keys listed repeatedly; every document still goes through exactly one of them.
-    assert text.count("columnNameOfCorruptRecord") == 2
-    assert "Union" in text
-    # Bodies reach the parse through a hash join on (key, time, digest), not an aggregate over bodies.
-    assert not any("max(struct(last_modified" in line and "body" in line for line in text.splitlines())
-    assert "BroadcastHashJoin" in text
+def test_silver_reads_bodies_once_and_never_shuffles_them(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.silver(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = text.splitlines()
+    assert sum("ReadSchema" in line and "body:string" in line for line in lines) == 1
+    nodes = text.split("\n\n")
+    assert not any(") Exchange" in n and "body#" in n for n in nodes)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
