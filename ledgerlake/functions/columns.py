@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # Spark's ANSI mode (the default in Spark 4) raises on bad casts and on division
 # by zero; the try_* forms below give NULL instead, which is what the reports want.
 
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Names that a metric column may not take, because the wide table already uses
 # them for keys or labels; such a metric gets the prefix ``metric_``.
@@ -64,9 +63,20 @@ def normalize_metric_name(raw: Column) -> Column:
     return F.when(base.isin(*RESERVED_COLUMNS), F.concat(F.lit("metric_"), base)).otherwise(base)
 
 
-def utc_text(ts: Column, fmt: str = ISO_MICROS) -> Column:
-    """Render an instant as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+def utc_text(ts: Column) -> Column:
+    """An instant as UTC ISO text with microseconds, whatever the session time zone.
+
+    The text is built from the microseconds since 1970, since hours that a zone
+    skips or repeats for daylight saving do not survive a conversion to local time.
+    """
+    day_micros = 86_400_000_000
+    micros = F.unix_micros(ts)
+    rest = F.pmod(micros, F.lit(day_micros))
+    part = lambda unit, size: F.floor(rest / unit) % size
+    date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / day_micros).cast("int")).cast("string")
+    text = F.format_string("%sT%02d:%02d:%02d.%06d", date, part(3_600_000_000, 24), part(60_000_000, 60),
+                           part(1_000_000, 60), rest % 1_000_000)
+    return F.when(ts.isNotNull(), text)
 
 
 def utc_text_to_timestamp(text: Column) -> Column:

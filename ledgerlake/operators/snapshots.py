@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import ISO_MICROS, is_number, utc_text
+from ..functions.columns import is_number, utc_text
 from ..sources.bronze import STATEMENT_TYPE
 
 # Provider statement names and the document fields they fill.
@@ -118,7 +118,7 @@ def assemble_snapshots(fetch_log: DataFrame, statements: DataFrame, prices: Data
     snap = snap.join(profiles.select("fetch_id", "info"), "fetch_id", "left")
     cols = [
         "fetch_id", "ticker",
-        utc_text(F.col("requested_at"), ISO_MICROS).alias("ingestion_timestamp"),
+        utc_text(F.col("requested_at")).alias("ingestion_timestamp"),
         F.lit(data_source).alias("data_source"),
         *[F.coalesce(F.col(field), empty_stmt).alias(field) for _, field in PROVIDER_STATEMENTS],
         F.coalesce(F.col("info"), F.create_map().cast("map<string,string>")).alias("info"),

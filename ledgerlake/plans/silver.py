@@ -68,7 +68,7 @@ def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejec
     """
     from pyspark import StorageLevel
 
-    from ..sources.bronze import current_documents, parse_documents
+    from ..sources.bronze import current_documents
     from .storage import write_silver, write_table
 
     docs = current_documents(objects).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,7 +94,7 @@ def versions_as_of(objects: DataFrame, as_of: str) -> DataFrame:
 def silver_as_of(objects: DataFrame, lookup: DataFrame, as_of: str = "2025-01-01T00:00:00.000000") -> DataFrame:
     """Silver as it stood at ``as_of``: only versions and snapshots known by then."""
     from ..operators.facts import normalize_facts
-    from ..sources.bronze import current_documents, parse_documents, statement_cells_of
+    from ..sources.bronze import current_documents, statement_cells_of
 
     docs = current_documents(versions_as_of(objects, as_of))
     ts = F.col("ingestion_timestamp")
