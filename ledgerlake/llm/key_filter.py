@@ -10,6 +10,8 @@ the number of keys, which bounds what is broadcast.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
@@ -19,6 +21,25 @@ BITS = 27  # 16 MB
 _PART = 15  # Spark's bitmap functions work on pieces of 2^15 bits
 
 
+class KeyFilter:
+    """A bitmap, packed for the way to the executors; mostly empty ones take little room there."""
+
+    def __init__(self, table: np.ndarray):
+        self.packed, self.table = zlib.compress(table.tobytes(), 1), None
+
+    def __getstate__(self) -> bytes:
+        return self.packed
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.packed, self.table = packed, None
+
+    def bitmap(self) -> np.ndarray:
+        """Unpacked at the first use in each process."""
+        if self.table is None:
+            self.table = np.frombuffer(zlib.decompress(self.packed), np.uint8)
+        return self.table
+
+
 def build_filter(keys: DataFrame, key: str = "key", bits: int = BITS) -> Broadcast:
     """The filter of all values in column ``key``; at most ``2^bits / 8`` bytes pass through the driver."""
     low = F.col(key).bitwiseAND((1 << bits) - 1)
@@ -26,11 +47,12 @@ def build_filter(keys: DataFrame, key: str = "key", bits: int = BITS) -> Broadca
     table = np.zeros((1 << bits - _PART, 1 << _PART - 3), np.uint8)
     for row in pieces.collect():
         table[row.piece] = np.frombuffer(row.bitmap, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(table.reshape(-1))
+    return keys.sparkSession.sparkContext.broadcast(KeyFilter(table))
 
 
-def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def passes(known: KeyFilter, keys: np.ndarray) -> np.ndarray:
     """Which of the keys (64-bit, any sign) may be in the filter."""
+    table = known.bitmap()
     low = keys.view(np.uint64) & np.uint64(8 * len(table) - 1)
     return (table[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
 

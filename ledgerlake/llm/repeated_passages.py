@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from .key_filter import build_filter, passes, shared_keys
+from .key_filter import KeyFilter, build_filter, passes, shared_keys
 from .words import hash_words, inner_runs, run_hashes, signed, slices, split_words, text_column
 
 LENGTH = 13
@@ -48,7 +48,7 @@ def _owners(batch: pa.RecordBatch, starts: np.ndarray, inner: np.ndarray) -> np.
     return np.repeat(np.arange(len(batch)), np.diff(starts))[:len(inner)][inner]
 
 
-def _versions(batch: pa.RecordBatch, several: np.ndarray) -> np.ndarray:
+def _versions(batch: pa.RecordBatch, several: KeyFilter) -> np.ndarray:
     """What tells apart the texts of one id: 0 unless the id may have several rows, which keeps the windows' rows short."""
     ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy(zero_copy_only=False)
     return np.where(passes(several, ids), batch.column("version").to_numpy(zero_copy_only=False), 0)

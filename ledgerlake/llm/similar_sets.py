@@ -291,12 +291,29 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Texts without words have no group and all stay.  Of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicates(docs, doc_id, text, n, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first")
-    chosen = groups.where(F.col("group").isNotNull()).groupBy("group").agg(first).select("first.doc_id", "first.version")
-    chosen = chosen.unionByName(groups.where(F.col("group").isNull()).select("doc_id", "version").distinct())
-    rows = docs.select(F.struct("*").alias("__row"), F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("__id"), F.col(doc_id).isNull().alias("__no_id"),
-                       F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("__version"))
-    keys = ["__id", "__no_id", "__version"]
-    chosen = chosen.select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("doc_id").isNull().alias("__no_id"), F.col("version").alias("__version"))
-    return rows.join(chosen, keys, "left_semi").dropDuplicates(keys).select("__row.*")
+    groups = near_duplicates(docs, doc_id, text, n, percent).where("group IS NOT NULL")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(-1)).alias("id"), "version")
+    rows = groups.groupBy("group", key.alias("row")).count()
+    first = groups.groupBy("group").agg(F.min(key).alias("first"))
+    # Rows that go, and those of which one of several equal ones stays.
+    judged = rows.join(first, "group").where("row != first OR count > 1").select("row.*", (F.col("row") == F.col("first")).alias("stays"))
+    path = f"{new_run_dir(docs.sparkSession, 'near-duplicates')}/judged"
+    judged.write.parquet(path)
+    judged = docs.sparkSession.read.parquet(path)
+    touched = build_filter(judged.select(F.col("version").alias("key")))
+
+    def picked(wanted: bool) -> DataFrame:
+        """The rows whose text hash is in the filter, or the others; only the former are shuffled with their texts."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(passes(touched.value, batch.column("version").to_numpy(zero_copy_only=False)) == wanted))
+
+        keyed = docs.select(F.struct("*").alias("__row"), F.col(doc_id).isNull().alias("no_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("id"),
+                            F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("version"))
+        return keyed.mapInArrow(run, keyed.schema)
+
+    keys = ["no_id", "id", "version"]
+    known = picked(True).join(judged, keys, "left")
+    alone, one = known.where("stays IS NULL"), known.where("stays").dropDuplicates(keys)
+    return picked(False).select("__row").unionByName(alone.select("__row")).unionByName(one.select("__row")).select("__row.*")

@@ -7,7 +7,7 @@ import pytest
 from ledgerlake.llm import similar_sets
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.repeated_passages import remove_repeats
-from ledgerlake.llm.similar_sets import block_keys, near_duplicates
+from ledgerlake.llm.similar_sets import block_keys, drop_near_duplicates, near_duplicates
 
 from .texts import ODD, documents, prose
 
@@ -74,6 +74,17 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     got = sorted(((r.doc_id, r.component_id) for r in near_duplicates(frame).collect()), key=str)
     assert got == sorted([(3, 3), (3, 3), (None, 3), (7, 7), (None, None), (5, 5)], key=str)
     assert near_duplicates(frame.limit(0)).count() == 0
+    kept = sorted(((r.doc_id, r.text) for r in drop_near_duplicates(frame).collect()), key=str)
+    assert kept == sorted([(3, text), (7, "other words"), (None, "lonely"), (5, None)], key=str)
+    assert drop_near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_one_of_each_group_stays(spark):
+    frame = documents(spark, corpus(), id="clash", version="clash", stays="clash").repartition(3)
+    groups = near_duplicates(frame).collect()
+    kept = drop_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in groups if r.doc_id == r.component_id)
 
 
 def test_components(spark):
