@@ -34,7 +34,9 @@ from .key_filter import build_filter, passes, shared_keys
 from .words import hash_words, inner_runs, mix, run_hashes, signed, slices, split_words, text_column
 
 #: Classes of a block compared in one task; larger blocks are divided and their parts compared pairwise.
-TASK_CLASSES = 2000
+TASK_CLASSES = 8000
+#: Most bits of a signature; larger sets only prune less.
+MOST_BITS = 1 << 14
 FANOUT = 8
 
 
@@ -178,7 +180,7 @@ def candidate_pairs(one: SignatureTree, two: SignatureTree, percent: int, chunk:
 def similar_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links that connect all sets connected by the threshold: numbers in ``left`` and ``right`` (None: within ``left``)."""
     other = left if right is None else right
-    bits = 1 << max(8, int(4 * max(map(len, left + other)) - 1).bit_length())
+    bits = min(MOST_BITS, 1 << max(8, int(4 * max(map(len, left + other)) - 1).bit_length()))
     one = SignatureTree(left, bits)
     two = one if right is None else SignatureTree(right, bits)
     shift = 0 if right is None else len(left)
