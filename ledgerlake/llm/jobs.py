@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.tables import read_table
+from .cross_entropy import score_documents
 from .decontamination import find_leaks
 from .extraction import extract_main_text
 from .language import LanguageModel, identify_language
@@ -102,3 +103,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark, with the item and the best matching place."""
     leaks = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return leaks.select("doc_id", "item_id", "start_word", "n_words", "similarity")
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles those labelled as good and not toxic, by two language models."""
+    labels = read_table(spark, data_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels.withColumn("good", F.lit(True)), "doc_id", "left")
+    return score_documents(docs, "doc_id", "text", F.col("good"))
