@@ -107,6 +107,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document resembles those labelled as good and not toxic, by two language models."""
-    labels = read_table(spark, data_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels.withColumn("good", F.lit(True)), "doc_id", "left")
-    return score_documents(docs, "doc_id", "text", F.col("good"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
+    return score_documents(read_table(spark, data_dir, "documents"), good)
