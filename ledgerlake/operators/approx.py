@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,45 +14,15 @@ def approx_distinct_tickers_daily(prices: DataFrame, rsd: float = 0.01) -> DataF
         F.approx_count_distinct("ticker", rsd).alias("tickers"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of ticker frequencies.
-
-    Keeps at most ``counters`` counters; each estimate undercounts by at most
-    the partition's rows / (counters + 1).  One extra row (``kind`` 1) carries
-    the partition's row count.
-    """
-
-    def summarize(batches):
-        acc = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            acc = acc.add(batch["ticker"].value_counts(), fill_value=0)
-            if len(acc) > counters:
-                cut = acc.nlargest(counters + 1).iloc[-1]
-                acc = acc[acc > cut] - cut
-        out = pd.DataFrame({"kind": 0, "ticker": acc.index.astype(object), "counter": acc.values.astype("int64")})
-        total = pd.DataFrame({"kind": [1], "ticker": [None], "counter": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
-def approx_heavy_tickers(prices: DataFrame, min_share: float = 0.01, counters: int = 4000) -> DataFrame:
+def approx_heavy_tickers(prices: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Tickers holding at least ``min_share`` of all price rows, without counting every ticker.
 
-    Partition summaries are merged by summing counters, so the total undercount
-    is at most N / (counters + 1).  With 4000 counters that is 0.00025 N, and a
-    reporting threshold of 0.95 * min_share keeps every ticker at or above the
-    share while excluding every ticker below 0.9 of it.
+    Spark's frequent-items sketch follows ``tracked`` tickers, which puts an estimate off by some ten-thousandths of
+    all rows at most.  A reporting threshold of 0.95 * min_share thus keeps every ticker at or above the share while
+    excluding every ticker below 0.9 of it.
     """
-    summaries = prices.select("ticker").where(F.col("ticker").isNotNull()).mapInPandas(
-        _misra_gries(counters), "kind int, ticker string, counter long")
-    merged = summaries.groupBy("kind", "ticker").agg(F.sum("counter").alias("est_rows"))
-    total = merged.where("kind = 1").select(F.col("est_rows").alias("n"), F.lit(1).alias("k"))
-    est = merged.where("kind = 0").withColumn("k", F.lit(1))
-    # The one-row total is joined on a constant key (a broadcast hash join).
-    joined = est.join(F.broadcast(total), "k")
-    return joined.where(F.col("est_rows") >= 0.95 * min_share * F.col("n")).select(
-        "ticker", F.col("est_rows").cast("bigint").alias("est_rows"),
-        (F.col("est_rows") / F.col("n")).alias("share"))
+    most = int(1 / (0.9 * min_share)) + 1  # no more tickers can hold such a share
+    sketch = prices.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(ticker, {most}, {tracked})").alias("top"))
+    found = sketch.select("n", F.explode("top").alias("t")).select("n", F.col("t.item").alias("ticker"), F.col("t.count").alias("est_rows"))
+    return found.where(F.col("ticker").isNotNull() & (F.col("est_rows") >= 0.95 * min_share * F.col("n"))).select(
+        "ticker", "est_rows", (F.col("est_rows") / F.col("n")).alias("share"))

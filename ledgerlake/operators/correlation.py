@@ -126,8 +126,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every
     from ..session import work_dir
 
     work_dir(spark)
-    both = edges.select(F.col("ticker").alias("src"), F.col("peer").alias("dst")).unionByName(
-        edges.select(F.col("peer").alias("src"), F.col("ticker").alias("dst"))).distinct()
+    ways = F.array(*(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (("ticker", "peer"), ("peer", "ticker"))))
+    both = edges.select(F.explode(ways).alias("edge")).select("edge.*").distinct()
     both = both.checkpoint()
     labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
     rounds = 0
@@ -152,5 +152,5 @@ def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every
 def peer_components(spark: SparkSession, candidates: DataFrame) -> DataFrame:
     edges = candidates.where(F.col("kind") == "edge").select("ticker", "peer")
     comp = connected_components(spark, edges)
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return comp.select("ticker", "component", size.alias("size"))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select("ticker", "component", "size")

@@ -30,7 +30,7 @@ PROFILE_FEATURES = ("ebitda_margin", "leverage", "cash_conversion")
 
 def profile_features(silver: DataFrame) -> DataFrame:
     """Per company-period: EBITDA margin, leverage (net debt / EBITDA) and cash conversion
-    (free cash flow / EBITDA); rows where any of them is not a number are left out."""
+    (free cash flow / EBITDA).  ``complete`` is true where all three are numbers."""
     e = F.col("ebitda")
     pos = is_number(e) & (e > 0)
     df = silver.select("ticker", "date", "sector", "year", "ebitda_margin",
@@ -39,7 +39,7 @@ def profile_features(silver: DataFrame) -> DataFrame:
     ok = F.lit(True)
     for c in PROFILE_FEATURES:
         ok = ok & is_number(F.col(c))
-    return df.where(ok & F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    return df.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).withColumn("complete", F.coalesce(ok, F.lit(False)))
 
 
 def company_clusters(silver: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
@@ -47,18 +47,19 @@ def company_clusters(silver: DataFrame, k: int = 5, seed: int = 11) -> DataFrame
 
     The model sees the inverse hyperbolic sine of each ratio, which grows like a
     logarithm, so that a near-zero EBITDA does not dominate the distances.  The
-    result holds the ratios themselves.
+    result holds the ratios themselves.  Periods that lack a ratio stay, with a null cluster.
     """
-    feats = profile_features(silver)
-    feats = feats.withColumns({f"scaled_{c}": F.asinh(c) for c in PROFILE_FEATURES}).persist()
+    periods = profile_features(silver).persist()
+    feats = periods.where("complete").withColumns({f"scaled_{c}": F.asinh(c) for c in PROFILE_FEATURES})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"scaled_{c}" for c in PROFILE_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
     model = pipeline.fit(feats)
-    out = model.transform(feats)
-    return out.select("ticker", "date", "sector", "year", *PROFILE_FEATURES, F.col("cluster").cast("int"))
+    columns = ["ticker", "date", "sector", "year", *PROFILE_FEATURES]
+    return model.transform(feats).select(*columns, F.col("cluster").cast("int")).unionByName(
+        periods.where("NOT complete").select(*columns, F.lit(None).cast("int").alias("cluster")))
 
 
 def company_features(silver: DataFrame, profiles_latest: DataFrame) -> DataFrame:

@@ -17,15 +17,15 @@ from ..plans.refresh import BronzeRefresher
 VERSION_SCHEMA = "object_key string, body string, last_modified timestamp"
 
 
-def bronze_version_stream(spark: SparkSession, source_uri: str, files_per_batch: int = 1) -> DataFrame:
+def bronze_version_stream(spark: SparkSession, source_uri: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of object versions from Parquet files landing in ``source_uri``."""
-    return (spark.readStream.schema(VERSION_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(VERSION_SCHEMA).options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
             .parquet(source_uri))
 
 
 def run_bronze_stream(spark: SparkSession, source_uri: str, state_uri: str, checkpoint_uri: str,
                       lookup: DataFrame, silver: bool = True, alerts: bool = False,
-                      files_per_batch: int = 1, available_now: bool = True) -> BronzeRefresher:
+                      files_per_batch: int | None = None, available_now: bool = True) -> BronzeRefresher:
     """Fold every available version file into the maintained snapshots.
 
     With ``available_now`` the query processes what is there and stops;

@@ -67,12 +67,12 @@ def _run(result: DataFrame, output_uri: str, checkpoint_uri: str, available_now:
 
 
 def run_latest_prices_stream(spark: SparkSession, source_uri: str, fetch_log: DataFrame, output_uri: str,
-                             checkpoint_uri: str, files_per_batch: int = 1, available_now: bool = True) -> None:
-    prices = spark.readStream.schema(PRICE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_uri)
+                             checkpoint_uri: str, files_per_batch: int | None = None, available_now: bool = True) -> None:
+    prices = spark.readStream.schema(PRICE_SCHEMA).options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})).parquet(source_uri)
     _run(latest_price_state(prices, fetch_log), output_uri, checkpoint_uri, available_now)
 
 
 def run_fetch_monitor_stream(spark: SparkSession, source_uri: str, output_uri: str, checkpoint_uri: str,
-                             files_per_batch: int = 1, available_now: bool = True) -> None:
-    fetches = spark.readStream.schema(FETCH_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_uri)
+                             files_per_batch: int | None = None, available_now: bool = True) -> None:
+    fetches = spark.readStream.schema(FETCH_SCHEMA).options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})).parquet(source_uri)
     _run(run_counters(fetches), output_uri, checkpoint_uri, available_now)

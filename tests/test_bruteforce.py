@@ -87,14 +87,14 @@ def test_heavy_tickers_bounds_against_exact_counts(spark, sf001):
     prices = spark.read.parquet(os.path.join(sf001, "provider_prices.parquet"))
     exact = {r.ticker: r["count"] for r in prices.groupBy("ticker").count().collect()}
     n = sum(exact.values())
-    got = {r.ticker: r.est_rows for r in approx.approx_heavy_tickers(prices, counters=20).collect()}
+    got = {r.ticker: r.est_rows for r in approx.approx_heavy_tickers(prices).collect()}
     for t, c in exact.items():
         if c >= 0.01 * n:
             assert t in got
         if c < 0.009 * n:
             assert t not in got
     for t, est in got.items():
-        assert abs(est - exact[t]) <= 0.05 * n  # 20 counters: error at most n / 21
+        assert abs(est - exact[t]) <= 0.001 * n
 
 
 def test_distinct_tickers_per_day_within_bounds(spark, sf001):

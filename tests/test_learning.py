@@ -20,11 +20,13 @@ def test_clusters_recover_planted_groups(spark):
             e = 100.0
             rows.append((f"G{g}X{i}", dt.date(2024, 12, 31), "Energy", 2024,
                          m + rng.normal(0, 0.005), e, lev * e + rng.normal(0, 1), cc * e + rng.normal(0, 1)))
+    rows.append(("LOSS", dt.date(2024, 12, 31), "Energy", 2024, -0.1, -5.0, 10.0, 10.0))
     silver = spark.createDataFrame(rows, "ticker string, date date, sector string, year int, ebitda_margin double, "
                                          "ebitda double, net_debt double, free_cash_flow double")
     out = learning.company_clusters(silver, k=3).collect()
+    assert [r.cluster for r in out if r.ticker == "LOSS"] == [None]
     groups = {}
-    for r in out:
+    for r in (r for r in out if r.ticker != "LOSS"):
         groups.setdefault(r.ticker[:2], set()).add(r.cluster)
     assert all(len(v) == 1 for v in groups.values())
     assert len({next(iter(v)) for v in groups.values()}) == 3
