@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,36 @@ from .range_coder import decode_ids, encode_ids
 from .subwords import RunTable
 from .words import dictionary, split_words, text_column
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 STRIPE = ("shard int, stripe int, n_ids long, doc_ids array<long>, n_tokens array<int>, block_bytes array<int>, "
           "block_crc32 array<long>, payload binary")
 
 
+def _encode_words(coder: Tokenizer, words: list[str], together: int = 500) -> RunTable:
+    """The ids of each word.
+
+    Ordinary words are encoded many at a time, parted by spaces, and told apart by the tokens' places.  Words that
+    a special token or a control character could tie to their neighbours are encoded alone.
+    """
+    ordinary = np.fromiter((w.isprintable() and "<" not in w for w in words), bool, len(words))
+    plain, alone = np.flatnonzero(ordinary), np.flatnonzero(~ordinary)
+    groups = [[words[i] for i in plain[k:k + together]] for k in range(0, len(plain), together)]
+    values, sizes = [], np.zeros(len(words), np.int64)
+    for k, coded in enumerate(coder.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        begins = np.fromiter((begin for begin, _ in coded.offsets), np.int64, len(coded.ids))
+        ends = np.cumsum(np.fromiter((len(w) + 1 for w in groups[k]), np.int64, len(groups[k])))
+        sizes[plain[k * together:(k + 1) * together]] = np.diff(np.searchsorted(begins, ends), prepend=0)
+        values.append(np.array(coded.ids, np.int32))
+    for i, coded in zip(alone, coder.encode_batch([words[i] for i in alone], add_special_tokens=False), strict=True):
+        sizes[i] = len(coded.ids)
+        values.append(np.array(coded.ids, np.int32))
+    order = np.concatenate([plain, alone])
+    laid = RunTable(np.concatenate([np.zeros(0, np.int32), *values]), np.concatenate([[0], np.cumsum(sizes[order])]))
+    return laid.expand(np.argsort(order), np.arange(len(words) + 1))
+
+
 def _with_end(ids: RunTable, end_id: int) -> RunTable:
     """Each run followed by the end id."""
     n = len(ids.starts) - 1
@@ -52,8 +79,7 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, path: str,
         for stripe, batch in enumerate(batches):
             flat, starts = split_words(text_column(batch, "text"))
             words, index = dictionary(flat)
-            coded = coder.encode_batch(words, add_special_tokens=False)
-            ids = _with_end(RunTable.of([e.ids for e in coded]).expand(index, starts), end_id)
+            ids = _with_end(_encode_words(coder, words).expand(index, starts), end_id)
             blocks, sums = encode_ids(ids.values)
             yield pa.RecordBatch.from_pylist([{
                 "shard": shard, "stripe": stripe, "n_ids": len(ids.values), "doc_ids": batch.column("doc_id").to_pylist(),
