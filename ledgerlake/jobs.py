@@ -50,6 +50,13 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bronze_read_report(spark: SparkSession, data_dir: str, archived_at: str = "2025-04-01T00:00:00") -> DataFrame:
+    """What became of every object that the bronze store lists: accepted, rejected or unreadable."""
+    from .operators.bronze_checks import read_report
+
+    return read_report(_t(spark, data_dir).bronze_objects, archived_at)
+
+
 def ingest_bronze_snapshots(spark: SparkSession, data_dir: str, data_source: str = "quotes_api") -> DataFrame:
     """Land the provider fetches into a new bronze store and read the landed documents back."""
     from .plans.ingest import read_landing, run_ingestion
@@ -627,3 +634,29 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.sector_classifier(_silver_for(spark, data_dir), latest, t.sector_lookup)
 
 
+def sector_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the sector model predicts companies that it has not seen, per sector."""
+    from .operators import learning, profiles
+
+    t = _t(spark, data_dir)
+    latest = profiles.latest_profiles(t.provider_profiles, t.fetch_log)
+    return learning.evaluate_sector_model(_silver_for(spark, data_dir), latest, t.sector_lookup)
+
+
+# --- gold ---------------------------------------------------------------------
+
+def gold_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the company dimension and the financial facts, and reads them back joined."""
+    from .operators import analytics, valuation
+    from .plans import gold
+    from .session import new_run_dir
+
+    uri, profiles, lookup = new_run_dir(spark, "gold"), company_profile_latest(spark, data_dir), _t(spark, data_dir).sector_lookup
+    silver = _silver_for(spark, data_dir, *VALUATION_METRICS)
+    silver = silver_plan.silver_columns(silver, dict.fromkeys((*SILVER_COLUMNS, *VALUATION_METRICS))).persist()
+    try:
+        facts = gold.financial_facts(silver, analytics.yoy_growth(silver), valuation.valuation_multiples(silver, latest_price_bars(spark, data_dir)))
+        gold.publish_gold(gold.company_dimension(silver, profiles, lookup), facts, uri)
+    finally:
+        silver.unpersist()
+    return gold.read_gold(spark, uri)

@@ -113,3 +113,28 @@ def sector_classifier(silver: DataFrame, profiles_latest: DataFrame, lookup: Dat
     fitted = fit_sector_model(features, lookup)
     unknown = features.join(lookup.select("ticker"), "ticker", "left_anti")
     return predict_sectors(fitted, unknown)
+
+
+def evaluate_sector_model(silver: DataFrame, profiles_latest: DataFrame, lookup: DataFrame, folds: int = 3) -> DataFrame:
+    """Held-out accuracy and confusion counts of the sector model, per sector.
+
+    The companies that the dimension knows are divided by a hash of their ticker.  Each part is predicted by a model
+    trained on the other parts only.  Raises ``ValueError`` if all companies fall into one part.
+    """
+    part = F.pmod(F.xxhash64("ticker"), F.lit(folds))
+    features = company_features(silver, profiles_latest).join(lookup.select("ticker"), "ticker", "left_semi").withColumn("part", part).persist()
+    try:
+        filled = sorted(r.part for r in features.select("part").distinct().collect())
+        if len(filled) == 1:
+            raise ValueError("too few companies to train on some and predict others")
+        predicted = lookup.sparkSession.createDataFrame([], "ticker string, predicted_sector string")
+        for k in filled:
+            fitted = fit_sector_model(features.where(F.col("part") != k), lookup)
+            predicted = predicted.unionByName(predict_sectors(fitted, features.where(F.col("part") == k)).drop("probability"))
+        counts = predicted.join(lookup.select("ticker", "sector"), "ticker").groupBy("sector", "predicted_sector").agg(F.count(F.lit(1)).alias("n"))
+        right = F.coalesce(F.sum(F.when(F.col("sector") == F.col("predicted_sector"), F.col("n"))), F.lit(0))
+        return counts.groupBy("sector").agg(
+            F.sum("n").alias("companies"), right.alias("correct"), (right / F.sum("n")).alias("accuracy"),
+            F.map_from_entries(F.array_sort(F.collect_list(F.struct("predicted_sector", "n")))).alias("confusion"))
+    finally:
+        features.unpersist()
