@@ -1,9 +1,11 @@
 """Compression of token ids by context mixing and range coding.
 
-Ids are cut into blocks that start from a fresh model, so each block can be read
-alone.  Within a block, three predictors learn as they go: the id that last
+Ids are numbered by how often they occur, the most frequent first, and a list of
+the ids in that order is kept beside the coded numbers.  The numbers are cut into
+blocks that start from a fresh model, so each block can be read without the others.
+Within a block, three predictors learn as they go: the id that last
 followed the two previous ids, the id that last followed the previous one, and how
-often ids of each magnitude class occur.  Their predictions are mixed by how well
+often numbers of each magnitude class occur.  Their predictions are mixed by how well
 each has done so far in the block, and the mixture drives a range coder.
 
 All blocks of a call advance together, one id of every block at each step, so that
@@ -18,9 +20,9 @@ import zlib
 import numpy as np
 
 BLOCK = 4096
-#: First id of each magnitude class; the widths are powers of two.
-CLASS_START = np.array([0, 256, 512, 576, 640, 704, 768, 1024, 1536, 2048, 3072, 4096, 6144, 8192, 12288, 16384, 24576, 32768, 49152], np.int64)
-CLASS_BITS = np.array([8, 8, 6, 6, 6, 6, 8, 9, 9, 10, 10, 11, 11, 12, 12, 13, 13, 14, 14], np.int64)
+#: First number of each magnitude class.  The widths are powers of two, at most 2^14, which leaves each number a share.
+CLASS_START = np.array([0, *(1 << k for k in range(16)), 3 << 14], np.int64)
+CLASS_BITS = np.array([0, *range(15), 14, 14], np.int64)
 MAX_ID = 65535
 _N = len(CLASS_START)
 _CLASS_OF = (np.searchsorted(CLASS_START, np.arange(MAX_ID + 1), side="right") - 1).astype(np.int64)
@@ -149,30 +151,42 @@ def _decode(blocks: list[bytes], steps: int) -> np.ndarray:
     return table
 
 
-def encode_ids(ids: np.ndarray, together: int = 2048) -> tuple[list[bytes], list[int]]:
-    """The coded blocks of ``ids`` and a checksum of the ids in each; ``together`` blocks are in memory at once."""
+def _checksums(ids: np.ndarray) -> list[int]:
+    return [zlib.crc32(ids[k:k + BLOCK].astype("<u4").tobytes()) for k in range(0, len(ids), BLOCK)]
+
+
+def encode_ids(ids: np.ndarray, together: int = 2048) -> tuple[np.ndarray, list[bytes], list[int]]:
+    """The distinct ids by frequency, the coded blocks and a checksum of the ids in each.
+
+    ``together`` blocks are in memory at once.
+    """
     ids = np.asarray(ids, np.int64)
     if len(ids) and not 0 <= ids.min() <= ids.max() <= MAX_ID:
         raise ValueError(f"ids must lie between 0 and {MAX_ID}")
+    counts = np.bincount(ids, minlength=MAX_ID + 1)
+    frequent = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    number = np.zeros(MAX_ID + 1, np.int64)
+    number[frequent] = np.arange(len(frequent))
     blocks: list[bytes] = []
     for at in range(0, len(ids), BLOCK * together):
-        part = ids[at:at + BLOCK * together]
+        part = number[ids[at:at + BLOCK * together]]
         steps = min(BLOCK, len(part))
         table = np.zeros(-(-len(part) // BLOCK) * steps, np.int64)
         table[:len(part)] = part
         blocks += _encode(np.ascontiguousarray(table.reshape(-1, steps).T))
-    sums = [zlib.crc32(ids[k:k + BLOCK].astype("<u4").tobytes()) for k in range(0, len(ids), BLOCK)]
-    return blocks, sums
+    return frequent, blocks, _checksums(ids)
 
 
-def decode_ids(blocks: list[bytes], sums: list[int], n_ids: int, together: int = 2048) -> np.ndarray:
+def decode_ids(frequent: np.ndarray, blocks: list[bytes], sums: list[int], n_ids: int, together: int = 2048) -> np.ndarray:
     """The ids of consecutive blocks; a block that doesn't match its checksum raises ``ValueError``."""
     parts = []
     for at in range(0, len(blocks), together):
         steps = min(BLOCK, n_ids - at * BLOCK)
         parts.append(_decode(blocks[at:at + together], steps).T.reshape(-1))
-    ids = np.concatenate([np.zeros(0, np.int64), *parts])[:n_ids].astype("<u4")
-    for k, expected in enumerate(sums):
-        if zlib.crc32(ids[k * BLOCK:(k + 1) * BLOCK].tobytes()) != expected:
+    numbers = np.concatenate([np.zeros(0, np.int64), *parts])[:n_ids]
+    # A damaged block may hold numbers without an id; its checksum shows it.
+    ids = np.asarray(frequent, np.int64).take(numbers, mode="clip").astype("<u4") if n_ids else numbers.astype("<u4")
+    for k, (found, expected) in enumerate(zip(_checksums(ids), sums, strict=True)):
+        if found != expected:
             raise ValueError(f"block {k} is damaged")
     return ids

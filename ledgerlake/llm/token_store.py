@@ -3,8 +3,8 @@
 Every document's ids, closed by an end id, follow one another in ascending order
 of the documents' ids.  The store is a Parquet table of stripes.  A stripe holds
 the ids of some consecutive documents as independent, checksummed blocks of the
-range coder, with the documents' ids and lengths beside them, so that it can be
-read without any other.  ``first_id`` is the number of ids in all stripes before.
+range coder, with its distinct token ids by frequency and the documents' ids and
+lengths beside them, so that it can be read without any other.  ``first_id`` is the number of ids in all stripes before.
 
 The texts are encoded by the ``tokenizers`` library, each distinct word of a batch
 once: none of its splitting rules looks across white space.
@@ -29,8 +29,8 @@ from .words import dictionary, split_words, text_column
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-STRIPE = ("shard int, stripe int, n_ids long, doc_ids array<long>, n_tokens array<int>, block_bytes array<int>, "
-          "block_crc32 array<long>, payload binary")
+STRIPE = ("shard int, stripe int, n_ids long, doc_ids array<long>, n_tokens array<int>, frequent_ids array<int>, "
+          "block_bytes array<int>, block_crc32 array<long>, payload binary")
 
 
 def _encode_words(coder: Tokenizer, words: list[str], together: int = 500) -> RunTable:
@@ -80,12 +80,12 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, path: str,
             flat, starts = split_words(text_column(batch, "text"))
             words, index = dictionary(flat)
             ids = _with_end(_encode_words(coder, words).expand(index, starts), end_id)
-            blocks, sums = encode_ids(ids.values)
+            frequent, blocks, sums = encode_ids(ids.values)
             yield pa.RecordBatch.from_pylist([{
                 "shard": shard, "stripe": stripe, "n_ids": len(ids.values), "doc_ids": batch.column("doc_id").to_pylist(),
-                "n_tokens": np.diff(ids.starts), "block_bytes": [len(b) for b in blocks], "block_crc32": sums, "payload": b"".join(blocks),
+                "n_tokens": np.diff(ids.starts), "frequent_ids": frequent, "block_bytes": [len(b) for b in blocks], "block_crc32": sums, "payload": b"".join(blocks),
             }], pa.schema([("shard", pa.int32()), ("stripe", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int32())),
-                           ("block_bytes", pa.list_(pa.int32())), ("block_crc32", pa.list_(pa.int64())), ("payload", pa.binary())]))
+                           ("frequent_ids", pa.list_(pa.int32())), ("block_bytes", pa.list_(pa.int32())), ("block_crc32", pa.list_(pa.int64())), ("payload", pa.binary())]))
 
     rows.mapInArrow(run, STRIPE).write.parquet(path)
 
@@ -109,7 +109,7 @@ def stored_documents(stripes: DataFrame, with_ids: bool = True) -> DataFrame:
             for row in batch.to_pylist():
                 cuts = np.concatenate([[0], np.cumsum(row["block_bytes"], dtype=np.int64)])
                 blocks = [row["payload"][a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-                ids = decode_ids(blocks, row["block_crc32"], row["n_ids"])
+                ids = decode_ids(row["frequent_ids"], blocks, row["block_crc32"], row["n_ids"])
                 starts = np.concatenate([[0], np.cumsum(row["n_tokens"], dtype=np.int64)])
                 raw = memoryview(ids.tobytes())
                 sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(starts, starts[1:], strict=False)]

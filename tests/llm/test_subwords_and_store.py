@@ -36,20 +36,30 @@ def test_merges_apply_leftmost_first_and_in_rank_order():
         Merger([(10, 1, 11), (1, 1, 10)])
 
 
+def test_coded_ids_are_smaller_than_deflated_ones():
+    rng = np.random.default_rng(3)
+    names = rng.permutation(MAX_ID + 1)[:2000]  # frequent ids may lie anywhere
+    shares = 1 / np.arange(1, 2001)
+    shares /= shares.sum()
+    ids = names[rng.choice(2000, 200_000, p=shares)]
+    frequent, blocks, _ = encode_ids(ids)
+    assert 2 * len(frequent) + sum(map(len, blocks)) < len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
 @pytest.mark.parametrize("ids", [
     [], [7], [0] * 5000, list(range(9000)), [MAX_ID, 0] * 3000, np.random.default_rng(1).integers(0, MAX_ID + 1, 9001).tolist(), [5, 6, 7] * 4000,
 ])
 def test_coded_blocks_give_the_ids_back(ids):
-    blocks, sums = encode_ids(np.array(ids, np.int64))
-    assert decode_ids(blocks, sums, len(ids)).tolist() == ids
+    frequent, blocks, sums = encode_ids(np.array(ids, np.int64))
+    assert decode_ids(frequent, blocks, sums, len(ids)).tolist() == ids
     if len(blocks) > 1:  # any block can be read alone
-        assert decode_ids(blocks[1:2], sums[1:2], min(4096, len(ids) - 4096)).tolist() == ids[4096:8192]
+        assert decode_ids(frequent, blocks[1:2], sums[1:2], min(4096, len(ids) - 4096)).tolist() == ids[4096:8192]
 
 
 def test_a_damaged_block_is_noticed():
-    blocks, sums = encode_ids(np.arange(500))
+    frequent, blocks, sums = encode_ids(np.arange(500))
     with pytest.raises(ValueError, match="damaged"):
-        decode_ids([blocks[0][:40] + bytes([blocks[0][40] ^ 1]) + blocks[0][41:]], sums, 500)
+        decode_ids(frequent, [blocks[0][:40] + bytes([blocks[0][40] ^ 1]) + blocks[0][41:]], sums, 500)
     with pytest.raises(ValueError, match="between"):
         encode_ids(np.array([MAX_ID + 1]))
 
