@@ -1,6 +1,7 @@
 """Benchmark items inside documents, found by fingerprints of item-sized windows.
 
-A window has as many words as some benchmark item.  Windows and items get a SimHash
+A window has as many words as some benchmark item; a text shorter than the item is a
+window as a whole if it is long enough to reach the threshold.  Windows and items get a SimHash
 fingerprint of their word shingles, and similar ones differ in few of its 64 bits.
 The fingerprints are cut into blocks.  Two that differ in at most ``radius`` bits
 agree in some block up to ``radius // 8`` bits, so an index of the items' blocks with
@@ -134,37 +135,38 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                             continue
                         fits = np.zeros(b - a, bool)
                         fits[own] = True
-                        at = _windows_of(fits, n - width + 1, percent)
+                        size = min(n - width + 1, b - a)
+                        at = _windows_of(fits, size, percent)
                         if len(at):
-                            parts.append((i, n, at, _marked(runs[a + at[:, None] + np.arange(n - width + 1)])))
+                            parts.append((i, n, size + width - 1, at, _marked(runs[a + at[:, None] + np.arange(size)])))
             ids, versions = batch.column("doc_id"), batch.column("version")
-            for i, n, at, table in parts:
+            for i, n, length, at, table in parts:
                 with np.errstate(over="ignore"):
                     key = mix(table * np.uint64(3)).sum(1, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([ids[i].as_py()] * len(at), pa.int64()), pa.array([versions[i].as_py()] * len(at), pa.int64()), pa.array(at.astype(np.int32)), pa.array([n] * len(at), pa.int32()),
+                    pa.array([ids[i].as_py()] * len(at), pa.int64()), pa.array([versions[i].as_py()] * len(at), pa.int64()), pa.array(at.astype(np.int32)), pa.array([length] * len(at), pa.int32()), pa.array([n] * len(at), pa.int32()),
                     signed(key), signed(fingerprints(table)), pa.array(list(table.view(np.int64)), pa.list_(pa.int64())),
-                ], ["doc_id", "version", "start_word", "n_words", "window", "fingerprint", "shingles"])
+                ], ["doc_id", "version", "start_word", "n_words", "item_words", "window", "fingerprint", "shingles"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("version"), _lower(text))
-    rows.mapInArrow(windows, "doc_id long, version long, start_word int, n_words int, window long, fingerprint long, shingles array<long>").write.parquet(f"{folder}/windows")
+    rows.mapInArrow(windows, "doc_id long, version long, start_word int, n_words int, item_words int, window long, fingerprint long, shingles array<long>").write.parquet(f"{folder}/windows")
     found = spark.read.parquet(f"{folder}/windows")
 
     width = 64 // BLOCKS
     flips = [sum(1 << b for b in bits) for k in range(radius // BLOCKS + 1) for bits in combinations(range(width), k)]
     block = lambda b: F.shiftrightunsigned("fingerprint", b * width).bitwiseAND((1 << width) - 1)
     blocks = F.explode(F.array(*[F.struct(F.lit(b).alias("block"), block(b).alias("value")) for b in range(BLOCKS)])).alias("part")
-    index = known_items.select("item_id", "n_words", F.col("fingerprint").alias("print"), F.col("shingles").alias("wanted"), blocks)
+    index = known_items.select("item_id", F.col("n_words").alias("item_words"), F.col("fingerprint").alias("print"), F.col("shingles").alias("wanted"), blocks)
     index = index.select("*", F.explode(F.array(*map(F.lit, flips))).alias("flip")).select(
-        "item_id", "n_words", "print", "wanted", "part.block", F.col("part.value").bitwiseXOR(F.col("flip")).alias("value"))
-    distinct = found.groupBy("window", "n_words").agg(F.first("fingerprint").alias("fingerprint"), F.first("shingles").alias("shingles"))
-    near = distinct.select("window", "n_words", "fingerprint", "shingles", blocks).select("*", "part.*").drop("part").join(index, ["n_words", "block", "value"])
+        "item_id", "item_words", "print", "wanted", "part.block", F.col("part.value").bitwiseXOR(F.col("flip")).alias("value"))
+    distinct = found.groupBy("window", "item_words").agg(F.first("fingerprint").alias("fingerprint"), F.first("shingles").alias("shingles"))
+    near = distinct.select("window", "item_words", "fingerprint", "shingles", blocks).select("*", "part.*").drop("part").join(index, ["item_words", "block", "value"])
     near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("print"))) <= radius)
     same = F.size(F.array_intersect("shingles", "wanted"))
-    verified = near.select("window", "n_words", "item_id", (same / (F.size("shingles") + F.size("wanted") - same)).alias("similarity"))
+    verified = near.select("window", "item_words", "item_id", (same / (F.size("shingles") + F.size("wanted") - same)).alias("similarity"))
     verified = verified.where(F.col("similarity") * 100 >= percent).distinct()
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("back"), "n_words")).alias("best")
-    return (found.select("doc_id", "version", "start_word", "n_words", "window").join(verified, ["window", "n_words"]).groupBy("doc_id", "version", "item_id").agg(best)
+    return (found.select("doc_id", "version", "start_word", "n_words", "item_words", "window").join(verified, ["window", "item_words"]).groupBy("doc_id", "version", "item_id").agg(best)
             .select("doc_id", "version", "item_id", (-F.col("best.back")).alias("start_word"), "best.n_words", "best.similarity"))
 
 
