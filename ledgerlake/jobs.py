@@ -50,13 +50,6 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bronze_read_report(spark: SparkSession, data_dir: str, archived_at: str = "2025-04-01T00:00:00") -> DataFrame:
-    """What became of every object that the bronze store lists: accepted, rejected or unreadable."""
-    from .operators.bronze_checks import read_report
-
-    return read_report(_t(spark, data_dir).bronze_objects, archived_at)
-
-
 def ingest_bronze_snapshots(spark: SparkSession, data_dir: str, data_source: str = "quotes_api") -> DataFrame:
     """Land the provider fetches into a new bronze store and read the landed documents back."""
     from .plans.ingest import read_landing, run_ingestion

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import utc_text_to_timestamp
 from ..sources.bronze import STATEMENTS, current_documents, current_versions
 
 
@@ -29,18 +28,17 @@ def parse_summary(objects: DataFrame) -> DataFrame:
     )
 
 
-def read_report(objects: DataFrame, archived_at: str, keep_days: int = 90) -> DataFrame:
+def read_report(listed: DataFrame, fetched: DataFrame) -> DataFrame:
     """What became of every listed object: accepted, rejected or unreadable, and how many facts it gave.
 
-    The store archives objects ``keep_days`` after their last write.  Those written that long before the last
-    archiving (``archived_at``, UTC text) are still listed, but their content can't be fetched any more.
+    ``listed`` has the key and modification time of each object of the store, ``fetched`` the documents that could be
+    read from it.  An object that is listed but was not read is unreadable.
     """
-    limit = F.unix_micros(utc_text_to_timestamp(F.lit(archived_at))) - keep_days * 86_400_000_000
-    outcome = (F.when(F.unix_micros("last_modified") <= limit, "unreadable")
-               .when(F.col("accepted"), "accepted").otherwise("rejected"))
     n_cells = _cells(F.col("income_statement")) + _cells(F.col("balance_sheet")) + _cells(F.col("cash_flow"))
-    return current_documents(objects).select("object_key", "last_modified", outcome.alias("outcome"), n_cells.alias("n")).select(
-        "object_key", "last_modified", "outcome", F.when(F.col("outcome") == "accepted", F.col("n")).otherwise(0).alias("facts"))
+    read = current_documents(fetched).select("object_key", "accepted", n_cells.alias("n"))
+    outcome = F.when(F.col("accepted").isNull(), "unreadable").when(F.col("accepted"), "accepted").otherwise("rejected")
+    return listed.select("object_key", "last_modified").join(read, "object_key", "left").select(
+        "object_key", "last_modified", outcome.alias("outcome"), F.when(F.col("accepted"), F.col("n")).otherwise(0).alias("facts"))
 
 
 def expected_key(ticker, ingestion_timestamp):

@@ -164,19 +164,21 @@ def _plain(encoded: Column) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def read_bronze_store(spark: SparkSession, store_uri: str) -> DataFrame:
+def read_bronze_store(spark: SparkSession, store_uri: str, skip_unreadable: bool = False) -> DataFrame:
     """List a bronze store of files as ``(object_key, body, last_modified)`` rows.
 
     The store is laid out as ``<store>/year=Y/ticker=T/<file>``.  Each file is
     read whole, so one file is one document whatever its layout; its key is
     ``financials/year=Y/ticker=T/data.json`` taken from its folder.  Spark
-    itself skips empty files and names starting with ``_`` or ``.``.
+    itself skips empty files and names starting with ``_`` or ``.``.  With
+    ``skip_unreadable`` a file whose content can't be fetched has no row and the
+    rest is read; compare the result with the store's listing to find such files.
     """
     # text() applies its own keyword defaults, so whole-file reading must be passed there.
     # The text writer ends every document with one line separator; exactly that one is removed.
     # Folder names are escaped by the writer and once more in the path.
     # A file replaced by a concurrent landing between listing and reading is skipped, not fatal.
-    raw = (spark.read.option("ignoreMissingFiles", "true")
+    raw = (spark.read.option("ignoreMissingFiles", "true").option("ignoreCorruptFiles", skip_unreadable)
            .text(store_uri, wholetext=True, recursiveFileLookup=True)
            .select(F.regexp_replace("value", r"\n\z", "").alias("body"), F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("last_modified")))

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlake.operators import bronze_checks, learning
 from ledgerlake.plans import gold
+from ledgerlake.sources.bronze import read_bronze_store
 
 from .builders import BASE, LOOKUP_SCHEMA, body, key, listing, split_statements
 
@@ -14,16 +15,17 @@ SILVER = ("ticker string, date date, year int, total_revenue double, ebitda doub
 PROFILES = "ticker string, long_name string, country string, currency string"
 
 
-def test_every_listed_object_is_accounted_for(spark):
+def test_every_listed_object_is_accounted_for(spark, tmp_path):
     good = body("AAA", "2025-01-01T00:00:00.000000", **split_statements(BASE))
-    objects = listing(spark, [
-        (key("AAA", 2024), good, "2025-01-01"),            # exactly 90 days before: archived
-        (key("AAA"), good, "2025-01-02"),
-        (key("BBB"), "{broken", "2025-03-01"),
-        (key("CCC"), "{broken", "2024-05-01"),
-        (key("DDD"), good, "2024-05-01"), (key("DDD"), "[]", "2025-03-01"),  # only the newest version counts
-    ])
-    rows = {r.object_key: (r.outcome, r.facts) for r in bronze_checks.read_report(objects, "2025-04-01T00:00:00").collect()}
+    listed = listing(spark, [(key("AAA", 2024), None, "2025-01-01"), (key("AAA"), None, "2025-01-02"), (key("BBB"), None, "2025-03-01"),
+                             (key("CCC"), None, "2025-03-01"), (key("DDD"), None, "2025-03-01")])
+    # AAA of 2024 has no file; CCC has one that is made up to fail when it is read.
+    for folder, name, text in (("year=2025/ticker=AAA", "data.json", good), ("year=2025/ticker=BBB", "data.json", "{broken"),
+                               ("year=2025/ticker=CCC", "data.json.gz", "not compressed"), ("year=2025/ticker=DDD", "data.json", "[]")):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / name).write_text(text)
+    fetched = read_bronze_store(spark, str(tmp_path), skip_unreadable=True)
+    rows = {r.object_key: (r.outcome, r.facts) for r in bronze_checks.read_report(listed, fetched).collect()}
     assert rows == {key("AAA", 2024): ("unreadable", 0), key("AAA"): ("accepted", len(BASE)), key("BBB"): ("rejected", 0),
                     key("CCC"): ("unreadable", 0), key("DDD"): ("rejected", 0)}
 
