@@ -44,6 +44,19 @@ def _anchors(hashes: np.ndarray, length: int) -> np.ndarray:
     return least
 
 
+def window_hashes(words: pa.Array, hashes: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """64 and 16 bits that tell apart the windows of ``length`` words that start ``at`` some places.
+
+    ``hashes`` are the words' hashes.  The 16 bits come from hashes with another seed, so that windows
+    with equal 64 bits by chance mostly differ in them.  Only words of these windows are hashed again.
+    """
+    steps = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + length, minlength=len(words) + 1)
+    used = np.cumsum(steps)[:-1] > 0
+    place = np.cumsum(used)[at] - 1
+    again = run_hashes(hash_words(words.filter(pa.array(used)), 1), length)
+    return run_hashes(hashes, length, 1)[at], (again[place] >> np.uint64(48)).astype(np.int32)
+
+
 def _owners(batch: pa.RecordBatch, starts: np.ndarray, inner: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(batch)), np.diff(starts))[:len(inner)][inner]
 
@@ -83,10 +96,9 @@ def find_repeats(docs: DataFrame, several: Broadcast, length: int = LENGTH) -> D
             owner, at = _owners(batch, starts, inner), np.flatnonzero(inner)
             wanted = passes(known.value, _anchors(hashes, length)[inner])
             owner, at = owner[wanted], at[wanted]
-            # Windows are told apart by 80 bits of hash.
-            key, check = run_hashes(hashes, length, 1)[at], run_hashes(hashes, length, 2)[at]
+            key, check = window_hashes(words, hashes, at, length)
             yield pa.RecordBatch.from_arrays([
-                signed(key), pa.array((check >> np.uint64(48)).astype(np.int32)), pa.array(batch.column("doc_id").to_numpy()[owner]),
+                signed(key), pa.array(check), pa.array(batch.column("doc_id").to_numpy()[owner]),
                 pa.array(_versions(batch, several.value)[owner]), pa.array((at - starts[owner]).astype(np.int32)),
             ], ["key", "check", "doc_id", "version", "start"])
 

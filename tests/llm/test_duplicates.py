@@ -2,11 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import similar_sets
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.repeated_passages import remove_repeats
+from ledgerlake.llm.repeated_passages import remove_repeats, window_hashes
 from ledgerlake.llm.similar_sets import block_keys, drop_near_duplicates, near_duplicates
 
 from .texts import ODD, documents, prose
@@ -115,6 +116,13 @@ def test_repeats_equal_brute_force(spark):
     assert all(got[i].text == t and got[i].starts == "clash" for i, t in enumerate(texts))
 
 
+def test_windows_with_equal_keys_are_told_apart():
+    one, other = (pa.array([f"{name}{k}" for k in range(13)], pa.large_string()) for name in "ab")
+    same = np.arange(13, dtype=np.uint64)  # as if the hashes of both windows' words were equal
+    (key, check), (other_key, other_check) = (window_hashes(w, same, np.array([0]), 13) for w in (one, other))
+    assert key == other_key and check != other_check
+
+
 def test_repeats_of_one_id_stay(spark):
     a, b = prose(1, 30), prose(2, 30)
     frame = spark.createDataFrame([(1, a), (1, a), (1, b + a), (None, a), (2, b + a), (2, "x " + a), (3, None)], "doc_id long, text string")
