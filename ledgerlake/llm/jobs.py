@@ -1,4 +1,4 @@
-"""Jobs over whole tables of a data folder: ``documents``, ``pages``, ``benchmark`` and ``labels``.
+"""Jobs over whole tables of a data folder: ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``.
 
 Each takes a session and the folder, reads the tables it names and returns one row
 per document or page (or per finding).  Tokenizer files are read from the folder in
@@ -18,6 +18,7 @@ from ..sources.tables import read_table
 from .cross_entropy import score_documents
 from .decontamination import find_leaks
 from .extraction import extract_main_text
+from .fingerprints import fingerprint_groups
 from .language import LanguageModel, identify_language
 from .quality import base_failed, judge, quality_measures
 from .repeated_passages import remove_repeats
@@ -25,6 +26,8 @@ from .similar_sets import near_duplicates
 from .subwords import encode_subwords
 from .token_store import read_token_store, stored_documents, write_token_store
 from .url_reputation import filter_urls, url_parts
+from .vector_codes import codebooks_digest, compress_vectors
+from .whitening import whiten
 
 WORD_BPE = "word_bpe_49k.json"
 END_ID = 2
@@ -109,3 +112,25 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document resembles those labelled as good and not toxic, by two language models."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
     return score_documents(read_table(spark, data_dir, "documents"), good)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group it forms with those at most three bits away."""
+    groups = fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first 16 principal components, scaled to unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its squared error, the total error of its label and the codebooks' digest."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    path = f"{new_run_dir(spark, 'vector-codes')}/coded"
+    coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error").write.parquet(path)
+    coded = spark.read.parquet(path)
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
