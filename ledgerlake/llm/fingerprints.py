@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .components import connected_components
-from .words import inner_runs, split_words, text_column, text_slices
+from .words import inner_runs, lower_letters, split_words, text_column, text_slices
 
 #: Parts that linked fingerprints agree in at least, of ``radius + AGREE``.
 AGREE = 2
@@ -42,7 +42,7 @@ def simhash(texts: pa.Array, n: int = 3, seed: int = 42) -> np.ndarray:
 
     A-Z are lower-cased.  A text of fewer words has one shingle, its whole sequence; one without words has zero.
     """
-    words, starts = split_words(pc.ascii_lower(texts))
+    words, starts = split_words(lower_letters(texts))
     sizes, inner = np.diff(starts), inner_runs(starts, n)
     count = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[:len(inner)][inner], minlength=len(sizes))
     first = words.slice(0, len(inner))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def as_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -27,6 +28,16 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
 
 
+def lower_letters(texts: pa.Array) -> pa.Array:
+    """Texts (64-bit offsets, no nulls) with A-Z lower-cased and every other character as it is, whatever the locale."""
+    _, ends, data = texts.buffers()
+    if not len(texts) or data is None:
+        return texts
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    lower = _LOWER[np.frombuffer(data, np.uint8)[ends[0]:ends[-1]]]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(lower)])
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
     """The batches in parts of at most ``rows`` rows, which bounds the memory that arrays over all their words take."""
     for batch in batches:

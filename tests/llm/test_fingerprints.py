@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from ledgerlake.llm import fingerprints, jobs
 from ledgerlake.llm.fingerprints import close_links, fingerprint_groups, part_keys
+from ledgerlake.llm.words import lower_letters
 
 from .test_duplicates import WORD, corpus
 from .texts import documents, prose
@@ -63,6 +65,12 @@ def test_close_prints_agree_under_some_mask():
         assert any(not change & m for m in masks)
 
 
+def test_only_latin_capitals_are_lower_cased():
+    texts = pa.array(["skipped", "ÉTÉ Straße ÆØ \u0130 AZ@[", "", "Б \U0001f600Z"], pa.large_string())
+    assert lower_letters(texts.slice(1)).to_pylist() == ["ÉtÉ straße ÆØ \u0130 az@[", "", "Б \U0001f600z"]
+    assert lower_letters(texts.slice(4)).to_pylist() == []
+
+
 def test_many_copies_missing_ids_and_no_rows(spark):
     text = prose(1, 50)
     rows = [(3, text)] * 40 + [(None, text), (7, None), (8, " "), (None, "lonely"), (9, "two words")]
