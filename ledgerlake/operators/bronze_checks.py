@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.bronze import STATEMENTS, current_documents, current_versions
+from ..sources.bronze import STATEMENTS, current_documents, json_object, newest_versions
 
 
 def _cells(stmt):
@@ -76,10 +76,12 @@ def duplicate_bodies(objects: DataFrame) -> DataFrame:
 
 def field_inventory(objects: DataFrame) -> DataFrame:
     """Top-level fields of current bodies that parse as JSON objects, with null counts and shares."""
-    fields = current_versions(objects).select(
-        F.from_json("body", "map<string,string>", {"mode": "PERMISSIVE"}).alias("m")).where("m IS NOT NULL")
-    per_field = fields.select(F.explode("m").alias("field", "value")).groupBy("field").agg(
-        F.count(F.lit(1)).alias("documents"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
+    members = json_object(F.col("body"), "map<string,string>")
+    fields = newest_versions(objects.select("object_key", "last_modified", "body", members.alias("m"))).where("m IS NOT NULL")
+    # A name that a document repeats counts once, with the first value.
+    names = F.transform(F.array_distinct(F.map_keys("m")), lambda n: F.struct(n.alias("field"), F.try_element_at("m", n).isNull().alias("is_null")))
+    per_field = fields.select(F.inline(names)).groupBy("field").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_if("is_null").alias("null_values"))
     total = fields.agg(F.count(F.lit(1)).alias("n_docs")).withColumn("k", F.lit(1))
     # A one-row total joined on a constant key: a broadcast hash join, not a pairing of rows.
     return per_field.withColumn("k", F.lit(1)).join(F.broadcast(total), "k").select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_ticker, utc_text, utc_text_to_timestamp
-from ..sources.bronze import current_documents, current_versions
+from ..sources.bronze import current_documents, current_versions, json_object
 from .bronze_checks import expected_key
 from .snapshots import DEFAULT_SOURCE, assemble_snapshots, encode_snapshot
 
@@ -74,9 +74,7 @@ def skipped_tickers(watchlist: DataFrame, fetch_log: DataFrame, statements: Data
 
 def body_timestamp(body) -> F.Column:
     """The document's ingestion_timestamp as text; NULL when absent or the body does not parse."""
-    doc = F.from_json(body, "struct<ingestion_timestamp: string, _corrupt_record: string>",
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    return F.when(doc.isNotNull() & doc["_corrupt_record"].isNull(), doc["ingestion_timestamp"])
+    return json_object(body, "struct<ingestion_timestamp: string>")["ingestion_timestamp"]
 
 
 def merge_landings(objects: DataFrame, landed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ BAR_COLUMNS = ("open", "high", "low", "close", "volume", "dividends", "stock_spl
 
 
 def fetch_times(fetch_log: DataFrame) -> DataFrame:
-    """(fetch_id, requested_at), broadcast when provably small."""
+    """(fetch_id, requested_at): what ranks the bars of overlapping fetches."""
     return fetch_log.select("fetch_id", "requested_at")
 
 

@@ -5,14 +5,14 @@
 
 The whole chain is one lazy plan.  The flattening reads each body once, the
 newest-value step and the pivot share one shuffle on (ticker, date), and the
-sector dimension joins the pivoted rows under a size-checked broadcast.
+sector dimension joins the pivoted rows; Spark chooses how by its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import col_of
@@ -58,9 +58,12 @@ def latest_from_documents(docs: DataFrame) -> DataFrame:
 
 
 def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejects_uri: str,
-                   names: Sequence[str] | None = None, **options) -> None:
+                   names: Sequence[str] | None = None, listed: DataFrame | None = None, **options) -> None:
     """The batch job: parse current bronze once, quarantine rejects, write silver.
 
+    ``listed`` (optional) has every ``object_key`` of the store; a key without a document in ``objects`` could not be
+    read and joins the rejects as ``unreadable``, with no modification time.
+
     The parsed documents and the newest facts are persisted for the job's
     actions (rejects, metric-name discovery, silver) and released after, so
     every body is parsed once and the facts are shuffled once.  Both
@@ -75,6 +78,9 @@ def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejec
     latest = latest_from_documents(docs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = docs.where(~F.col("accepted")).select("object_key", "last_modified", "reason")
+        if listed is not None:
+            missing = listed.select("object_key").join(docs.select("object_key"), "object_key", "left_anti")
+            rejects = rejects.unionByName(missing.select("object_key", F.lit(None).cast("timestamp").alias("last_modified"), F.lit("unreadable").alias("reason")))
         write_table(rejects, rejects_uri)
         if names is None:
             names = metric_names(latest)
@@ -84,6 +90,14 @@ def run_silver_job(objects: DataFrame, lookup: DataFrame, silver_uri: str, rejec
         docs.unpersist()
 
 
+def run_silver_from_store(spark: SparkSession, store_uri: str, lookup: DataFrame, silver_uri: str, rejects_uri: str, **options) -> None:
+    """:func:`run_silver_job` over a store of files.  It goes on past files that it can't read and reports each of them."""
+    from ..sources.bronze import read_listed_store
+
+    listed, objects = read_listed_store(spark, store_uri)
+    run_silver_job(objects, lookup, silver_uri, rejects_uri, listed=listed, **options)
+
+
 def versions_as_of(objects: DataFrame, as_of: str) -> DataFrame:
     """Object versions written no later than ``as_of`` (UTC text)."""
     from ..functions.columns import utc_text_to_timestamp

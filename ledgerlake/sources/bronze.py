@@ -68,37 +68,53 @@ def _enclosed(body: Column) -> Column:
     return F.concat(F.lit('{"d":'), body, F.lit("}"))
 
 
+def _in_list(body: Column) -> Column:
+    """The body as the only element of a list.
+
+    A body can close one kind of bracket early and go on behind it, but not both kinds.
+    """
+    return F.concat(F.lit('{"a":['), body, F.lit("]}"))
+
+
+def one_value(body: Column) -> Column:
+    """Whether a body that reads as an object when enclosed ends with that object (never NULL)."""
+    listed = F.from_json(_in_list(body), f"a array<struct<_: int>>, {CORRUPT} string", PARSE_OPTIONS)
+    return F.coalesce(listed[CORRUPT].isNull() & (F.size(listed["a"]) == 1), F.lit(False))
+
+
+def json_object(body: Column, schema: str) -> Column:
+    """The body as a value of type ``schema``; NULL unless the whole body is one JSON object that fits it."""
+    doc = F.from_json(_enclosed(body), f"d {schema}, {CORRUPT} string", PARSE_OPTIONS)
+    return F.when(doc[CORRUPT].isNull() & one_value(body), doc["d"])
+
+
 def parsed_document(body: Column) -> Column:
     """A struct with the document ``d`` and, for a rejected body, the corrupt record."""
     schema = T.StructType([T.StructField("d", DOCUMENT_SCHEMA), T.StructField(CORRUPT, T.StringType())])
     return F.from_json(_enclosed(body), schema, PARSE_OPTIONS)
 
 
-def acceptance(doc: Column) -> Column:
-    """True when the parsed body is an object with well-typed statements."""
-    return doc["d"].isNotNull() & doc[CORRUPT].isNull()
-
-
-def reject_reason(body: Column, doc: Column) -> Column:
+def reject_reason(body: Column, accepted: Column) -> Column:
     """Why a body cannot become facts; NULL for accepted bodies.
 
     The looser parses run only for rejected bodies, since ``CASE`` evaluates a
     branch only when the earlier conditions fail.
     """
-    as_object = F.from_json(_enclosed(body), f"d map<string,string>, {CORRUPT} string",
-                            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     # Bare NaN tokens are valid for the document reader but not for the strict
     # JSON validator, so neutralize them before asking whether the text is JSON.
     strict_text = F.regexp_replace(body, r"(?<![\w\".])-?(NaN|Infinity)(?![\w\"])", "null")
-    return (F.when(acceptance(doc), F.lit(None).cast("string"))
-            .when(as_object["d"].isNotNull() & as_object[CORRUPT].isNull(), F.lit("bad_amount"))
-            .when(F.try_parse_json(_enclosed(strict_text)).isNotNull(), F.lit("not_object"))
+    is_json = F.try_parse_json(_enclosed(strict_text)).isNotNull() & F.try_parse_json(_in_list(strict_text)).isNotNull()
+    return (F.when(accepted, F.lit(None).cast("string"))
+            .when(json_object(body, "map<string,string>").isNotNull(), F.lit("bad_amount"))
+            .when(is_json, F.lit("not_object"))
             .otherwise(F.lit("unparseable")))
 
 
 def parse_documents(current: DataFrame) -> DataFrame:
     """Parse current versions: key, modification time, the five fields, acceptance and reason."""
-    parsed = current.select("object_key", "last_modified", "body", parsed_document(F.col("body")).alias("doc"))
+    doc = F.col("doc")
+    parsed = current.select("object_key", "last_modified", "body", parsed_document(F.col("body")).alias("doc")).select(
+        "*", (doc["d"].isNotNull() & doc[CORRUPT].isNull() & one_value(F.col("body"))).alias("accepted"))
     return parsed.select(
         "object_key",
         "last_modified",
@@ -106,21 +122,28 @@ def parse_documents(current: DataFrame) -> DataFrame:
         F.col("doc.d.ticker").alias("ticker"),
         F.col("doc.d.ingestion_timestamp").alias("ingestion_timestamp"),
         *[F.coalesce(F.col(f"doc.d.{field}"), empty_statement()).alias(field) for _, field in STATEMENTS],
-        acceptance(F.col("doc")).alias("accepted"),
-        reject_reason(F.col("body"), F.col("doc")).alias("reason"),
+        "accepted",
+        reject_reason(F.col("body"), F.col("accepted")).alias("reason"),
     )
 
 
-def current_documents(objects: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
-    """The newest version of every key, parsed (ties between different bodies: the greater digest).
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The newest version of every key (ties between different bodies: the greater digest), without its body.
 
-    Every version is parsed in one pass over the store, and only the parsed fields and a digest go on: no shuffle
-    carries a body.  The choice of the first row per key is made before the shuffle as well as after it.  ``more`` names
-    further columns to take from ``body``.
+    Whatever else is needed of a body must be another column already; thus no shuffle carries a body.  The choice of the
+    first row per key is made before the shuffle as well as after it.
     """
-    parsed = parse_documents(objects).withColumns({**(more or {}), "digest": F.unhex(F.sha2("body", 256))}).drop("body")
     newest = Window.partitionBy("object_key").orderBy(F.desc("last_modified"), F.desc("digest"))
-    return parsed.withColumn("place", F.row_number().over(newest)).where("place = 1").drop("place", "digest")
+    digested = versions.withColumn("digest", F.unhex(F.sha2("body", 256))).drop("body")
+    return digested.withColumn("place", F.row_number().over(newest)).where("place = 1").drop("place", "digest")
+
+
+def current_documents(objects: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
+    """The newest version of every key, parsed in one pass over the store.
+
+    ``more`` names further columns to take from ``body``.
+    """
+    return newest_versions(parse_documents(objects).withColumns(more or {}))
 
 
 def accepted_documents(objects: DataFrame) -> DataFrame:
@@ -164,6 +187,25 @@ def _plain(encoded: Column) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _key_of_path(path: Column) -> Column:
+    """The key of a file of the store, from its folder; escaped by the writer and once more in the path."""
+    folder = F.regexp_extract(path, r"(year=[^/]+/ticker=[^/]+)/[^/]+$", 1)
+    return F.coalesce(F.when(folder != "", F.concat(F.lit("financials/"), _plain(_plain(folder)), F.lit("/data.json"))), path)
+
+
+def _store_files(spark: SparkSession, store_uri: str, skip_unreadable: bool) -> DataFrame:
+    # text() applies its own keyword defaults, so whole-file reading must be passed there.
+    # A file replaced by a concurrent landing between listing and reading is skipped, not fatal.
+    return (spark.read.option("ignoreMissingFiles", "true").option("ignoreCorruptFiles", skip_unreadable)
+            .text(store_uri, wholetext=True, recursiveFileLookup=True))
+
+
+def _documents_of(files: DataFrame) -> DataFrame:
+    # The text writer ends every document with one line separator; exactly that one is removed.
+    return files.select(_key_of_path(F.col("_metadata.file_path")).alias("object_key"), F.regexp_replace("value", r"\n\z", "").alias("body"),
+                        F.col("_metadata.file_modification_time").alias("last_modified"))
+
+
 def read_bronze_store(spark: SparkSession, store_uri: str, skip_unreadable: bool = False) -> DataFrame:
     """List a bronze store of files as ``(object_key, body, last_modified)`` rows.
 
@@ -172,16 +214,16 @@ def read_bronze_store(spark: SparkSession, store_uri: str, skip_unreadable: bool
     ``financials/year=Y/ticker=T/data.json`` taken from its folder.  Spark
     itself skips empty files and names starting with ``_`` or ``.``.  With
     ``skip_unreadable`` a file whose content can't be fetched has no row and the
-    rest is read; compare the result with the store's listing to find such files.
+    rest is read; :func:`read_listed_store` also names such files.
     """
-    # text() applies its own keyword defaults, so whole-file reading must be passed there.
-    # The text writer ends every document with one line separator; exactly that one is removed.
-    # Folder names are escaped by the writer and once more in the path.
-    # A file replaced by a concurrent landing between listing and reading is skipped, not fatal.
-    raw = (spark.read.option("ignoreMissingFiles", "true").option("ignoreCorruptFiles", skip_unreadable)
-           .text(store_uri, wholetext=True, recursiveFileLookup=True)
-           .select(F.regexp_replace("value", r"\n\z", "").alias("body"), F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_modification_time").alias("last_modified")))
-    folder = F.regexp_extract("path", r"(year=[^/]+/ticker=[^/]+)/[^/]+$", 1)
-    key = F.when(folder != "", F.concat(F.lit("financials/"), _plain(_plain(folder)), F.lit("/data.json")))
-    return raw.select(F.coalesce(key, F.col("path")).alias("object_key"), "body", "last_modified")
+    return _documents_of(_store_files(spark, store_uri, skip_unreadable))
+
+
+def read_listed_store(spark: SparkSession, store_uri: str) -> tuple[DataFrame, DataFrame]:
+    """(listed keys, documents that could be read) of a bronze store of files, both from one listing.
+
+    A key that is listed without a document belongs to a file that is missing or can't be read.
+    """
+    files = _store_files(spark, store_uri, skip_unreadable=True)
+    paths = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")  # Spark's own list of the files
+    return paths.select(_key_of_path(F.col("path")).alias("object_key")).distinct(), _documents_of(files)
