@@ -62,6 +62,13 @@ def ingest_bronze_snapshots(spark: SparkSession, data_dir: str, data_source: str
     return read_landing(spark, f"{run}/store", f"{run}/report")
 
 
+def bronze_replaced_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every object version that a newer one replaced, with the fields and cells that changed."""
+    from .operators.versions import replaced_versions
+
+    return replaced_versions(_t(spark, data_dir).bronze_objects)
+
+
 # --- facts --------------------------------------------------------------------
 
 def statement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +181,13 @@ def _silver_for(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
     return silver_plan.silver_statements(t.bronze_objects, t.sector_lookup, names)
 
 
+def silver_cell_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The object version, statement and line item behind every amount of silver, derived ones included."""
+    from .operators.lineage import silver_cell_lineage
+
+    return silver_cell_lineage(_t(spark, data_dir).bronze_objects)
+
+
 SILVER_COLUMNS = (
     "ticker", "date", "fiscal_quarter", "sector", "total_revenue", "gross_profit", "operating_income",
     "depreciation_and_amortization", "ebitda", "net_income", "total_debt", "cash_and_cash_equivalents",
@@ -574,6 +588,24 @@ def point_in_time_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
                                            latest_price_bars(spark, data_dir))
 
 
+def value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether shares that were cheap by the sales known then did better in the next month."""
+    from .operators import peers, valuation
+
+    normalized = facts_ops.normalized_facts(_t(spark, data_dir).bronze_objects)
+    known = valuation.point_in_time_revenue(normalized, facts_ops.latest_facts_from(normalized), latest_price_bars(spark, data_dir))
+    return peers.value_backtest(known, normalized)
+
+
+def peer_implied_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's share price at the median multiples of its sector's other companies."""
+    from .operators import peers, valuation
+
+    wide = _silver_for(spark, data_dir, *VALUATION_METRICS)
+    keep = ("sector", "year", "ebitda", "net_debt", "net_income")
+    return peers.peer_implied_price(valuation.valuation_multiples(wide, latest_price_bars(spark, data_dir), keep))
+
+
 # --- profiles -----------------------------------------------------------------
 
 def company_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,11 @@ VALUATION_INPUTS = ("ordinary_shares_number", "net_debt", "ebitda", "net_income"
                     "sector", "year")
 
 
-def valuation_multiples(silver: DataFrame, bars: DataFrame) -> DataFrame:
-    """Market capitalization, enterprise value and the three multiples at the period-end price."""
+def valuation_multiples(silver: DataFrame, bars: DataFrame, keep: tuple[str, ...] = ("sector", "year")) -> DataFrame:
+    """Market capitalization, enterprise value and the three multiples at the period-end price.
+
+    ``keep`` names columns of silver to return beside them.
+    """
     from ..plans.silver import silver_columns
 
     base = silver_columns(silver, ("ticker", "date") + VALUATION_INPUTS)
@@ -53,7 +56,7 @@ def valuation_multiples(silver: DataFrame, bars: DataFrame) -> DataFrame:
         multiple(F.col("enterprise_value"), F.col("ebitda")).alias("ev_to_ebitda"),
         multiple(F.col("market_cap"), F.col("net_income")).alias("pe_ratio"),
         multiple(F.col("market_cap"), F.col("stockholders_equity")).alias("price_to_book"),
-        "sector", "year")
+        *keep)
 
 
 def sector_valuation_medians(multiples: DataFrame) -> DataFrame:
