@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ..session import new_run_dir
 from .components import connected_components
 from .key_filter import build_filter, passes, shared_keys
-from .words import hash_words, inner_runs, mix, run_hashes, signed, slices, split_words, text_column
+from .words import hash_words, inner_runs, mix, run_hashes, signed, split_words, text_column, text_slices
 
 #: Classes of a block compared in one task; larger blocks are divided and their parts compared pairwise.
 TASK_CLASSES = 8000
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches):
+        for batch in text_slices(batches, "text"):
             *_, classes, keys, owners = described(batch, seen)
             owner = pa.array((classes[owners] >> np.uint64(16)).astype(np.int64))  # 48 bits tell classes apart, and take less room
             yield pa.RecordBatch.from_arrays([signed(keys), owner, owner], ["key", "low", "high"])
@@ -241,7 +241,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches):
+        for batch in text_slices(batches, "text"):
             values, starts, classes, keys, owners = described(batch, seen)
             wanted = passes(known.value, keys)
             keys, owners = keys[wanted], owners[wanted]

@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with a pair occurrence index.
 
-All distinct words of a batch are encoded together.  An index maps each adjacent
+The words that a process hasn't met yet are encoded together.  An index maps each adjacent
 pair of symbols to all places where it occurs; the learned merges are applied in
 ascending rank, each at all its places at once, and a merge updates the lists of
 the pairs beside it.  Since a merge can only create pairs of higher rank, the
@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import dictionary, split_words, text_column
+from .words import dictionary, split_words, text_column, text_slices
+
+
+#: Pieces whose ids a process keeps.
+MOST_PIECES = 300_000
+_MARKS = ".,;:!?"
+_LETTERS = re.compile(f"([A-Za-z]+)([{_MARKS}]*)").fullmatch
 
 
 class RunTable:
@@ -47,6 +53,33 @@ class RunTable:
         return RunTable(self.values[places], ends[starts])
 
 
+class KnownWords:
+    """The ids of words met before, so that each is encoded once while a process goes through its texts.
+
+    It forgets all words when there are more than ``most``, which bounds its memory.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], RunTable], most: int = 400_000):
+        self.encode, self.most = encode, most
+        self.number: dict[str, int] = {}
+        self.runs = RunTable(np.zeros(0, np.int32), np.zeros(1, np.int64))
+
+    def ids(self, texts: pa.Array) -> RunTable:
+        """The ids of each text: those of its words, one after another."""
+        flat, starts = split_words(texts)
+        words, index = dictionary(flat)
+        new = [w for w in words if w not in self.number]
+        if len(self.number) + len(new) > self.most:
+            self.__init__(self.encode, self.most)
+            new = words
+        if new:
+            coded = self.encode(new)
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+            self.runs = RunTable(np.concatenate([self.runs.values, coded.values]), np.concatenate([self.runs.starts, self.runs.starts[-1] + coded.starts[1:]]))
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        return self.runs.expand(numbers[index] if len(words) else np.zeros(0, np.int64), starts)
+
+
 class Merger:
     """The merges of a byte-pair vocabulary."""
 
@@ -124,6 +157,10 @@ class Subwords:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         names = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
+        # Most tokenizers lower-case letters and part them from punctuation; then common words need no splitter.
+        self.parts_letters = self._pieces("AbcxyZ") == ["abcxyz"] and all(self._pieces("Ab" + p) == ["ab", p] for p in (*_MARKS, _MARKS))
+        self.coded: dict[str, list[int]] = {}
+        self.known = KnownWords(lambda words: RunTable.of(self.encode_words(words)))
 
     def _pieces(self, word: str) -> list[str | int]:
         """The word as the splitter cuts it; a special token in it is given by id."""
@@ -138,34 +175,38 @@ class Subwords:
     def _all_pieces(self, words: list[str]) -> list[list[str | int]]:
         """Each word's pieces.  Ordinary words are prepared in one go, as the splitter never joins what a space parts."""
         cut: list[list[str | int]] = [[] for _ in words]
-        plain = [i for i, w in enumerate(words) if w.isprintable() and "<" not in w]
+        plain, other = [], []
+        for i, w in enumerate(words):
+            if self.parts_letters and (found := _LETTERS(w)):
+                cut[i] = [found[1].lower(), found[2]] if found[2] else [w.lower()]
+            else:
+                (plain if w.isprintable() and "<" not in w else other).append(i)
         together = self.normalizer.normalize_str(" ".join([words[i] for i in plain]))
         if together.count(" ") != len(plain) - 1:
-            plain, together = [], ""
+            other, plain, together = other + plain, [], ""
         ends = np.cumsum([len(w) + 1 for w in together.split(" ")])
         pieces = self.splitter.pre_tokenize_str(together) if plain else []
         at = np.searchsorted(ends, np.fromiter((start for _, (start, _) in pieces), np.int64, len(pieces)), side="right")
         for k, (piece, _) in zip(at.tolist(), pieces, strict=True):
             cut[plain[k]].append(piece)
-        done = set(plain)
-        for i, w in enumerate(words):
-            if i not in done:
-                cut[i] = self._pieces(w)
+        for i in other:
+            cut[i] = self._pieces(words[i])
         return cut
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.  Pieces are kept too, since new words often have known ones."""
         cut = self._all_pieces(words)
-        distinct = list({p: None for pieces in cut for p in pieces if isinstance(p, str)})
-        vocabulary, end = self.vocabulary, self.end
-        symbols = [[vocabulary[c] for c in p[:-1]] + [vocabulary[p[-1] + end]] for p in distinct]
-        coded = dict(zip(distinct, self.merger.apply(symbols), strict=True))
-        return [[i for p in pieces for i in (coded[p] if isinstance(p, str) else (p,))] for pieces in cut]
+        if len(self.coded) > MOST_PIECES:
+            self.coded = {}
+        coded, vocabulary, end = self.coded, self.vocabulary, self.end
+        new = list({p: None for pieces in cut for p in pieces if isinstance(p, str) and p not in coded})
+        symbols = [[vocabulary[c] for c in p[:-1]] + [vocabulary[p[-1] + end]] for p in new]
+        coded.update(zip(new, self.merger.apply(symbols), strict=True))
+        return [coded[pieces[0]] if len(pieces) == 1 and isinstance(pieces[0], str) else [i for p in pieces for i in (coded[p] if isinstance(p, str) else (p,))] for pieces in cut]
 
     def encode(self, texts: pa.Array) -> RunTable:
         """Token ids of each text."""
-        flat, starts = split_words(texts)
-        words, index = dictionary(flat)
-        return RunTable.of(self.encode_words(words)).expand(index, starts)
+        return self.known.ids(texts)
 
     def decode(self, ids: RunTable) -> pa.Array:
         """The tokens of each text, joined by one space."""
@@ -173,20 +214,21 @@ class Subwords:
         return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
 
 
-def encode_subwords(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
-    """``docs`` with token_ids (array of int) and decoded (the text read back from them).
+def encode_subwords(docs: DataFrame, definition: str, text: str = "text", decode: bool = True) -> DataFrame:
+    """``docs`` with token_ids (array of int) and, if asked for, decoded (the text read back from them).
 
     ``definition`` is the JSON text of a tokenizer file.  A null text counts as an empty one, which has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
-    keep = [c for c in docs.columns if c not in ("token_ids", "decoded")]
-    schema = docs.select(*keep, F.array().cast("array<int>").alias("token_ids"), F.lit("").alias("decoded")).schema
+    added = ["token_ids", "decoded"][:1 + decode]
+    keep = [c for c in docs.columns if c not in added]
+    schema = docs.select(*keep, F.array().cast("array<int>").alias("token_ids"), *[F.lit("").alias("decoded")][:decode]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load_subwords(shared.value)
-        for batch in batches:
+        for batch in text_slices(batches, "__text"):
             ids = coder.encode(text_column(batch, "__text"))
             lists = pa.ListArray.from_arrays(pa.array(ids.starts.astype(np.int32)), pa.array(ids.values))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), lists, coder.decode(ids).cast(pa.string())], [*keep, "token_ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), lists, *([coder.decode(ids).cast(pa.string())] if decode else [])], [*keep, *added])
 
     return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(run, schema)

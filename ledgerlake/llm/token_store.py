@@ -6,8 +6,9 @@ the ids of some consecutive documents as independent, checksummed blocks of the
 range coder, with its distinct token ids by frequency and the documents' ids and
 lengths beside them, so that it can be read without any other.  ``first_id`` is the number of ids in all stripes before.
 
-The texts are encoded by the ``tokenizers`` library, each distinct word of a batch
-once: none of its splitting rules looks across white space.
+The texts are encoded by the ``tokenizers`` library, each distinct word once: none of
+its splitting rules looks across white space.  A stripe is bounded by the bytes of its
+texts, so that long documents don't need more memory than short ones.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ from typing import TYPE_CHECKING
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .range_coder import decode_ids, encode_ids
-from .subwords import RunTable
-from .words import dictionary, split_words, text_column
+from .subwords import KnownWords, RunTable
+from .words import text_column, text_slices
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
+#: Text in a stripe.  Its blocks are coded side by side, which pays off with hundreds of them.
+STRIPE_BYTES = 1 << 23
 STRIPE = ("shard int, stripe int, n_ids long, doc_ids array<long>, n_tokens array<int>, frequent_ids array<int>, "
           "block_bytes array<int>, block_crc32 array<long>, payload binary")
 
@@ -76,10 +79,9 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, path: str,
         from tokenizers import Tokenizer
 
         coder, shard = Tokenizer.from_str(shared.value), TaskContext.get().partitionId()
-        for stripe, batch in enumerate(batches):
-            flat, starts = split_words(text_column(batch, "text"))
-            words, index = dictionary(flat)
-            ids = _with_end(_encode_words(coder, words).expand(index, starts), end_id)
+        known = KnownWords(lambda words: _encode_words(coder, words))
+        for stripe, batch in enumerate(text_slices(batches, "text", STRIPE_BYTES)):
+            ids = _with_end(known.ids(text_column(batch, "text")), end_id)
             frequent, blocks, sums = encode_ids(ids.values)
             yield pa.RecordBatch.from_pylist([{
                 "shard": shard, "stripe": stripe, "n_ids": len(ids.values), "doc_ids": batch.column("doc_id").to_pylist(),
@@ -91,12 +93,15 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, path: str,
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store's stripes with ``first_id``.  Only one number a shard is gathered to add them up."""
+    """The store's stripes with ``first_id``, added up within each shard and over the shards before it."""
     stripes = spark.read.schema(STRIPE).parquet(path)
-    sizes = sorted((r.shard, r.stripe, r.n_ids) for r in stripes.select("shard", "stripe", "n_ids").toLocalIterator())
-    starts = np.concatenate([[0], np.cumsum([n for *_, n in sizes])])
-    table = spark.createDataFrame([(s, k, int(a)) for (s, k, _), a in zip(sizes, starts, strict=False)], "shard int, stripe int, first_id long")
-    return stripes.join(table, ["shard", "stripe"])
+    sizes = stripes.select("shard", "stripe", "n_ids")
+    shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("n")).orderBy("shard").collect()  # one number a shard
+    ends = np.cumsum([0, *(r.n for r in shards)]).tolist()
+    before = spark.createDataFrame([(r.shard, n) for r, n in zip(shards, ends, strict=False)], "shard int, before long")
+    within = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("n_ids")
+    places = sizes.withColumn("within", within).join(before, "shard").select("shard", "stripe", (F.col("before") + F.col("within")).alias("first_id"))
+    return stripes.join(places, ["shard", "stripe"])
 
 
 def stored_documents(stripes: DataFrame, with_ids: bool = True) -> DataFrame:

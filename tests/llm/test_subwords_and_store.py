@@ -3,11 +3,13 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerlake.llm import token_store
 from ledgerlake.llm.range_coder import MAX_ID, decode_ids, encode_ids
-from ledgerlake.llm.subwords import Merger, encode_subwords
+from ledgerlake.llm.subwords import KnownWords, Merger, RunTable, encode_subwords
 from ledgerlake.llm.token_store import read_token_store, stored_documents, write_token_store
 
 from .texts import ODD, documents, prose
@@ -81,3 +83,34 @@ def test_store_of_no_documents(spark, definition, tmp_path):
     write_token_store(documents(spark, ["x"]).limit(0), definition, 2, str(tmp_path / "store"))
     assert stored_documents(read_token_store(spark, str(tmp_path / "store"))).count() == 0
     assert encode_subwords(documents(spark, ["x"]).limit(0), definition).count() == 0
+
+
+def test_known_words_are_encoded_once_and_forgotten_in_time():
+    asked = []
+
+    def encode(words):
+        asked.append(words)
+        return RunTable.of([[len(w), ord(w[0])] for w in words])
+
+    known = KnownWords(encode, most=4)
+    texts = [["aa b", "", "b aa b"], [None, "b cc"], ["dd ee aa"], ["one two three four five"], []]
+    for some in texts:
+        ids = known.ids(pa.array([t or "" for t in some], pa.large_string()))
+        found = [ids.values[a:b].tolist() for a, b in zip(ids.starts, ids.starts[1:])]
+        assert found == [[v for w in (t or "").split() for v in (len(w), ord(w[0]))] for t in some]
+    assert asked == [["aa", "b"], ["cc"], ["dd", "ee", "aa"], ["one", "two", "three", "four", "five"]]
+
+
+def test_a_very_long_text_beside_short_ones(spark, definition, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "STRIPE_BYTES", 1000)
+    texts = [prose(i, 30) for i in range(40)] + [prose(99, 300_000, 3000), None]
+    frame = documents(spark, texts).repartition(3)
+    write_token_store(frame, definition, 2, str(tmp_path / "store"))
+    rows = {r.doc_id: r for r in stored_documents(read_token_store(spark, str(tmp_path / "store"))).collect()}
+    coded = {r.doc_id: r for r in encode_subwords(frame, definition, decode=False).collect()}
+    library, start = Tokenizer.from_str(definition), 0
+    for i, text in enumerate(texts):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert coded[i].token_ids == ids and rows[i].token_ids == [*ids, 2] and rows[i].start == start
+        start += len(ids) + 1
+    assert "decoded" not in coded[0]
