@@ -61,3 +61,26 @@ def shared_keys(rows: DataFrame) -> DataFrame:
     """The keys that occur with two different owners, from ``(key, low, high)``: an owner, or the least and greatest of some."""
     found = rows.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return found.where(F.col("low") < F.col("high")).select("key")
+
+
+#: Bits of a packed key that tell its owners apart; the others are the key's upper bits.
+OWNER_BITS = np.uint64(28)
+
+
+def pack_keys(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Keys with their owners' hashes in one 64-bit value each, and at most two owners of a key.
+
+    Keys that agree in their upper bits count as one, which may let a few more through the filter.
+    """
+    packed = np.sort(keys >> OWNER_BITS << OWNER_BITS | owners >> np.uint64(64) - OWNER_BITS)
+    own = packed >> OWNER_BITS
+    border = np.ones(len(packed) + 1, bool)
+    border[1:-1] = own[1:] != own[:-1]
+    return np.unique(packed[border[1:] | border[:-1]])
+
+
+def shared_packed_keys(rows: DataFrame) -> DataFrame:
+    """The upper bits of keys that occur with two different owners, from ``packed`` values; only these are shuffled."""
+    key = F.shiftrightunsigned("packed", int(OWNER_BITS))
+    found = rows.repartition(key).groupBy(key.alias("key")).agg(F.min("packed").alias("low"), F.max("packed").alias("high"))
+    return found.where(F.col("low") != F.col("high")).select("key")

@@ -25,12 +25,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .components import connected_components
-from .key_filter import build_filter, passes, shared_keys
+from .key_filter import OWNER_BITS, build_filter, pack_keys, passes, shared_packed_keys
 from .words import hash_words, inner_runs, mix, run_hashes, signed, split_words, text_column, text_slices
 
 #: Classes of a block compared in one task; larger blocks are divided and their parts compared pairwise.
@@ -234,24 +235,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         seen: set[int] = set()
         for batch in text_slices(batches, "text"):
             *_, classes, keys, owners = described(batch, seen)
-            owner = pa.array((classes[owners] >> np.uint64(16)).astype(np.int64))  # 48 bits tell classes apart, and take less room
-            yield pa.RecordBatch.from_arrays([signed(keys), owner, owner], ["key", "low", "high"])
+            yield pa.RecordBatch.from_arrays([signed(pack_keys(keys, classes[owners]))], ["packed"])
 
-    known = build_filter(shared_keys(rows.select("text").mapInArrow(all_keys, "key long, low long, high long")))
+    known = build_filter(shared_packed_keys(rows.select("text").mapInArrow(all_keys, "packed long")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        place = TaskContext.get().partitionId() << 33
         for batch in text_slices(batches, "text"):
             values, starts, classes, keys, owners = described(batch, seen)
-            wanted = passes(known.value, keys)
+            wanted = passes(known.value, keys >> OWNER_BITS)
             keys, owners = keys[wanted], owners[wanted]
             cuts = np.searchsorted(owners, np.arange(len(batch) + 1))
             found = [bool(a < b) for a, b in zip(cuts, cuts[1:], strict=False)]
             runs = lambda data, ends: pa.array([data[ends[i]:ends[i + 1]].view(np.int64) if f else None for i, f in enumerate(found)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(np.diff(starts)), signed(classes), runs(keys, cuts), runs(values, starts)],
-                                             ["doc_id", "version", "n_shingles", "class", "keys", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(np.diff(starts)), signed(classes), pa.array(np.arange(place, place + len(batch))), runs(keys, cuts), runs(values, starts)],
+                                             ["doc_id", "version", "n_shingles", "class", "place", "keys", "shingles"])
+            place += len(batch)
 
-    rows.mapInArrow(with_sets, "doc_id long, version long, n_shingles long, class long, keys array<long>, shingles array<long>").write.parquet(f"{folder}/documents")
+    rows.mapInArrow(with_sets, "doc_id long, version long, n_shingles long, class long, place long, keys array<long>, shingles array<long>").write.parquet(f"{folder}/documents")
     documents = spark.read.parquet(f"{folder}/documents")
     sets = documents.where(F.col("keys").isNotNull())
     parts = sets.select("class", F.explode("keys").alias("key"))
@@ -263,8 +265,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # A division meets itself and every other one: its classes go to each such task, as its left or right side.
     meets = F.transform(F.sequence(F.lit(0), F.col("divisions") - 1), lambda k: F.struct(
         F.least(k, "division").alias("i"), F.greatest(k, "division").alias("j"), (F.col("division") > k).alias("right")))
-    once = sets.groupBy("class").agg(F.first("shingles").alias("shingles"))
-    compared = members.select("class", "component", F.explode(meets).alias("task")).join(once, "class").select("class", "component", "task.*", "shingles")
+    # The first row of each class stands for it.  As a written table of known size, this can go to the sets if it is small.
+    firsts = sets.groupBy("class").agg(F.min("place").alias("place"))
+    members.join(firsts, "class").select("place", "class", "component", F.explode(meets).alias("task")).write.parquet(f"{folder}/tasks")
+    compared = sets.select("place", "shingles").join(spark.read.parquet(f"{folder}/tasks"), "place").select("class", "component", "task.*", "shingles")
 
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
