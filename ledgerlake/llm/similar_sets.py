@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -249,11 +250,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             cuts = np.searchsorted(owners, np.arange(len(batch) + 1))
             found = [bool(a < b) for a, b in zip(cuts, cuts[1:], strict=False)]
             runs = lambda data, ends: pa.array([data[ends[i]:ends[i + 1]].view(np.int64) if f else None for i, f in enumerate(found)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(np.diff(starts)), signed(classes), pa.array(np.arange(place, place + len(batch))), runs(keys, cuts), runs(values, starts)],
-                                             ["doc_id", "version", "n_shingles", "class", "place", "keys", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(np.diff(starts)), signed(classes), pa.array(np.arange(place, place + len(batch))), runs(keys, cuts),
+                                              pc.if_else(pa.array(found, pa.bool_()), batch.column("text"), None)],
+                                             ["doc_id", "version", "n_shingles", "class", "place", "keys", "text"])
             place += len(batch)
 
-    rows.mapInArrow(with_sets, "doc_id long, version long, n_shingles long, class long, place long, keys array<long>, shingles array<long>").write.parquet(f"{folder}/documents")
+    rows.mapInArrow(with_sets, "doc_id long, version long, n_shingles long, class long, place long, keys array<long>, text string").write.parquet(f"{folder}/documents")
     documents = spark.read.parquet(f"{folder}/documents")
     sets = documents.where(F.col("keys").isNotNull())
     parts = sets.select("class", F.explode("keys").alias("key"))
@@ -268,12 +270,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # The first row of each class stands for it.  As a written table of known size, this can go to the sets if it is small.
     firsts = sets.groupBy("class").agg(F.min("place").alias("place"))
     members.join(firsts, "class").select("place", "class", "component", F.explode(meets).alias("task")).write.parquet(f"{folder}/tasks")
-    compared = sets.select("place", "shingles").join(spark.read.parquet(f"{folder}/tasks"), "place").select("class", "component", "task.*", "shingles")
+    compared = sets.select("place", "text").join(spark.read.parquet(f"{folder}/tasks"), "place").select("class", "component", "task.*", "text")
 
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        shingles = table.column("shingles").combine_chunks() if table.column("shingles").num_chunks != 1 else table.column("shingles").chunk(0)
-        sets = [np.asarray(s.values).view(np.uint64) for s in shingles]
+        sets = []
+        for batch in text_slices(iter(table.to_batches()), "text"):  # a text takes much less room on its way than its shingles
+            values, starts = text_sets(text_column(batch, "text"), n)
+            sets += [values[a:b].copy() for a, b in zip(starts, starts[1:], strict=False)]
         classes, right = table.column("class").to_numpy(), table.column("right").to_numpy()
         order = np.lexsort((classes, [len(s) for s in sets]))
         sides = [order[right[order] == side] for side in (False, True)]
