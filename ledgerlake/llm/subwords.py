@@ -28,7 +28,7 @@ from .words import dictionary, split_words, text_column, text_slices
 
 
 #: Pieces whose ids a process keeps.
-MOST_PIECES = 300_000
+MOST_PIECES = 250_000
 _MARKS = ".,;:!?"
 _LETTERS = re.compile(f"([A-Za-z]+)([{_MARKS}]*)").fullmatch
 
@@ -59,7 +59,7 @@ class KnownWords:
     It forgets all words when there are more than ``most``, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], RunTable], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], RunTable], most: int = 300_000):
         self.encode, self.most = encode, most
         self.number: dict[str, int] = {}
         self.runs = RunTable(np.zeros(0, np.int32), np.zeros(1, np.int64))
@@ -226,7 +226,7 @@ def encode_subwords(docs: DataFrame, definition: str, text: str = "text", decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load_subwords(shared.value)
-        for batch in text_slices(batches, "__text"):
+        for batch in text_slices(batches, "__text", 1 << 21):
             ids = coder.encode(text_column(batch, "__text"))
             lists = pa.ListArray.from_arrays(pa.array(ids.starts.astype(np.int32)), pa.array(ids.values))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), lists, *([coder.decode(ids).cast(pa.string())] if decode else [])], [*keep, *added])
