@@ -188,6 +188,17 @@ def silver_cell_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_cell_lineage(_t(spark, data_dir).bronze_objects)
 
 
+def completed_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line items missing from silver that accounting identities imply; contradictions are written to their own folder."""
+    from .operators import completion
+    from .plans.storage import write_table
+    from .session import new_run_dir
+
+    rows = _silver_for(spark, data_dir, *completion.TERMS)
+    write_table(completion.contradictions(rows), f"{new_run_dir(spark, 'completed-statements')}/contradictions")
+    return completion.completed_statements(rows)
+
+
 SILVER_COLUMNS = (
     "ticker", "date", "fiscal_quarter", "sector", "total_revenue", "gross_profit", "operating_income",
     "depreciation_and_amortization", "ebitda", "net_income", "total_debt", "cash_and_cash_equivalents",
@@ -382,6 +393,13 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.rolling_volatility(daily_returns(spark, data_dir))
 
 
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's price history, cut where its volatility changed."""
+    from .operators.regimes import volatility_regimes
+
+    return volatility_regimes(daily_returns(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst peak-to-trough decline of the close per ticker and year."""
     from .operators import prices
