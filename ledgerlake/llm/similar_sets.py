@@ -25,7 +25,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -251,7 +250,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             found = [bool(a < b) for a, b in zip(cuts, cuts[1:], strict=False)]
             runs = lambda data, ends: pa.array([data[ends[i]:ends[i + 1]].view(np.int64) if f else None for i, f in enumerate(found)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), pa.array(np.diff(starts)), signed(classes), pa.array(np.arange(place, place + len(batch))), runs(keys, cuts),
-                                              pc.if_else(pa.array(found, pa.bool_()), batch.column("text"), None)],
+                                              batch.column("text").take(pa.array(np.arange(len(batch)), mask=~np.array(found, bool)))],
                                              ["doc_id", "version", "n_shingles", "class", "place", "keys", "text"])
             place += len(batch)
 
