@@ -45,7 +45,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def subwords(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The subword ids of every document."""
-    coded = encode_subwords(docs.select("doc_id", "text"), tokenizer_definition(), decode=False)
+    coded = encode_subwords(docs.select("doc_id", "text"), tokenizer_definition(), decode=False, known_words=60_000)
     return coded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from .words import dictionary, split_words, text_column, text_slices
 
 
-#: Pieces whose ids a process keeps.
-MOST_PIECES = 250_000
+#: Words, and as many pieces of words, whose ids a process keeps; these take about 0.4 kB each.
+MOST_WORDS = 275_000
 _MARKS = ".,;:!?"
 _LETTERS = re.compile(f"([A-Za-z]+)([{_MARKS}]*)").fullmatch
 
@@ -59,7 +59,7 @@ class KnownWords:
     It forgets all words when there are more than ``most``, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], RunTable], most: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], RunTable], most: int = MOST_WORDS):
         self.encode, self.most = encode, most
         self.number: dict[str, int] = {}
         self.runs = RunTable(np.zeros(0, np.int32), np.zeros(1, np.int64))
@@ -148,7 +148,8 @@ class Subwords:
         model = spec["model"]
         if model["type"] != "BPE" or spec.get("decoder") or spec.get("post_processor") or model.get("continuing_subword_prefix"):
             raise ValueError("only BPE files without decoder, post-processor and inner prefix are supported")
-        library = Tokenizer.from_str(definition)
+        # The library only prepares words here, so it gets no vocabulary, which would take more room than all else.
+        library = Tokenizer.from_str(json.dumps({**spec, "model": {**model, "vocab": {}, "merges": [], "unk_token": None}, "added_tokens": []}))
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.vocabulary, self.end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
@@ -196,7 +197,7 @@ class Subwords:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word.  Pieces are kept too, since new words often have known ones."""
         cut = self._all_pieces(words)
-        if len(self.coded) > MOST_PIECES:
+        if len(self.coded) > self.known.most:
             self.coded = {}
         coded, vocabulary, end = self.coded, self.vocabulary, self.end
         new = list({p: None for pieces in cut for p in pieces if isinstance(p, str) and p not in coded})
@@ -214,10 +215,11 @@ class Subwords:
         return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
 
 
-def encode_subwords(docs: DataFrame, definition: str, text: str = "text", decode: bool = True) -> DataFrame:
+def encode_subwords(docs: DataFrame, definition: str, text: str = "text", decode: bool = True, known_words: int = MOST_WORDS) -> DataFrame:
     """``docs`` with token_ids (array of int) and, if asked for, decoded (the text read back from them).
 
-    ``definition`` is the JSON text of a tokenizer file.  A null text counts as an empty one, which has no ids.
+    ``definition`` is the JSON text of a tokenizer file.  A null text counts as an empty one, which has no ids.  Each
+    Python process keeps the ids of up to ``known_words`` words; fewer take less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
     added = ["token_ids", "decoded"][:1 + decode]
@@ -226,6 +228,7 @@ def encode_subwords(docs: DataFrame, definition: str, text: str = "text", decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load_subwords(shared.value)
+        coder.known.most = known_words
         for batch in text_slices(batches, "__text", 1 << 21):
             ids = coder.encode(text_column(batch, "__text"))
             lists = pa.ListArray.from_arrays(pa.array(ids.starts.astype(np.int32)), pa.array(ids.values))
