@@ -11,10 +11,15 @@ for lack of evidence.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 LEVELS = ("suffix", "domain", "host")
+#: Suffixes of several labels under which domains are registered.  Callers with a fuller list pass their own.
+SUFFIXES = ("ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.hk", "com.mx",
+            "com.sg", "com.tr", "com.tw", "edu.au", "gov.au", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.nz", "org.uk")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -39,9 +44,13 @@ def match_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Colum
     return name, verdict
 
 
-def _with_levels(frame: DataFrame) -> DataFrame:
-    """Adds domain (the last two labels of ``host``) and suffix (the last)."""
-    return frame.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+def _with_levels(frame: DataFrame, suffixes: Iterable[str]) -> DataFrame:
+    """Adds suffix (the longest of ``suffixes`` that ``host`` is or ends in, else its last label) and domain (one label more)."""
+    host, labels = F.concat(F.lit("."), "host"), F.lit(1)
+    for suffix in sorted(set(suffixes), key=lambda s: (s.count("."), s)):
+        labels = F.when(host.endswith(f".{suffix}"), F.lit(suffix.count(".") + 1)).otherwise(labels)
+    last = lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
+    return frame.withColumns({"domain": last(labels + 1), "suffix": last(labels)})
 
 
 def _prior_strength(moments: Row, most: float) -> float:
@@ -55,13 +64,13 @@ def _prior_strength(moments: Row, most: float) -> float:
     return 1 / rho - 1
 
 
-def host_reputation(outcomes: DataFrame, max_strength: float = 1000.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, max_strength: float = 1000.0, suffixes: Iterable[str] = SUFFIXES) -> DataFrame:
     """Posterior share of bad pages from labelled pages ``(host string, bad boolean)``.
 
     Returns one row per suffix, domain and host with a label: level, name, mean, alpha, beta.  Rows with a null
     label or host are left out; without any labels the result is empty.
     """
-    hosts = (_with_levels(outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull()))
+    hosts = (_with_levels(outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull()), suffixes)
              .groupBy("suffix", "domain", "host").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col("bad").cast("double")).alias("k"))).persist()
     total = hosts.agg(F.coalesce(F.sum("n"), F.lit(0.0)).alias("n"), F.coalesce(F.sum("k"), F.lit(0.0)).alias("k")).first()
     parents, levels = None, []
@@ -79,7 +88,8 @@ def host_reputation(outcomes: DataFrame, max_strength: float = 1000.0) -> DataFr
     return levels[0].unionByName(levels[1]).unionByName(levels[2])
 
 
-def filter_urls(urls: DataFrame, url: str, rules: dict[str, str], outcomes: DataFrame, limit: float = 0.5, z: float = 1.64) -> DataFrame:
+def filter_urls(urls: DataFrame, url: str, rules: dict[str, str], outcomes: DataFrame, limit: float = 0.5, z: float = 1.64,
+                suffixes: Iterable[str] = SUFFIXES) -> DataFrame:
     """``urls`` with host, path, rule, verdict (``allow`` or ``block``) and bad_share.
 
     Without a fitting rule, a url is blocked if the ``z``-sigma lower bound of the posterior of the nearest known
@@ -88,10 +98,10 @@ def filter_urls(urls: DataFrame, url: str, rules: dict[str, str], outcomes: Data
     host, path = url_parts(F.col(url))
     parts = urls.select(F.struct("*").alias("__row"), host.alias("host"), path.alias("path"))
     rule, verdict = match_rule(F.col("host"), F.col("path"), rules)
-    parts = _with_levels(parts.withColumns({"rule": rule, "__verdict": verdict}))
+    parts = _with_levels(parts.withColumns({"rule": rule, "__verdict": verdict}), suffixes)
     total = F.col("alpha") + F.col("beta")
     low = F.col("mean") - z * F.sqrt(F.col("alpha") * F.col("beta") / (total * total * (total + 1)))
-    scores = host_reputation(outcomes).select("level", "name", F.struct(F.col("mean").alias("share"), low.alias("low")).alias("score"))
+    scores = host_reputation(outcomes, suffixes=suffixes).select("level", "name", F.struct(F.col("mean").alias("share"), low.alias("low")).alias("score"))
     for level in LEVELS:
         own = scores.where(F.col("level") == level).select(F.col("name").alias(level), F.col("score").alias(f"__{level}"))
         parts = parts.join(own, level, "left")
