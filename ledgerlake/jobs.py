@@ -393,6 +393,13 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.rolling_volatility(daily_returns(spark, data_dir))
 
 
+def next_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's revenue forecast for the year after each of its periods, beside what it became."""
+    from .operators.forecast import next_year_revenue
+
+    return next_year_revenue(silver_statements(spark, data_dir))
+
+
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's price history, cut where its volatility changed."""
     from .operators.regimes import volatility_regimes

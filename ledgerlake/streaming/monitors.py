@@ -1,6 +1,7 @@
 """Streaming monitors over the provider feeds: latest prices and per-run fetch counters.
 
-Both are streaming aggregations whose state lives in the checkpoint's state
+Both are streaming aggregations (a third stream keeps a log of requests for outage
+reports, see ``run_outage_log_stream``) whose state lives in the checkpoint's state
 store, so a restart resumes without double counting.  Neither sets a
 watermark: a late row is never dropped, and state is bounded by the number of
 tickers (latest prices) or runs (fetch monitor).  Each micro-batch replaces
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_number, trade_date
+from ..operators.outages import provider_outages
 
 PRICE_SCHEMA = ("fetch_id bigint, ticker string, bar_time string, open double, high double, low double, "
                 "close double, volume bigint, dividends double, stock_splits double")
@@ -76,3 +78,24 @@ def run_fetch_monitor_stream(spark: SparkSession, source_uri: str, output_uri: s
                              files_per_batch: int | None = None, available_now: bool = True) -> None:
     fetches = spark.readStream.schema(FETCH_SCHEMA).options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})).parquet(source_uri)
     _run(run_counters(fetches), output_uri, checkpoint_uri, available_now)
+
+
+def run_outage_log_stream(spark: SparkSession, source_uri: str, log_uri: str, checkpoint_uri: str,
+                          files_per_batch: int | None = None, available_now: bool = True) -> None:
+    """Appends what outages depend on to a log of requests; ``read_outages`` tells them from it at any time.
+
+    The file sink commits each micro-batch once, so a restart neither loses nor repeats a request.  A late request is
+    logged like any other and may join two outages into one.
+    """
+    fetches = spark.readStream.schema(FETCH_SCHEMA).options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})).parquet(source_uri)
+    writer = (fetches.select("requested_at", "status", "ticker", "run_id").writeStream.format("parquet")
+              .option("path", log_uri).option("checkpointLocation", checkpoint_uri))
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        writer.start()
+
+
+def read_outages(spark: SparkSession, log_uri: str, gap_minutes: float = 30) -> DataFrame:
+    """The provider's outages by all requests logged so far."""
+    return provider_outages(spark.read.schema("requested_at timestamp, status string, ticker string, run_id string").parquet(log_uri), gap_minutes)
