@@ -73,7 +73,7 @@ def utc_text(ts: Column) -> Column:
     micros = F.unix_micros(ts)
     rest = F.pmod(micros, F.lit(day_micros))
     part = lambda unit, size: F.floor(rest / unit) % size
-    date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / day_micros).cast("int")).cast("string")
+    date = F.date_add(F.lit("1970-01-01").cast("date"), ((micros - rest) / day_micros).cast("int")).cast("string")
     text = F.format_string("%sT%02d:%02d:%02d.%06d", date, part(3_600_000_000, 24), part(60_000_000, 60),
                            part(1_000_000, 60), rest % 1_000_000)
     return F.when(ts.isNotNull(), text)

@@ -238,6 +238,14 @@ def silver_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01T00
 
 
 
+def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that silver has had, each row with the span of time in which it held."""
+    from .operators.history import silver_history
+
+    t = _t(spark, data_dir)
+    return silver_history(t.bronze_objects, t.sector_lookup)
+
+
 # --- snapshots and ingestion --------------------------------------------------
 
 def universe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def _cells() -> Column:
     return F.array_distinct(F.concat(*(of(label, field) for label, field in STATEMENTS)))
 
 
-def _greatest_body(described: DataFrame, objects: DataFrame) -> DataFrame:
+def greatest_body(described: DataFrame, objects: DataFrame) -> DataFrame:
     """One row a version; where its listed bodies differ, that of the greatest text.
 
     Only the bodies of such versions are compared, and only those are shuffled.
@@ -76,7 +76,7 @@ def replaced_versions(objects: DataFrame) -> DataFrame:
         F.when(F.coalesce("reason", F.lit("")).isin("", "bad_amount"), _digests("body")).alias("fields"), F.when(F.col("accepted"), _cells()).alias("cells"))
     order = Window.partitionBy("object_key").orderBy("last_modified")
     following = {f"next_{c}": F.lead(c).over(order) for c in ("last_modified", "status", "fields", "cells")}
-    paired = _greatest_body(described, objects).withColumns(following).where("next_last_modified IS NOT NULL")
+    paired = greatest_body(described, objects).withColumns(following).where("next_last_modified IS NOT NULL")
     names = F.array_distinct(F.concat(F.map_keys("fields"), F.map_keys("next_fields")))
     changed = F.filter(names, lambda n: ~F.try_element_at("fields", n).eqNullSafe(F.try_element_at("next_fields", n)))
     return paired.select(
