@@ -1,15 +1,13 @@
 """Language identification by prediction by partial matching (PPM).
 
-For each language, counts of bytes after contexts of zero to two bytes form a
+For each language, counts of bytes after contexts of zero to four bytes form a
 context tree.  A byte unseen after a context costs an escape and is then sought
-after the next shorter one.  After training the statistics are frozen, and the
-exact code length of every (context, byte) is laid out in one table per language,
-so that a text is scored by summing table entries.  The language that codes the
-text in the fewest bits is predicted.
-
-Bytes are first reduced to 64 symbols (letters without case, digits, white space,
-other ASCII, and the low bits of bytes outside ASCII), which keeps the tables at a
-megabyte a language whatever the corpus holds.
+after the next shorter one, at last among all 256 bytes.  After training the
+statistics are frozen.  A text is scored by the exact code lengths of all its
+bytes, and the language that codes it in the fewest bits is predicted.
+
+A tree keeps the nodes that hold at least one in ``NODES`` of the language's bytes,
+so that no level has more than ``NODES`` nodes, whatever the corpus holds.
 """
 
 from __future__ import annotations
@@ -21,95 +19,110 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import text_column
-
-BITS = 6
-SYMBOLS = 1 << BITS
-SPACE = 1
+from .words import text_column, text_slices
 
+ORDER = 4
+NODES = 1 << 17
+BEFORE = np.uint64(int.from_bytes(b" " * 8))  # what stands before a text
+BYTE = np.uint64(8)
 
-def _symbols() -> np.ndarray:
-    table = np.zeros(256, np.int32)
-    for b in range(256):
-        if chr(b).isascii():
-            table[b] = SPACE if chr(b).isspace() else 2 if chr(b).isdigit() else 3 + ord(chr(b).lower()) - ord("a") if chr(b).isalpha() else 0
-        else:
-            table[b] = 29 + (b & 15) if b < 0xC0 else 45 + (b - 0xC0) % 19
-    return table
 
+def _last(count: int) -> np.uint64:
+    """The mask of the last ``count`` bytes of a number."""
+    return np.uint64((1 << 8 * count) - 1)
 
-SYMBOL_OF = _symbols()
 
-
-def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte its symbol with the two before it, as one number; texts begin after white space."""
+def _strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the ``ORDER`` bytes before it, as one number (the byte itself is the last), and where the texts start."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
+    data, starts = texts.buffers()[2], offsets - offsets[0]
     raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data is not None else np.zeros(0, np.uint8)
-    starts = offsets - offsets[0]
-    last = SYMBOL_OF[raw]
-    begin = np.unique(starts[:-1][np.diff(starts) > 0])
-    before = np.roll(last, 1)
-    before[begin] = SPACE
-    earlier = np.roll(before, 1)
-    earlier[begin] = SPACE
-    return (earlier << 2 * BITS) | (before << BITS) | last, starts
-
-
-def count_contexts(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """(language, code, n): how often each symbol follows each pair of symbols, over all rows with a language."""
+    strings = raw.astype(np.uint64)
+    for k in range(1, ORDER + 1):
+        strings[k:] |= raw[:-k].astype(np.uint64) << np.uint64(8 * k)
+    for k in range(ORDER):  # near a text's start, nothing of the text before it
+        at = starts[:-1][np.diff(starts) > k] + k
+        strings[at] = strings[at] & _last(k + 1) | BEFORE & _last(ORDER + 1) & ~_last(k + 1)
+    return strings, starts
+
+
+def count_nodes(docs: DataFrame, text: str, language: str) -> DataFrame:
+    """(language, length, string, n): how often each string of one to ``ORDER + 1`` bytes ends at a byte of a language's texts.
+
+    All rows with a language count; strings too rare for a node are left out after counting.
+    """
     rows = docs.where(F.col(language).isNotNull()).select(F.col(language).alias("language"), F.col(text).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            codes, starts = _codes(text_column(batch, "text"))
-            names, index = np.unique(np.array(batch.column("language").to_pylist(), object), return_inverse=True)
-            owner = np.repeat(index, np.diff(starts))
-            for i, name in enumerate(names):
-                own = np.bincount(codes[owner == i], minlength=SYMBOLS ** 3)
-                totals[name] = totals.get(name, 0) + own
-        for name, own in totals.items():
-            seen = np.flatnonzero(own)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(own[seen].astype(np.int64))], ["language", "code", "n"])
-
-    return rows.mapInArrow(count, "language string, code int, n long").groupBy("language", "code").agg(F.sum("n").alias("n"))
-
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each (two symbols, next symbol) under escape method C: a context with ``n`` counts and ``t``
-    distinct symbols gives a seen symbol ``c / (n + t)`` and the escape ``t / (n + t)``."""
-    cube = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS).astype(np.float64)
-    lower = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in (cube.sum((0, 1)), cube.sum(0), cube):
-        n, distinct = level.sum(-1, keepdims=True), (level > 0).sum(-1, keepdims=True)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            lower = np.where(n > 0, np.where(level > 0, level, distinct * lower) / (n + distinct), lower)
-    return -np.log2(lower).reshape(-1).astype(np.float32)
+        for batch in text_slices(batches, "text", 1 << 23):
+            languages = batch.column("language").to_pylist()
+            for name in sorted(set(languages)):
+                own = text_column(batch.filter(pa.array([x == name for x in languages], pa.bool_())), "text")
+                strings, n = np.unique(_strings(own)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), pa.array(strings.view(np.int64)), pa.array(n)], ["language", "string", "n"])
+
+    longest = rows.mapInArrow(count, "language string, string long, n long").groupBy("language", "string").agg(F.sum("n").alias("n"))
+    ends = F.array(*(F.struct(F.lit(k).alias("length"), F.col("string").bitwiseAND(int(_last(k))).alias("string")) for k in range(1, ORDER + 2)))
+    nodes = longest.select("language", "n", F.explode(ends).alias("end")).groupBy("language", "end").agg(F.sum("n").alias("n"))
+    size = rows.groupBy("language").agg(F.sum(F.octet_length("text")).alias("size"))
+    return nodes.join(size, "language").where(F.col("n") * NODES >= F.col("size")).select("language", "end.length", "end.string", "n")
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in the ascending keys (not empty), and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+class ContextTree:
+    """The frozen counts of one language: for each length, the strings with their counts and the contexts before their last byte."""
+
+    def __init__(self, strings: list[np.ndarray], counts: list[np.ndarray]):
+        self.levels = []
+        for own, n in zip(strings, counts, strict=True):
+            order = np.argsort(own)
+            own, n = own[order], n[order]
+            contexts, first = np.unique(own >> BYTE, return_index=True)
+            if len(own):
+                self.levels.append((own, n, contexts, np.add.reduceat(n, first), np.diff(np.append(first, len(own)))))
+
+    def code_lengths(self, strings: np.ndarray) -> np.ndarray:
+        """Bits for the last byte of each string after the bytes before it, under escape method C: a context with ``total``
+        counts of ``distinct`` bytes gives a seen byte ``n / (total + distinct)`` and the escape ``distinct / (total + distinct)``."""
+        chance = np.full(len(strings), 1 / 256)
+        for k, (own, n, contexts, total, distinct) in enumerate(self.levels):
+            ends = strings & _last(k + 1)
+            context, known = _find(contexts, ends >> BYTE)
+            at, seen = _find(own, ends)
+            share = np.where(seen, n[at], distinct[context] * chance) / (total[context] + distinct[context])
+            chance = np.where(known, share, chance)
+        return -np.log2(chance)
 
 
 class LanguageModel:
-    """Frozen code lengths of each learned language."""
+    """A context tree for each learned language."""
 
-    def __init__(self, names: list[str], bits: np.ndarray):
-        self.names, self.bits = names, bits
+    def __init__(self, names: list[str], trees: list[ContextTree]):
+        self.names, self.trees = names, trees
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
-        """Counts every labelled row.  What reaches the driver is at most 64^3 counts a language."""
-        table = count_contexts(docs, text, language).toArrow()
-        names = sorted(set(table.column("language").to_pylist()))
-        counts = np.zeros((len(names), SYMBOLS ** 3), np.int64)
-        place = {n: i for i, n in enumerate(names)}
-        counts[[place[n] for n in table.column("language").to_pylist()], table.column("code").to_numpy()] = table.column("n").to_numpy()
-        return cls(names, np.stack([code_lengths(c) for c in counts]) if names else np.zeros((0, SYMBOLS ** 3), np.float32))
+        """Counts every labelled row.  At most ``NODES`` counts for each language and length reach the driver."""
+        found = count_nodes(docs, text, language).toArrow().to_pandas()
+        names, trees = sorted(found["language"].unique()), []
+        for name in names:
+            own = [found[(found["language"] == name) & (found["length"] == k)] for k in range(1, ORDER + 2)]
+            trees.append(ContextTree([x["string"].to_numpy(np.int64).view(np.uint64) for x in own], [x["n"].to_numpy(np.int64) for x in own]))
+        return cls(names, trees)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language of each text, by number, and its share of the posterior under equal priors."""
-        codes, starts = _codes(texts)
+        strings, starts = _strings(texts)
+        distinct = np.unique(strings)
+        place = np.searchsorted(distinct, strings)
         total = np.empty((len(self.names), len(texts)))
-        for i, bits in enumerate(self.bits):
-            total[i] = np.diff(np.concatenate([[0.0], np.cumsum(bits[codes], dtype=np.float64)])[starts])
+        for i, tree in enumerate(self.trees):
+            total[i] = np.diff(np.concatenate([[0.0], np.cumsum(tree.code_lengths(distinct)[place])])[starts])
         best = total.argmin(0)
         return best, 1 / np.exp2(np.maximum(total.min(0) - total, -1000)).sum(0)
 
@@ -120,14 +133,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     A null text, or one without a letter, is ``und`` with score 0, and so is every text under a model without languages.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.names, model.bits))  # a fixed megabyte a language
+    shared = spark.sparkContext.broadcast((model.names, model.trees))  # bounded by the number of nodes a tree may have
     keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
     rows = docs.select(*keep, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"), F.col(text).alias("__text"))
     schema = docs.select(*keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frozen = LanguageModel(*shared.value)
-        for batch in batches:
+        for batch in text_slices(batches, "__text"):
             names, scores = ["und"] * len(batch), np.zeros(len(batch))
             if frozen.names and len(batch):
                 best, sure = frozen.score(text_column(batch, "__text"))
