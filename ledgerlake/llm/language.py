@@ -120,9 +120,10 @@ class LanguageModel:
         strings, starts = _strings(texts)
         distinct = np.unique(strings)
         place = np.searchsorted(distinct, strings)
-        total = np.empty((len(self.names), len(texts)))
-        for i, tree in enumerate(self.trees):
-            total[i] = np.diff(np.concatenate([[0.0], np.cumsum(tree.code_lengths(distinct)[place])])[starts])
+        bits = np.stack([tree.code_lengths(distinct) for tree in self.trees], 1)
+        total, full = np.zeros((len(self.names), len(texts))), np.flatnonzero(np.diff(starts))
+        if len(full):
+            total[:, full] = np.add.reduceat(bits[place], starts[full], axis=0).T
         best = total.argmin(0)
         return best, 1 / np.exp2(np.maximum(total.min(0) - total, -1000)).sum(0)
 
@@ -140,7 +141,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frozen = LanguageModel(*shared.value)
-        for batch in text_slices(batches, "__text"):
+        for batch in text_slices(batches, "__text", 1 << 21):
             names, scores = ["und"] * len(batch), np.zeros(len(batch))
             if frozen.names and len(batch):
                 best, sure = frozen.score(text_column(batch, "__text"))
