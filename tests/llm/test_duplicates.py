@@ -8,7 +8,7 @@ import pytest
 from ledgerlake.llm import similar_sets
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.repeated_passages import remove_repeats, window_hashes
-from ledgerlake.llm.similar_sets import block_keys, drop_near_duplicates, near_duplicates
+from ledgerlake.llm.similar_sets import block_keys, drop_near_duplicates, near_duplicates, sided_keys
 
 from .texts import ODD, documents, prose
 
@@ -66,6 +66,18 @@ def test_similar_sets_always_share_a_key():
                     continue
                 keys, owners = block_keys(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, len(a), len(a) + len(b)]), percent)
                 assert len(np.intersect1d(keys[owners == 0], keys[owners == 1])), (size, percent)
+                keys, sides, needs = sided_keys(np.concatenate([np.sort(a), np.sort(b)]), np.array([0, len(a), len(a) + len(b)]), percent)
+                common = {(i, j): len(np.intersect1d(keys[sides == i], keys[sides == j])) for i in (0, 1) for j in (2, 3)}
+                assert any(n >= max(needs[i], needs[j]) for (i, j), n in common.items()), (size, percent)
+
+
+def test_a_common_passage_forms_no_block(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(similar_sets, "new_run_dir", lambda *_: str(tmp_path))
+    passage = prose(77, 60)
+    texts = [prose(k, 200, 4000) + passage + prose(k + 500, 200, 4000) for k in range(80)]
+    got = near_duplicates(documents(spark, [*texts, edited(texts[7], 1, 0.005)])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**{i: i for i in range(80)}, 80: 7}
+    assert spark.read.parquet(f"{tmp_path}/tasks").count() < 10
 
 
 def test_repeated_rows_missing_ids_and_no_rows(spark):
