@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clean_ticker, utc_text, utc_text_to_timestamp
 from ..sources.bronze import current_documents, current_versions, json_object
+from ..sources.tables import brought_together
 from .bronze_checks import expected_key
 from .snapshots import DEFAULT_SOURCE, assemble_snapshots, encode_snapshot
 
@@ -154,7 +155,7 @@ def provider_duplicate_rows(statements: DataFrame, prices: DataFrame) -> DataFra
 
     def dupes(df: DataFrame, source: str) -> DataFrame:
         # Clustered on fetch_id once, so both aggregations run in one stage.
-        per_row = df.repartition("fetch_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_row = brought_together(df, "fetch_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
         per_fetch = per_row.groupBy("fetch_id").agg(F.sum("copies").alias("rows"),
                                                     F.sum(F.col("copies") - 1).alias("extra_copies"))
         return per_fetch.where("extra_copies > 0").select(F.lit(source).alias("source"), "fetch_id",
