@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_number, trade_date
+from ..sources.tables import brought_together
 
 BAR_COLUMNS = ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
 
@@ -175,8 +176,9 @@ def exchange_daily_turnover(bars: DataFrame) -> DataFrame:
 def price_revisions(prices: DataFrame) -> DataFrame:
     """How far the provider re-adjusted a day's close across fetches."""
     c = F.col("close")
-    df = prices.where(is_number(c) & (c > 0)).withColumn("trade_date", trade_date(F.col("bar_time")))
-    agg = df.groupBy("ticker", "trade_date").agg(F.countDistinct("fetch_id").alias("n_fetches"),
+    df = prices.where(is_number(c) & (c > 0)).select("ticker", trade_date(F.col("bar_time")).alias("trade_date"), "fetch_id", "close")
+    # Hardly any two rows agree in day and fetch, so nothing is gained by aggregating before the shuffle.
+    agg = brought_together(df, "ticker", "trade_date").groupBy("ticker", "trade_date").agg(F.countDistinct("fetch_id").alias("n_fetches"),
                                                 F.min("close").alias("min_close"),
                                                 F.max("close").alias("max_close"))
     return agg.where("n_fetches >= 2").withColumn("spread", F.col("max_close") / F.col("min_close") - 1)

@@ -5,6 +5,8 @@ import io
 import os
 
 from ledgerlake import jobs
+from ledgerlake.operators.ingestion import provider_duplicate_rows
+from ledgerlake.operators.prices import price_revisions
 
 
 def plan_text(df) -> str:
@@ -59,3 +61,13 @@ def test_no_python_in_price_and_silver_reports(spark, sf001):
         text = plan_text(job(spark, sf001))
         assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text, job.__name__
     assert os.path.isdir(sf001)
+
+
+def test_larger_price_tables_are_aggregated_in_more_parts(spark):
+    # Bars made up for the test: each day is in two fetches, whose closes differ by the given factor.
+    rows = [(fetch, "AAA", f"2026-01-{day:02d} 00:00:00-05:00", 1.0 * fetch) for fetch in (1, 2) for day in range(1, 29)]
+    bars = spark.createDataFrame(rows, "fetch_id long, ticker string, bar_time string, close double")
+    for report in (price_revisions, lambda p: provider_duplicate_rows(p, p)):
+        for parts in (2, 20):
+            assert f", {4 * parts}), REPARTITION_BY_NUM" in plan_text(report(bars.repartition(parts).localCheckpoint()))
+    assert {(r.n_fetches, r.spread) for r in price_revisions(bars).collect()} == {(2, 1.0)}
