@@ -69,6 +69,13 @@ def test_deep_wide_and_broken_pages_take_time_in_proportion():
     assert time.process_time() - start < 30
 
 
+def test_long_lists_are_matched_like_short_ones():
+    for rows in (20, 600):
+        menu = "".join(f"<div><p>Rule {j}</p></div>" for j in range(rows))
+        pages = [f"<div class='rules'>{'' if i else '<div><ul></ul></div>'}{menu}</div><div class='post'><p>Text {i}</p></div>" for i in range(4)]
+        assert main_texts(pages) == [f"Text {i}" for i in range(4)]
+
+
 def test_copies_share_groups_with_other_pages(spark):
     page = "<div class='top'>Our site</div><div class='post'><p>{0} and more</p></div>"
     rows = [(i, "h", page.format("copy" if i % 3 else f"page {i}")) for i in range(600)]
