@@ -235,3 +235,10 @@ def test_rerun_of_ingestion_lands_identical_objects(spark, sf0001):
     assert first and first == second
     skipped = spark.read.parquet(f"{run}/report/skipped").columns
     assert skipped == ["ticker", "reason", "attempts", "last_requested_at"]
+
+
+def test_many_small_documents_are_landed_by_many_tasks(spark, tmp_path):
+    landed = spark.createDataFrame([(2025, f"T{i}", "{}") for i in range(40)], "year int, ticker string, body string")
+    land_bronze(landed, f"{tmp_path}/store")
+    files = [f.name for f in tmp_path.glob("store/year=2025/*/part-*")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 4
