@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -58,6 +59,21 @@ def test_coded_blocks_give_the_ids_back(ids):
         assert decode_ids(frequent, blocks[1:2], sums[1:2], min(4096, len(ids) - 4096)).tolist() == ids[4096:8192]
 
 
+def test_coding_takes_little_room_beside_the_ids():
+    ids = np.random.default_rng(5).integers(0, 3000, 600_000).astype(np.int32)
+    coded = encode_ids(ids)
+
+    def most(run) -> float:
+        tracemalloc.start()
+        run()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak / len(ids)
+
+    assert most(lambda: encode_ids(ids)) < 32
+    assert most(lambda: decode_ids(*coded, len(ids))) < 20
+
+
 def test_a_damaged_block_is_noticed():
     frequent, blocks, sums = encode_ids(np.arange(500))
     with pytest.raises(ValueError, match="damaged"):
