@@ -6,9 +6,9 @@ import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import similar_sets
-from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.components import _contract, connected_components
 from ledgerlake.llm.repeated_passages import remove_repeats, window_hashes
-from ledgerlake.llm.similar_sets import block_keys, drop_near_duplicates, near_duplicates, sided_keys
+from ledgerlake.llm.similar_sets import block_keys, block_stars, drop_near_duplicates, near_duplicates, sided_keys
 
 from .texts import ODD, documents, prose
 
@@ -106,6 +106,15 @@ def test_components(spark):
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 200: 100, **{k: 500 for k in range(500, 560)}}
 
 
+def test_a_group_with_many_common_keys_has_few_edges(spark):
+    """100 classes have 39 of 40 keys in common, which lie in 40 partitions."""
+    rows = [(c, k) for c in range(100) for k in range(40) if c % 40 != k]
+    parts = spark.createDataFrame(rows, "class long, key long").repartition(40, "key")
+    stars = block_stars(parts)
+    assert stars.mapInArrow(_contract, "a long, b long").count() < 200
+    assert {(r.node, r.component) for r in connected_components(stars).collect()} == {(c, 0) for c in range(100)}
+
+
 def brute_removal(texts, length=13):
     words, first = [WORD.findall(t or "") for t in texts], {}
     for d, w in enumerate(words):
