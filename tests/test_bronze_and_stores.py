@@ -237,6 +237,40 @@ def test_rerun_of_ingestion_lands_identical_objects(spark, sf0001):
     assert skipped == ["ticker", "reason", "attempts", "last_requested_at"]
 
 
+def test_ingestion_reads_the_statements_twice(spark, sf0001):
+    """Once to choose the requests, once for the documents; the report of skipped tickers takes what is known by then."""
+    from ledgerlake.plans.ingest import run_ingestion
+
+    tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in (
+        "watchlist", "fetch_log", "provider_statements", "provider_prices", "provider_profiles")}
+    n_rows, seen = tables["provider_statements"].count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    tables["provider_statements"] = tables["provider_statements"].mapInArrow(counted, tables["provider_statements"].schema)
+    run = tempfile.mkdtemp(prefix="ingest-")
+    run_ingestion(*tables.values(), f"{run}/store", f"{run}/report")
+    assert seen.value == 2 * n_rows
+
+
+def test_manifest_has_a_row_for_each_landed_snapshot_of_a_repeated_profile(spark, sf0001):
+    from ledgerlake.operators.ingestion import landed_snapshots
+    from ledgerlake.plans.ingest import MANIFEST_COLUMNS, run_ingestion
+
+    args = [spark.read.parquet(f"{sf0001}/{n}.parquet") for n in (
+        "watchlist", "fetch_log", "provider_statements", "provider_prices", "provider_profiles")]
+    args[-1] = args[-1].union(args[-1])
+    run = tempfile.mkdtemp(prefix="ingest-")
+    run_ingestion(*args, f"{run}/store", f"{run}/report")
+    manifest = spark.read.parquet(f"{run}/report/manifest")
+    landed = landed_snapshots(*args).select(*MANIFEST_COLUMNS)
+    assert manifest.count() > manifest.distinct().count()
+    assert sorted(manifest.collect()) == sorted(landed.collect())
+
+
 def test_many_small_documents_are_landed_by_many_tasks(spark, tmp_path):
     landed = spark.createDataFrame([(2025, f"T{i}", "{}") for i in range(40)], "year int, ticker string, body string")
     land_bronze(landed, f"{tmp_path}/store")
