@@ -7,7 +7,8 @@ import pytest
 
 from ledgerlake.llm import similar_sets
 from ledgerlake.llm.components import _contract, connected_components
-from ledgerlake.llm.repeated_passages import remove_repeats, window_hashes
+from ledgerlake.llm.key_filter import build_filter
+from ledgerlake.llm.repeated_passages import _after_first, find_repeats, remove_repeats, window_hashes
 from ledgerlake.llm.similar_sets import block_keys, block_stars, drop_near_duplicates, near_duplicates, sided_keys
 
 from .texts import ODD, documents, prose
@@ -150,3 +151,25 @@ def test_repeats_of_one_id_stay(spark):
     got = sorted(((r.doc_id, r.n_words, r.n_removed) for r in remove_repeats(frame).collect()), key=str)
     assert got == sorted([(1, 30, 0), (1, 30, 0), (1, 60, 0), (None, 30, 0), (2, 60, 60), (2, 31, 30), (3, 0, 0)], key=str)
     assert remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_texts_are_gone_through_once_for_anchors_and_once_for_windows(spark):
+    texts, seen = corpus(), spark.sparkContext.accumulator(0)
+    docs = documents(spark, texts).selectExpr("doc_id", "0L AS version", "coalesce(text, '') AS text")
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    several = build_filter(spark.createDataFrame([], "key long"))
+    assert find_repeats(docs.mapInArrow(counted, docs.schema), several).count() > 100
+    assert seen.value == 2 * len(texts)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 10])
+def test_a_window_may_go_on_in_the_next_batch(size):
+    rows = [(1, 0, 5), (1, 0, 5), (1, 0, 6), (1, 1, 7), (1, 1, 8), (2, 1, 3), (2, 1, 4), (2, 1, 9), (3, 1, 4)]
+    table = pa.table({"key": [r[0] for r in rows], "check": [r[1] for r in rows], "doc_id": [r[2] for r in rows], "version": [0] * len(rows), "start": range(len(rows))})
+    found = _after_first(iter([table.to_batches()[0].slice(0, 0), *table.to_batches(max_chunksize=size)]))
+    assert [r["start"] for b in found for r in b.to_pylist()] == [2, 4, 6, 7]
