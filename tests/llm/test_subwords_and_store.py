@@ -101,6 +101,13 @@ def test_store_of_no_documents(spark, definition, tmp_path):
     assert encode_subwords(documents(spark, ["x"]).limit(0), definition).count() == 0
 
 
+def test_stripes_are_dealt_out_evenly(spark, definition, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "STRIPE_BYTES", 1000)
+    write_token_store(documents(spark, [prose(i, 30) for i in range(150)]).repartition(3), definition, 2, str(tmp_path / "store"))
+    held = read_token_store(spark, str(tmp_path / "store")).select("first_id").rdd.mapPartitions(lambda rows: [len(list(rows))]).collect()
+    assert len(held) > 10 and sorted(held)[1:] == [token_store.TASK_STRIPES] * (len(held) - 1)
+
+
 def test_known_words_are_encoded_once_and_forgotten_in_time():
     asked = []
 
